@@ -1,0 +1,81 @@
+"""Bring text or loosely typed logs to the typed working record or the typed log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from staylens.functions.conversions import (
+    finite_double,
+    lenient_int,
+    strict_date,
+    strict_int,
+    strict_timestamp_ntz,
+)
+from staylens.operators.validation import require_columns
+from staylens.schema import LOG_FIELDS, RAW_WORKING_COLUMNS, WORKING_COLUMNS
+
+
+def working_columns(log: DataFrame) -> DataFrame:
+    """The seven working columns, chosen by name, in record order, values unchanged."""
+    require_columns(log, WORKING_COLUMNS)
+    return log.select(*WORKING_COLUMNS)
+
+
+def strict_working_columns(text_log: DataFrame) -> DataFrame:
+    """The six text working columns as ints by the strict rule, with every row marked booked.
+
+    ``is_booking`` is 1 whatever the input holds, even when the column is
+    absent: this loader serves the couples ranking, which ignores bookings.
+    Rejected values become null.
+    """
+    require_columns(text_log, RAW_WORKING_COLUMNS)
+    return text_log.select(
+        F.lit(1).cast(T.IntegerType()).alias("is_booking"),
+        *[strict_int(c).alias(c) for c in RAW_WORKING_COLUMNS],
+    )
+
+
+def lenient_working_columns(log: DataFrame) -> DataFrame:
+    """The seven working columns as ints by the lenient rule, whatever their physical types."""
+    require_columns(log, WORKING_COLUMNS)
+    types = {f.name: f.dataType for f in log.schema.fields}
+    return log.select(*[lenient_int(c, types[c]).alias(c) for c in WORKING_COLUMNS])
+
+
+def _typed_value(name: str, target: T.DataType):
+    if isinstance(target, T.TimestampNTZType):
+        return strict_timestamp_ntz(name)
+    if isinstance(target, T.DateType):
+        return strict_date(name)
+    if isinstance(target, T.DoubleType):
+        return finite_double(name)
+    return strict_int(name)
+
+
+def typed_log_with_failures(text_log: DataFrame) -> DataFrame:
+    """The typed 24-column log plus ``failing_columns``: working columns that are not strict ints.
+
+    Missing non-working columns are treated as null.
+    """
+    require_columns(text_log, WORKING_COLUMNS)
+    typed = [
+        (_typed_value(name, dtype) if name in text_log.columns else F.lit(None)).cast(dtype).alias(name)
+        for name, dtype in LOG_FIELDS
+    ]
+    failing = F.array_compact(F.array(*[F.when(strict_int(c).isNull(), F.lit(c)) for c in WORKING_COLUMNS]))
+    return text_log.select(*typed, failing.alias("failing_columns"))
+
+
+def accepted_rows(text_log: DataFrame) -> DataFrame:
+    """Rows whose working columns are all strict ints, typed like the search log."""
+    typed = typed_log_with_failures(text_log)
+    return typed.filter(F.size("failing_columns") == 0).drop("failing_columns")
+
+
+def rejected_rows(text_log: DataFrame) -> DataFrame:
+    """Rows with a failing working column, unchanged, plus the names of the failing columns."""
+    require_columns(text_log, WORKING_COLUMNS)
+    failing = F.array_compact(F.array(*[F.when(strict_int(c).isNull(), F.lit(c)) for c in WORKING_COLUMNS]))
+    return text_log.withColumn("failing_columns", failing).filter(F.size("failing_columns") > 0)
