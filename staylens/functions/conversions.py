@@ -89,7 +89,7 @@ def lenient_int(c: Column | str, source_type: T.DataType) -> Column:
 def strict_date(c: Column | str) -> Column:
     """``YYYY-MM-DD`` naming a real calendar date, else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_REGEX), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_REGEX), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def strict_timestamp_ntz(c: Column | str) -> Column:
