@@ -30,6 +30,17 @@ def write_result_csv_dir(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_lines(spark, out, HOTEL_RANKING_SCHEMA)
 
 
+WRITE_RESULT_SINGLE_CSV_SQL = """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY popularity DESC, hotel_continent, hotel_country, hotel_market) AS INTEGER)
+         AS line_no,
+       hotel_continent, hotel_country, hotel_market, popularity
+FROM (SELECT hotel_continent, hotel_country, hotel_market, COUNT(*) AS popularity
+      FROM search_log WHERE is_booking <> 1 AND srch_children_cnt > 0
+      GROUP BY hotel_continent, hotel_country, hotel_market
+      ORDER BY popularity DESC, hotel_continent, hotel_country, hotel_market LIMIT 3)
+"""
+
+
 def write_result_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the families-unbooked top three as one CSV file in rank order; return numbered lines."""
     out = fresh_location(spark, "families-csv")

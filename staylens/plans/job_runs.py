@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.plans import history, jobs
+from staylens.plans.loading import LENIENT_WORKING_COLUMNS_SQL
 from staylens.session import fresh_location
 from staylens.sources.tables import read_table, table_path
 
@@ -25,6 +26,16 @@ def families_unbooked_top_hotels_job(spark: SparkSession, data_dir: str) -> Data
     )
 
 
+FAMILIES_UNBOOKED_LOOSE_TOP3_SQL = f"""
+SELECT hotel_continent, hotel_country, hotel_market, COUNT(*) AS popularity
+FROM ({LENIENT_WORKING_COLUMNS_SQL})
+WHERE is_booking <> 1 AND srch_children_cnt > 0
+GROUP BY hotel_continent, hotel_country, hotel_market
+ORDER BY popularity DESC, hotel_continent, hotel_country, hotel_market
+LIMIT 3
+"""
+
+
 def families_unbooked_loose_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loosely typed log -> lenient typing -> families-unbooked top three -> one CSV file."""
     return jobs.families_unbooked_loose_job(
@@ -44,6 +55,17 @@ def export_table_parallel_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+DAILY_COUPLES_RANKING_HISTORY_SQL = """
+SELECT day, CAST(place AS INTEGER) AS place, hotel_continent, hotel_country, hotel_market, popularity FROM (
+  SELECT CAST(date_time AS DATE) AS day, hotel_continent, hotel_country, hotel_market, COUNT(*) AS popularity,
+         ROW_NUMBER() OVER (PARTITION BY CAST(date_time AS DATE)
+                            ORDER BY COUNT(*) DESC, hotel_continent, hotel_country, hotel_market) AS place
+  FROM search_log WHERE srch_adults_cnt = 2
+  GROUP BY CAST(date_time AS DATE), hotel_continent, hotel_country, hotel_market)
+WHERE place <= 3
+"""
+
+
 def daily_couples_ranking_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily couples history, then rerun the latest 30 days as late rows would require.
 

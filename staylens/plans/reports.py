@@ -60,6 +60,9 @@ def domestic_top_country(spark: SparkSession, data_dir: str) -> DataFrame:
 FAMILIES_UNBOOKED_TOP10_HOTELS_SQL = _top_hotels_sql("is_booking <> 1 AND srch_children_cnt > 0", 10)
 
 
+FAMILIES_UNBOOKED_TOP_HOTELS_SQL = _top_hotels_sql("is_booking <> 1 AND srch_children_cnt > 0", 3)
+
+
 def families_unbooked_top10_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten hotels with the most unbooked searches by parties with children."""
     return seg.families_unbooked_top_hotels(_log(spark, data_dir), k=10)
@@ -280,7 +283,7 @@ FROM ({DOMESTIC_TOP_COUNTRY_SQL})
 UNION ALL
 SELECT 'families_unbooked', CAST(ROW_NUMBER() OVER (ORDER BY popularity DESC, {_HOTEL}) AS INTEGER),
        {_HOTEL}, popularity
-FROM ({_top_hotels_sql("is_booking <> 1 AND srch_children_cnt > 0", 3)})
+FROM ({FAMILIES_UNBOOKED_TOP_HOTELS_SQL})
 """
 
 
