@@ -7,11 +7,8 @@ Replaying a batch after a restart rewrites the same content, so the table is
 exactly-once.
 
 Daily popularity groups by one-day event-time windows under a 30-day
-watermark: rows up to 30 days behind the latest event seen still count, and
-the state of days older than that is dropped.  Each micro-batch emits the
-(day, hotel) counts it changed; they are appended to a changelog partitioned by
-batch id (a replayed batch overwrites its own partition) and the current table
-takes, per key, the count from the latest batch.
+watermark: rows up to 30 days behind the latest event seen still count (later
+ones are dropped), and a day is emitted once, when it can no longer change.
 """
 
 from __future__ import annotations
@@ -114,9 +111,16 @@ def _utc_day(instant: Column) -> Column:
 
 
 def maintain_daily_hotel_popularity(
-    events: DataFrame, changelog: str, checkpoint: str, available_now: bool = True
+    events: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Events per (day of ``date_time``, hotel), accepting rows up to 30 days late, as a changelog."""
+    """Events per (day of ``date_time``, hotel), accepting rows up to 30 days late.
+
+    Append mode: a day's counts are written to the Parquet table at
+    ``output`` once, when the watermark passes the end of the day, and the
+    day's state is then dropped.  The file sink's commit log makes the table
+    exactly-once across restarts.  Days still open live in the query's state;
+    :func:`current_daily_hotel_popularity` adds them.
+    """
     windowed = (
         events.withColumn("event_time", wall_clock_instant(F.col("date_time")))
         .withWatermark("event_time", LATE_ROWS_ACCEPTED)
@@ -124,14 +128,31 @@ def maintain_daily_hotel_popularity(
         .agg(F.count(F.lit(1)).alias("popularity"))
         .select(_utc_day(F.col("w.start")).alias("day"), *HOTEL_KEY, "popularity")
     )
+    writer = (
+        windowed.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
 
-    return _start(windowed, write_batch, checkpoint, "update", available_now)
+def final_daily_hotel_popularity(spark: SparkSession, output: str) -> DataFrame:
+    """Days already closed by the watermark, each written once."""
+    return spark.read.parquet(output).select("day", *HOTEL_KEY, "popularity")
+
+
+def open_daily_hotel_popularity(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts of days still open, read from the stopped or running query's saved state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(
+        _utc_day(F.col("key.window.start")).alias("day"),
+        *[F.col(f"key.{c}").alias(c) for c in HOTEL_KEY],
+        F.col("value.count").alias("popularity"),
+    )
 
 
-def current_daily_hotel_popularity(spark: SparkSession, changelog: str) -> DataFrame:
-    """The latest count of every (day, hotel) in a daily-popularity changelog."""
-    log = spark.read.parquet(changelog)
-    return log.groupBy("day", *HOTEL_KEY).agg(F.max_by("popularity", "batch_id").alias("popularity"))
+def current_daily_hotel_popularity(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
+    """Closed days from the table plus open days from the state: every (day, hotel) counted so far."""
+    return final_daily_hotel_popularity(spark, output).unionByName(open_daily_hotel_popularity(spark, checkpoint))
