@@ -6,7 +6,7 @@ returns a lazy DataFrame; Catalyst reads only the columns each one uses.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,34 +166,46 @@ def hotel_key_nested_ranking(log: DataFrame, k: int = 3) -> DataFrame:
 def segment_top_hotels_one_pass(log: DataFrame, k: int = 3) -> DataFrame:
     """The couples, domestic and families rankings together, from one scan of the log.
 
-    One aggregation gives every hotel's segment counts; the three rankings are
-    read off that small result, whose exchange Spark reuses for all three.
+    One aggregation gives every hotel's segment counts.  Each hotel row then
+    becomes one candidate row per segment (the domestic candidate keyed by its
+    country only), candidates are summed per segment and key (adding up a
+    country's hotels), and a row number per segment keeps the best.  The plan
+    is a single line from the scan, so the log is read once; every shuffle
+    after the first carries at most a few rows per hotel.
     """
     per_hotel = hotel_segment_counts(log)
-    couples = top_k(per_hotel.select(*HOTEL_KEY, F.col("couples").alias("popularity")).filter("popularity > 0"), HOTEL_KEY, k)
-    families = top_k(
-        per_hotel.select(*HOTEL_KEY, F.col("families_unbooked").alias("popularity")).filter("popularity > 0"),
-        HOTEL_KEY,
-        k,
-    )
-    by_country = (
-        per_hotel.groupBy("hotel_country")
-        .agg(F.sum("domestic_bookings").alias("popularity"))
-        .filter("popularity > 0")
-    )
-    domestic = top_k(by_country, ["hotel_country"], 1)
-
-    def numbered(df: DataFrame, segment: str, keys: list[str]) -> DataFrame:
-        # The input is a top-k result of at most k rows, so one window partition is fine.
-        return df.select(
-            F.lit(segment).alias("segment"),
-            F.row_number().over(Window.orderBy(*ranking_order(keys))).alias("place"),
-            *[F.col(c) if c in df.columns else F.lit(None).cast("int").alias(c) for c in HOTEL_KEY],
-            F.col("popularity").cast("long").alias("popularity"),
+    null_int = F.lit(None).cast(T.IntegerType())
+    candidates = F.explode(
+        F.array(
+            F.struct(
+                F.lit("couples").alias("segment"),
+                F.col("hotel_continent").alias("hotel_continent"),
+                F.col("hotel_country").alias("hotel_country"),
+                F.col("hotel_market").alias("hotel_market"),
+                F.col("couples").alias("popularity"),
+            ),
+            F.struct(
+                F.lit("domestic").alias("segment"),
+                null_int.alias("hotel_continent"),
+                F.col("hotel_country").alias("hotel_country"),
+                null_int.alias("hotel_market"),
+                F.col("domestic_bookings").alias("popularity"),
+            ),
+            F.struct(
+                F.lit("families_unbooked").alias("segment"),
+                F.col("hotel_continent").alias("hotel_continent"),
+                F.col("hotel_country").alias("hotel_country"),
+                F.col("hotel_market").alias("hotel_market"),
+                F.col("families_unbooked").alias("popularity"),
+            ),
         )
-
-    return (
-        numbered(couples, "couples", HOTEL_KEY)
-        .unionByName(numbered(domestic, "domestic", ["hotel_country"]))
-        .unionByName(numbered(families, "families_unbooked", HOTEL_KEY))
     )
+    rows = per_hotel.select(candidates.alias("c")).select("c.*")
+    summed = (
+        rows.groupBy("segment", *HOTEL_KEY)
+        .agg(F.sum("popularity").cast(T.LongType()).alias("popularity"))
+        .filter(F.col("popularity") > 0)
+    )
+    ranked = top_k_per_group(summed, ["segment"], HOTEL_KEY, k)
+    keep = (F.col("segment") != "domestic") | (F.col("place") == 1)
+    return ranked.filter(keep).select("segment", "place", *HOTEL_KEY, "popularity")
