@@ -39,6 +39,19 @@ LOG_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LOG_FIELDS])
 # The same log as CSV text loads it without type inference: every column a string.
 TEXT_LOG_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in LOG_COLUMNS])
 
+# Unlabeled searches: a unique id, then the log's columns without is_booking, cnt and hotel_cluster.
+TEST_LOG_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType(), True)]
+    + [T.StructField(n, t, True) for n, t in LOG_FIELDS if n not in ("is_booking", "cnt", "hotel_cluster")]
+)
+
+# Declared schemas of the tables whose layout is fixed; reading with them skips footer inference.
+TABLE_SCHEMAS = {
+    "search_log": LOG_SCHEMA,
+    "search_log_text": TEXT_LOG_SCHEMA,
+    "search_log_test": TEST_LOG_SCHEMA,
+}
+
 # A hotel is the location triple; the same market code under two countries is two hotels.
 HOTEL_KEY: list[str] = ["hotel_continent", "hotel_country", "hotel_market"]
 

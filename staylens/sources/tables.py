@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.schema import TABLE_SCHEMAS
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` of ``data_dir`` with the schema in its Parquet footer."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, declared: bool = True) -> DataFrame:
+    """Read table ``name`` of ``data_dir``.
+
+    Tables with a fixed layout (the typed, text and test logs) are read with
+    their declared schema, which skips reading the footer to infer it; other
+    tables, or ``declared=False``, use the schema in the Parquet footer.
+    """
+    schema = TABLE_SCHEMAS.get(name) if declared else None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def binary_columns_as_text(df: DataFrame) -> DataFrame:
