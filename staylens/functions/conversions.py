@@ -40,19 +40,29 @@ def strict_int_pattern(c: Column | str) -> Column:
     return _col(c).rlike(STRICT_INT_REGEX)
 
 
+def _no_edge_space(c: Column) -> Column:
+    # Casting trims blanks and control characters (all <= ' ') at both ends; the strict rule does not.
+    return (F.substring(c, 1, 1) > F.lit(" ")) & (F.substring(c, -1, 1) > F.lit(" "))
+
+
 def strict_int(c: Column | str) -> Column:
-    """Text to int by the strict rule; null for null, empty, invalid or out-of-range text."""
+    """Text to int by the strict rule; null for null, empty, invalid or out-of-range text.
+
+    An ANSI cast of text to int accepts exactly an optional sign and ASCII
+    digits in 32-bit range, after trimming blanks at both ends; refusing
+    values with a blank at either end leaves the strict rule, without a
+    regular expression per value.
+    """
     c = _col(c)
-    return F.when(c.rlike(STRICT_INT_REGEX), c.try_cast(T.IntegerType()))
+    return F.when(_no_edge_space(c), c.try_cast(T.IntegerType()))
 
 
 def lenient_int_from_text(c: Column | str) -> Column:
     """Text to int by the lenient rule: the integral part of a plain decimal, else null."""
     c = _col(c)
-    sign = F.regexp_extract(c, r"^([+-]?)", 1)
-    digits = F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)
-    integral = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(c.rlike(LENIENT_INT_REGEX), integral.try_cast(T.IntegerType()))
+    integral = F.substring_index(c, ".", 1)
+    whole = F.when(integral.isin("", "+", "-"), F.lit("0")).otherwise(integral)
+    return F.when(c.rlike(LENIENT_INT_REGEX), whole.try_cast(T.IntegerType()))
 
 
 def binary_as_text(c: Column | str) -> Column:
@@ -95,7 +105,8 @@ def strict_date(c: Column | str) -> Column:
 def strict_timestamp_ntz(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` naming a real local instant, else null (no time zone)."""
     c = _col(c)
-    parts = [F.regexp_extract(c, TIMESTAMP_REGEX, i).cast(T.IntegerType()) for i in range(1, 7)]
+    fields = F.split(c, "[-: ]")
+    parts = [F.try_element_at(fields, F.lit(i)).cast(T.IntegerType()) for i in range(1, 7)]
     valid = c.rlike(TIMESTAMP_REGEX) & (parts[5] < 60)
     return F.when(valid, F.try_make_timestamp_ntz(*parts[:5], parts[5].cast(T.DecimalType(8, 6))))
 

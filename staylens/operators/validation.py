@@ -92,12 +92,24 @@ def checked_counts(
     """Per key: rows passing ``where`` (``popularity``) and every check's defect counts.
 
     ``key_columns`` are the (possibly converted) key expressions named by
-    ``keys``; ``where`` is evaluated on the same converted values.  Keys whose
-    popularity is 0 are kept here so defects anywhere in the input are seen;
+    ``keys``; ``where`` is evaluated on the same converted values.  Every
+    expression is evaluated once per row in one projection (repeated
+    conversions are shared), and the aggregation then only counts flags.  Keys
+    whose popularity is 0 are kept so defects anywhere in the input are seen;
     drop them before ranking.
     """
-    grouped = df.groupBy(*[col.alias(name) for name, col in zip(keys, key_columns)])
-    return grouped.agg(F.count_if(where).cast(T.LongType()).alias("popularity"), *_check_aggs(checks))
+    flags = []
+    for chk in checks:
+        flags.append(chk.missing.alias(f"_m_{chk.name}"))
+        flags.append(chk.invalid.alias(f"_i_{chk.name}"))
+    projected = df.select(
+        *[col.alias(name) for name, col in zip(keys, key_columns)], where.alias("_keep"), *flags
+    )
+    aggs = [F.count_if(F.col("_keep")).cast(T.LongType()).alias("popularity")]
+    for chk in checks:
+        aggs.append(F.count_if(F.col(f"_m_{chk.name}")).alias(f"_missing_{chk.name}"))
+        aggs.append(F.count_if(F.col(f"_i_{chk.name}")).alias(f"_invalid_{chk.name}"))
+    return projected.groupBy(*keys).agg(*aggs)
 
 
 def problems_in(counts_row, checks: Sequence[ColumnCheck]) -> dict[str, str]:
