@@ -209,3 +209,17 @@ def segment_top_hotels_one_pass(log: DataFrame, k: int = 3) -> DataFrame:
     ranked = top_k_per_group(summed, ["segment"], HOTEL_KEY, k)
     keep = (F.col("segment") != "domestic") | (F.col("place") == 1)
     return ranked.filter(keep).select("segment", "place", *HOTEL_KEY, "popularity")
+
+
+def destination_booking_funnel(log: DataFrame) -> DataFrame:
+    """Per searched destination: searches, bookings and the share of searches that book."""
+    counts = log.groupBy("srch_destination_id").agg(
+        F.count(F.lit(1)).alias("searches"), _count_if(P.booked(), "bookings")
+    )
+    return counts.withColumn("booking_rate", F.col("bookings").cast("double") / F.col("searches"))
+
+
+def hotel_cluster_popularity(log: DataFrame) -> DataFrame:
+    """Per hotel cluster: events, bookings and the share of events that book."""
+    counts = log.groupBy("hotel_cluster").agg(F.count(F.lit(1)).alias("events"), _count_if(P.booked(), "bookings"))
+    return counts.withColumn("booking_rate", F.col("bookings").cast("double") / F.col("events"))

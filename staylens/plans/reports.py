@@ -322,3 +322,29 @@ def log_repeat_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from staylens.operators.repeats import repeat_summary
 
     return repeat_summary(_log(spark, data_dir))
+
+
+DESTINATION_BOOKING_FUNNEL_SQL = """
+SELECT srch_destination_id, COUNT(*) AS searches,
+       COUNT(*) FILTER (WHERE is_booking = 1) AS bookings,
+       CAST(COUNT(*) FILTER (WHERE is_booking = 1) AS DOUBLE) / COUNT(*) AS booking_rate
+FROM search_log GROUP BY srch_destination_id
+"""
+
+
+def destination_booking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination: searches, bookings and conversion, e.g. for cold-start suggestions."""
+    return seg.destination_booking_funnel(_log(spark, data_dir))
+
+
+HOTEL_CLUSTER_POPULARITY_SQL = """
+SELECT hotel_cluster, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE is_booking = 1) AS bookings,
+       CAST(COUNT(*) FILTER (WHERE is_booking = 1) AS DOUBLE) / COUNT(*) AS booking_rate
+FROM search_log GROUP BY hotel_cluster
+"""
+
+
+def hotel_cluster_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel cluster: events, bookings and conversion, the recommenders' fallback order."""
+    return seg.hotel_cluster_popularity(_log(spark, data_dir))

@@ -32,6 +32,8 @@ CASES = [
     (reports.booked_top_hotels_per_user_country, reports.BOOKED_TOP_HOTELS_PER_USER_COUNTRY_SQL),
     (reports.monthly_couples_top_hotels, reports.MONTHLY_COUPLES_TOP_HOTELS_SQL),
     (reports.segment_top_hotels_one_pass, reports.SEGMENT_TOP_HOTELS_ONE_PASS_SQL),
+    (reports.destination_booking_funnel, reports.DESTINATION_BOOKING_FUNNEL_SQL),
+    (reports.hotel_cluster_popularity, reports.HOTEL_CLUSTER_POPULARITY_SQL),
     (reports.log_row_count, reports.LOG_ROW_COUNT_SQL),
     (reports.log_repeat_summary, reports.LOG_REPEAT_SUMMARY_SQL),
     (loading.working_columns_projection, loading.WORKING_COLUMNS_PROJECTION_SQL),
