@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staylens.operators import typing as typ
 from staylens.operators.validation import validation_report
 from staylens.schema import LOG_COLUMNS, RAW_WORKING_COLUMNS, WORKING_COLUMNS
-from staylens.session import fresh_location
+from staylens.session import fresh_location, path_exists
 from staylens.sinks.csv import write_csv_dir
 from staylens.sources.tables import read_parquet_binary_as_text, read_table, table_path
 
@@ -136,24 +136,26 @@ TYPED_LOG_LOAD_WITH_QUARANTINE_SQL = (
 )
 
 
-def load_text_log_with_quarantine(text_log: DataFrame, accepted_out: str, quarantine_out: str) -> DataFrame:
-    """Write accepted rows as a typed Parquet table and rejected rows, unchanged, to a quarantine.
+def load_text_log_with_quarantine(text_log: DataFrame, output: str) -> DataFrame:
+    """Type a text log into ``output/accepted`` and quarantine bad rows in ``output/quarantine``.
 
-    Rejected rows carry ``failing_columns``, the working columns that are not
-    strict integers.  Both locations must not exist yet.  Returns the accepted
-    table as written.
+    Accepted rows get the typed log's schema (Parquet).  Rejected rows are
+    kept unchanged, with ``failing_columns`` naming the working columns that
+    are not strict integers.  ``output`` must not exist yet; the job fails
+    before writing anything otherwise.  The input is read twice, once per
+    table.  Returns the accepted table as written.
     """
-    typ.accepted_rows(text_log).write.mode("errorifexists").parquet(accepted_out)
-    typ.rejected_rows(text_log).write.mode("errorifexists").parquet(quarantine_out)
-    return text_log.sparkSession.read.parquet(accepted_out)
+    spark = text_log.sparkSession
+    if path_exists(spark, output):
+        raise FileExistsError(f"output location {output!r} already exists")
+    typ.accepted_rows(text_log).write.mode("errorifexists").parquet(f"{output}/accepted")
+    typ.rejected_rows(text_log).write.mode("errorifexists").parquet(f"{output}/quarantine")
+    return spark.read.parquet(f"{output}/accepted")
 
 
 def typed_log_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the text log into a new typed table under the shared folder, quarantining bad rows."""
-    base = fresh_location(spark, "typed-log")
-    return load_text_log_with_quarantine(
-        read_table(spark, data_dir, "search_log_text"), f"{base}/accepted", f"{base}/quarantine"
-    )
+    return load_text_log_with_quarantine(read_table(spark, data_dir, "search_log_text"), fresh_location(spark, "typed-log"))
 
 
 def export_location(spark: SparkSession, label: str) -> str:

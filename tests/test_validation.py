@@ -123,3 +123,15 @@ def test_lenient_columns_keep_row_count(spark, make_log):
     log = make_log([(1, 2, 0, 66, 2, 50, 628)] * 3).withColumn("hotel_market", F.lit("7.99"))
     out = lenient_working_columns(log).collect()
     assert len(out) == 3 and {r["hotel_market"] for r in out} == {7}
+
+
+def test_quarantine_load_refuses_existing_output(spark, tmp_path):
+    from staylens.plans.loading import load_text_log_with_quarantine
+
+    df = text_log(spark, [GOOD, {**GOOD, "hotel_market": "x"}])
+    out = tmp_path / "typed"
+    back = load_text_log_with_quarantine(df, str(out))
+    assert back.count() == 1
+    assert spark.read.parquet(str(out / "quarantine")).count() == 1
+    with pytest.raises(FileExistsError):
+        load_text_log_with_quarantine(df, str(out))
