@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from staylens.plans import deliveries, job_runs, learning, loading, reports
+from staylens.plans import deliveries, job_runs, learning, loading, reports, steps
 
 TABLES = ["search_log", "search_log_text", "search_log_loose", "search_log_test"]
 
@@ -37,6 +37,16 @@ CASES = [
     (reports.log_row_count, reports.LOG_ROW_COUNT_SQL),
     (reports.log_repeat_summary, reports.LOG_REPEAT_SUMMARY_SQL),
     (loading.working_columns_projection, loading.WORKING_COLUMNS_PROJECTION_SQL),
+    (steps.filter_couples, steps.FILTER_COUPLES_SQL),
+    (steps.filter_booked, steps.FILTER_BOOKED_SQL),
+    (steps.filter_domestic, steps.FILTER_DOMESTIC_SQL),
+    (steps.filter_unbooked, steps.FILTER_UNBOOKED_SQL),
+    (steps.filter_with_children, steps.FILTER_WITH_CHILDREN_SQL),
+    (steps.booked_flag, steps.BOOKED_FLAG_SQL),
+    (steps.flatten_hotel_key, steps.FLATTEN_HOTEL_KEY_SQL),
+    (steps.count_by_hotel, steps.COUNT_BY_HOTEL_SQL),
+    (steps.popularity_by_hotel, steps.POPULARITY_BY_HOTEL_SQL),
+    (steps.scan_parquet, steps.SCAN_PARQUET_SQL),
     (loading.strict_working_columns, loading.STRICT_WORKING_COLUMNS_SQL),
     (loading.lenient_working_columns, loading.LENIENT_WORKING_COLUMNS_SQL),
     (loading.working_columns_validation_report, loading.WORKING_COLUMNS_VALIDATION_REPORT_SQL),
