@@ -1,4 +1,4 @@
-"""Errors raised when input does not satisfy a job's record contract."""
+"""Errors raised when input does not satisfy the rules of a job's working record."""
 
 from __future__ import annotations
 

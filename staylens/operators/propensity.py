@@ -37,7 +37,12 @@ def search_features(searches: DataFrame) -> DataFrame:
 
 
 def _pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=f"{c}_txt", outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    # One indexer for all categorical columns: their value counts come from a single pass.
+    indexer = StringIndexer(
+        inputCols=[f"{c}_txt" for c in CATEGORICAL],
+        outputCols=[f"{c}_idx" for c in CATEGORICAL],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -47,7 +52,7 @@ def _pipeline() -> Pipeline:
         inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC + ["stay_days", "days_ahead"], outputCol="features"
     )
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def fit_propensity(log: DataFrame) -> PipelineModel:

@@ -1,4 +1,4 @@
-"""Record-contract checks: column types, missing values and invalid values.
+"""Working-record checks: column types, missing values and invalid values.
 
 A check never hides inside the query as a ``raise_error`` guard: Catalyst would
 prune such a guard along with unused columns, and a guard placed after a filter

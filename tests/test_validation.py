@@ -1,4 +1,4 @@
-"""Record-contract checks and the per-column validation report."""
+"""Working-record checks and the per-column validation report."""
 
 from __future__ import annotations
 
