@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,10 +75,16 @@ def recommend_by_destination(searches: DataFrame, log: DataFrame, k: int = 5) ->
 
 @dataclass(frozen=True)
 class ClusterModel:
-    """Cluster shares per attribute level, their weights, and the overall fallback list."""
+    """Weighted cluster shares for every attribute level, and the overall fallback list.
+
+    ``scores`` has one row per (level, attribute values, cluster): ``level``
+    numbers the attribute sets of ``levels``, attributes a level does not use
+    are null, and ``score`` is the level's weight times the cluster's share of
+    the rows with those attribute values.
+    """
 
     levels: list[tuple[list[str], float]]
-    tables: list[DataFrame] = field(repr=False)
+    scores: DataFrame = field(repr=False)
     fallback: list[int]
 
     @property
@@ -97,26 +102,72 @@ DEFAULT_LEVELS: list[tuple[list[str], float]] = [
 ]
 
 
-def fit_cluster_model(log: DataFrame, levels: Sequence[tuple[list[str], float]] = DEFAULT_LEVELS, k: int = 5) -> ClusterModel:
-    """Count clusters per attribute value and turn the counts into shares."""
+def _grouping_id(columns: Sequence[str], used: Sequence[str]) -> int:
+    # Spark's grouping_id sets the bit of every column left out, first column highest.
+    return sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in used)
+
+
+def fit_cluster_model(
+    log: DataFrame, levels: Sequence[tuple[list[str], float]] = DEFAULT_LEVELS, k: int = 5
+) -> ClusterModel:
+    """Count clusters per attribute value for every level in one aggregation, and weigh their shares.
+
+    Grouping sets compute all levels from a single scan of the log; the
+    counts combine map-side before the one shuffle.
+    """
+    levels = [(list(c), w) for c, w in levels]
+    attrs: list[str] = []
+    for cols, _ in levels:
+        attrs.extend(c for c in cols if c not in attrs)
+    grouped_cols = [*attrs, "hotel_cluster"]
     labeled = log.filter(F.col("hotel_cluster").isNotNull())
-    tables = []
-    for cols, weight in levels:
-        counts = count_by(labeled, [*cols, "hotel_cluster"], name="n")
-        total = F.sum("n").over(Window.partitionBy(*cols))
-        tables.append(counts.select(*cols, "hotel_cluster", (F.lit(weight) * F.col("n") / total).alias("score")))
-    return ClusterModel([(list(c), w) for c, w in levels], tables, most_frequent_clusters(labeled, 2 * k))
+    sets = [[*cols, "hotel_cluster"] for cols, _ in levels]
+    counts = labeled.groupingSets(sets, *grouped_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid")
+    )
+    level_of = F.lit(None).cast(T.IntegerType())
+    weight_of = F.lit(None).cast(T.DoubleType())
+    for i, (cols, weight) in enumerate(levels):
+        match = F.col("gid") == _grouping_id(grouped_cols, [*cols, "hotel_cluster"])
+        level_of = F.when(match, F.lit(i)).otherwise(level_of)
+        weight_of = F.when(match, F.lit(float(weight))).otherwise(weight_of)
+    with_level = counts.select(*attrs, "hotel_cluster", "n", level_of.alias("level"), weight_of.alias("weight"))
+    total = F.sum("n").over(Window.partitionBy("level", *attrs))
+    scores = with_level.select(
+        "level", *attrs, "hotel_cluster", (F.col("weight") * F.col("n") / total).alias("score")
+    )
+    return ClusterModel(levels, scores, most_frequent_clusters(labeled, 2 * k))
 
 
 def recommend_clusters(model: ClusterModel, searches: DataFrame, keep: Sequence[str] = ("id",), k: int = 5) -> DataFrame:
-    """One row per search: its ``keep`` columns and ``k`` distinct clusters, best first."""
+    """One row per search: its ``keep`` columns and ``k`` distinct clusters, best first.
+
+    Each distinct attribute tuple is expanded into one lookup row per level
+    (attributes outside the level set to null) and joined once to the model's
+    scores on the level and the attributes, null matching null.  A tuple
+    meets at most one score row per cluster and level.
+    """
     attrs = model.attributes
     tuples = searches.select(*attrs).distinct()
-    per_level = [
-        tuples.join(table, cols).select(*attrs, "hotel_cluster", "score")
-        for (cols, _), table in zip(model.levels, model.tables)
+    lookups = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(i).alias("level"),
+                    *[(F.col(a) if a in cols else F.lit(None).cast(tuples.schema[a].dataType)).alias(f"_k_{a}") for a in attrs],
+                )
+                for i, (cols, _) in enumerate(model.levels)
+            ]
+        )
+    )
+    expanded = tuples.select(*attrs, lookups.alias("_l")).select(*attrs, "_l.*")
+    scores = model.scores.select(
+        F.col("level").alias("_level"), *[F.col(a).alias(f"_s_{a}") for a in attrs], "hotel_cluster", "score"
+    )
+    condition = [expanded["level"] == scores["_level"]] + [
+        expanded[f"_k_{a}"].eqNullSafe(scores[f"_s_{a}"]) for a in attrs
     ]
-    scored = reduce(DataFrame.unionByName, per_level)
+    scored = expanded.join(scores, condition).select(*attrs, "hotel_cluster", "score")
     summed = scored.groupBy(*attrs, "hotel_cluster").agg(F.sum("score").alias("score"))
     best = top_k_per_group(summed, attrs, ["hotel_cluster"], k, metric="score")
     lists = _ordered_list(best, attrs, "hotel_cluster", "place", "ranked")
