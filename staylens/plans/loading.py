@@ -14,7 +14,6 @@ from staylens.operators import typing as typ
 from staylens.operators.validation import validation_report
 from staylens.schema import LOG_COLUMNS, RAW_WORKING_COLUMNS, WORKING_COLUMNS
 from staylens.session import fresh_location, path_exists
-from staylens.sinks.csv import write_csv_dir
 from staylens.sources.tables import read_parquet_binary_as_text, read_table, table_path
 
 WORKING_COLUMNS_PROJECTION_SQL = f"SELECT {', '.join(WORKING_COLUMNS)} FROM search_log"
@@ -155,23 +154,5 @@ def load_text_log_with_quarantine(text_log: DataFrame, output: str) -> DataFrame
 
 def typed_log_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the text log into a new typed table under the shared folder, quarantining bad rows."""
-    return load_text_log_with_quarantine(read_table(spark, data_dir, "search_log_text"), fresh_location(spark, "typed-log"))
-
-
-def export_location(spark: SparkSession, label: str) -> str:
-    """A fresh output location for an export under the shared folder."""
-    return fresh_location(spark, label)
-
-
-__all__ = [
-    "export_location",
-    "lenient_working_columns",
-    "load_text_log_with_quarantine",
-    "parquet_binary_as_text",
-    "preview_input_table",
-    "strict_working_columns",
-    "typed_log_load_with_quarantine",
-    "working_columns_projection",
-    "working_columns_validation_report",
-    "write_csv_dir",
-]
+    text_log = read_table(spark, data_dir, "search_log_text")
+    return load_text_log_with_quarantine(text_log, fresh_location(spark, "typed-log"))
