@@ -77,12 +77,15 @@ def approx_top_k(
 
 
 def approx_distinct_by(
-    df: DataFrame, keys: Sequence[str], column: str, name: str, relative_error: float = 0.01
+    df: DataFrame, keys: Sequence[str], column: str, name: str, relative_error: float = 0.02
 ) -> DataFrame:
     """Per key, a HyperLogLog++ estimate of the distinct values of ``column``.
 
-    Sketches merge map-side, so each task ships one small sketch per key.  The
-    estimate is at least 1 for any key that has rows.
+    Sketches merge map-side, so each task ships one small sketch per key.  At
+    the default 2% relative standard error a sketch holds 4096 registers, and
+    about 99% of estimates fall within 5% of the exact count; 1% error costs
+    four times the memory and about twice the time.  The estimate is at least
+    1 for any key that has rows.
     """
     est = F.approx_count_distinct(column, rsd=relative_error)
     return df.groupBy(*keys).agg(F.greatest(est, F.lit(1)).cast(T.LongType()).alias(name))

@@ -16,5 +16,5 @@ def approx_couples_top_hotels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct users per hotel (about 1% relative error) among all search events."""
+    """Estimated distinct users per hotel (2% relative standard error) among all search events."""
     return approx_distinct_by(read_table(spark, data_dir, "search_log"), HOTEL_KEY, "user_id", "users")
