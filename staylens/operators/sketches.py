@@ -1,10 +1,10 @@
 """Small-memory, one-pass estimates: heavy hitters and distinct counts.
 
 Heavy hitters use the Misra-Gries frequent-items summary.  Each task reads its
-partition in Arrow batches and keeps at most ``capacity`` counters: a batch's
-exact key counts are added in, and whenever more than ``capacity`` counters
-exist, the (capacity+1)-th largest value is subtracted from all of them and
-counters that reach zero are dropped.  Every estimate undercounts its key by
+partition in Arrow batches and keeps at most ``capacity`` counters: the exact
+key counts of up to ``ROWS_PER_MERGE`` buffered rows are added in, and whenever
+more than ``capacity`` counters exist, the (capacity+1)-th largest value is
+subtracted from all of them and counters that reach zero are dropped.  Every estimate undercounts its key by
 at most n / (capacity + 1), n being the rows the task saw.  The per-task
 summaries are then added up by key: the errors add to at most N / (capacity+1)
 over all N rows, whatever the partitioning, and only ``capacity`` rows per task
@@ -23,17 +23,33 @@ from pyspark.sql import types as T
 from staylens.operators.ranking import top_k
 
 
-def _summarize(keys: list[str], capacity: int):
+ROWS_PER_MERGE = 1 << 18
+
+
+def _summarize(keys: list[str], capacity: int, rows_per_merge: int = ROWS_PER_MERGE):
+    def merge(counters: pd.Series, buffered: list[pd.DataFrame]) -> pd.Series:
+        rows = pd.concat(buffered, ignore_index=True) if len(buffered) > 1 else buffered[0]
+        exact = rows.groupby(keys, dropna=False, sort=False).size().astype("int64")
+        counters = exact if counters.empty else counters.add(exact, fill_value=0).astype("int64")
+        if len(counters) > capacity:
+            cut = counters.nlargest(capacity + 1).iloc[-1]
+            counters = counters[counters > cut] - cut
+        return counters
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
+        buffered: list[pd.DataFrame] = []
+        pending = 0
         for batch in batches:
             if batch.empty:
                 continue
-            exact = batch.groupby(keys, dropna=False, sort=False).size().astype("int64")
-            counters = exact if counters.empty else counters.add(exact, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
+            buffered.append(batch)
+            pending += len(batch)
+            if pending >= rows_per_merge:
+                counters = merge(counters, buffered)
+                buffered, pending = [], 0
+        if buffered:
+            counters = merge(counters, buffered)
         if counters.empty:
             return
         out = counters.rename("estimate").reset_index()
@@ -43,7 +59,9 @@ def _summarize(keys: list[str], capacity: int):
     return summarize
 
 
-def heavy_hitters(df: DataFrame, keys: Sequence[str], capacity: int = 2000) -> DataFrame:
+def heavy_hitters(
+    df: DataFrame, keys: Sequence[str], capacity: int = 2000, rows_per_merge: int = ROWS_PER_MERGE
+) -> DataFrame:
     """Keys with their Misra-Gries count estimates (``estimate``), summed over all tasks.
 
     For every key, true count - N/(capacity+1) <= estimate <= true count, N
@@ -53,7 +71,7 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], capacity: int = 2000) -> D
     keys = list(keys)
     fields = [f for f in df.select(*keys).schema.fields]
     schema = T.StructType([*fields, T.StructField("estimate", T.LongType(), False)])
-    partial = df.select(*keys).mapInPandas(_summarize(keys, capacity), schema)
+    partial = df.select(*keys).mapInPandas(_summarize(keys, capacity, rows_per_merge), schema)
     return partial.groupBy(*keys).agg(F.sum("estimate").alias("estimate"))
 
 

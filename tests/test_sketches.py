@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import duckdb
+import pytest
 
 from staylens.functions import predicates as P
 from staylens.operators.sketches import approx_distinct_by, approx_top_k, heavy_hitters
@@ -29,11 +30,13 @@ def skewed_rows(n, seed=7):
     return rows
 
 
-def test_heavy_hitter_error_bound(make_log):
+@pytest.mark.parametrize("rows_per_merge", [1, 97, 1 << 18])
+def test_heavy_hitter_error_bound(make_log, rows_per_merge):
     rows = skewed_rows(6000)
     exact = Counter((r[4], r[5], r[6]) for r in rows)
     capacity = 50
-    est = {tuple(r[:3]): r[3] for r in heavy_hitters(make_log(rows, partitions=6), HOTEL_KEY, capacity).collect()}
+    log = make_log(rows, partitions=6)
+    est = {tuple(r[:3]): r[3] for r in heavy_hitters(log, HOTEL_KEY, capacity, rows_per_merge).collect()}
     bound = len(rows) / (capacity + 1)
     for key, count in exact.items():
         got = est.get(key, 0)
