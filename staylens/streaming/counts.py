@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions import predicates as P
@@ -138,9 +139,16 @@ def maintain_daily_hotel_popularity(
     return writer.start()
 
 
+DAILY_POPULARITY_SCHEMA = T.StructType(
+    [T.StructField("day", T.DateType(), True)]
+    + [T.StructField(c, T.IntegerType(), True) for c in HOTEL_KEY]
+    + [T.StructField("popularity", T.LongType(), True)]
+)
+
+
 def final_daily_hotel_popularity(spark: SparkSession, output: str) -> DataFrame:
-    """Days already closed by the watermark, each written once."""
-    return spark.read.parquet(output).select("day", *HOTEL_KEY, "popularity")
+    """Days already closed by the watermark, each written once (none before the first closes)."""
+    return spark.read.schema(DAILY_POPULARITY_SCHEMA).parquet(output)
 
 
 def open_daily_hotel_popularity(spark: SparkSession, checkpoint: str) -> DataFrame:

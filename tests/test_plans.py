@@ -56,3 +56,16 @@ def test_single_scan(spark, folder, report):
 def test_per_group_ranking_limits_before_shuffle(spark, folder):
     plan = plan_text(reports.couples_top_hotels_per_country(spark, folder))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(
+    "report",
+    [reports.couples_top_hotels, reports.domestic_top_country, reports.hotel_segment_counts, reports.log_repeat_summary],
+)
+def test_partial_aggregation_before_shuffle(spark, folder, report):
+    plan = plan_text(report(spark, folder))
+    tree = plan.split("\n\n")[0]
+    lines = [line.strip(" :+-") for line in tree.splitlines()]
+    exchange = max(i for i, line in enumerate(lines) if line.startswith("Exchange"))
+    assert lines[exchange + 1].startswith("HashAggregate")
+    assert "partial_count" in plan
