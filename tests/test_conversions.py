@@ -120,3 +120,17 @@ def test_finite_doubles(spark):
 def test_bytes_decode_as_utf8(spark):
     values = ["café".encode(), b" 2 ", None]
     assert convert(spark, values, T.BinaryType(), binary_as_text) == ["café", " 2 ", None]
+
+
+def test_rules_do_not_depend_on_ansi_mode(spark):
+    values, expected = zip(*STRICT_CASES)
+    lenient_values, lenient_expected = zip(*LENIENT_TEXT_CASES)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert convert(spark, values, T.StringType(), strict_int) == list(expected)
+        got = convert(spark, lenient_values, T.StringType(), lambda c: lenient_int(c, T.StringType()))
+        assert got == list(lenient_expected)
+        assert convert(spark, ["2015-02-30", "2016-02-29"], T.StringType(), strict_date) == [None, dt.date(2016, 2, 29)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
