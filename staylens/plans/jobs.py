@@ -2,7 +2,8 @@
 
 Every job validates its whole input and computes its ranking in the same
 aggregation, so the input is read once; the small per-hotel result is held
-while the defect counts are checked, then ranked, written and printed.  A job
+while the defect counts are checked, then ranked.  The top-k rows (at most k)
+are collected once and written, printed and returned from that copy.  A job
 that rejects its input raises :class:`~staylens.errors.InvalidInputError`
 naming the columns and writes nothing.
 """
@@ -28,7 +29,7 @@ from staylens.operators.validation import (
     strict_text_checks,
     typed_checks,
 )
-from staylens.schema import COUNTRY_RANKING_SCHEMA, HOTEL_KEY, HOTEL_RANKING_SCHEMA, RAW_WORKING_COLUMNS, WORKING_COLUMNS
+from staylens.schema import HOTEL_KEY, HOTEL_RANKING_SCHEMA, RAW_WORKING_COLUMNS, WORKING_COLUMNS
 from staylens.sinks.console import print_nested_ranking, print_result
 from staylens.sinks.csv import read_csv_lines, write_csv_dir, write_single_csv
 from staylens.sinks.publish import check_separate_locations, overwrite_csv, publish_copy
@@ -69,16 +70,21 @@ def _hotel_ranking_from(
     return _CheckedRanking(df, HOTEL_KEY, key_columns, where, checks, k)
 
 
-def _write_and_print(ranking: DataFrame, out: str, keys: Sequence[str], nested: bool) -> None:
-    result = ranking.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_single_csv(result, out, order=ranking_order(keys))
-        if nested:
-            print_nested_ranking(result)
-        else:
-            print_result(result)
-    finally:
-        result.unpersist()
+def _write_and_print(ranking: DataFrame, out: str, keys: Sequence[str], nested: bool) -> DataFrame:
+    """Write a top-k ranking as one CSV file in rank order, print it, and return the written rows.
+
+    A top-k result has at most k rows, so it is collected once; the file, the
+    console and the returned DataFrame are all built from those rows.
+    """
+    spark = ranking.sparkSession
+    rows = ranking.collect()
+    result = spark.createDataFrame(rows, ranking.schema)
+    write_single_csv(result, out, order=ranking_order(keys))
+    if nested:
+        print_nested_ranking(result)
+    else:
+        print_result(result)
+    return result
 
 
 def couples_ranking_from_text(text_log: DataFrame, k: int = 3) -> _CheckedRanking:
@@ -97,14 +103,14 @@ def couples_top_hotels_job(
     Columns are bound by header name; files with differently ordered headers
     fail.  Any null, empty or non-integer value in the six working columns,
     on any row, fails the job with per-column counts before anything is
-    written; the output must not exist yet.  Returns the written rows.
+    written; the output must not exist yet.  Returns the written rows, in
+    rank order.
     """
     held = couples_ranking_from_text(read_csv_text(spark, input_paths, multi_line=multi_line), k)
     try:
-        _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
+        return _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
     finally:
         held.release()
-    return read_csv_lines(spark, output, HOTEL_RANKING_SCHEMA)
 
 
 def domestic_top_country_job(
@@ -121,10 +127,9 @@ def domestic_top_country_job(
         log, ["hotel_country"], [F.col("hotel_country")], P.domestic_booking(), typed_checks(WORKING_COLUMNS), k
     )
     try:
-        _write_and_print(held.validate(), output, ["hotel_country"], nested=False)
+        return _write_and_print(held.validate(), output, ["hotel_country"], nested=False)
     finally:
         held.release()
-    return read_csv_lines(spark, output, COUNTRY_RANKING_SCHEMA)
 
 
 def families_unbooked_top_hotels_job(spark: SparkSession, input_path: str, output: str, k: int = 3) -> DataFrame:
@@ -139,10 +144,9 @@ def families_unbooked_top_hotels_job(spark: SparkSession, input_path: str, outpu
         log, [F.col(c) for c in HOTEL_KEY], P.families_unbooked(), typed_checks(WORKING_COLUMNS), k
     )
     try:
-        _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
+        return _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
     finally:
         held.release()
-    return read_csv_lines(spark, output, HOTEL_RANKING_SCHEMA)
 
 
 def preview(df: DataFrame, rows: int = 20) -> None:
@@ -168,10 +172,9 @@ def families_unbooked_loose_job(spark: SparkSession, input_path: str, output: st
     where = (conv("is_booking") != 1) & (conv("srch_children_cnt") > 0)
     held = _hotel_ranking_from(log, [conv(c) for c in HOTEL_KEY], where, lenient_checks(log, WORKING_COLUMNS), k)
     try:
-        _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
+        return _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
     finally:
         held.release()
-    return read_csv_lines(spark, output, HOTEL_RANKING_SCHEMA)
 
 
 def export_table_csv(spark: SparkSession, input_path: str, output: str, single_file: bool = True) -> DataFrame:
@@ -210,14 +213,10 @@ def refresh_and_publish(
     check_separate_locations(*paths, output, target)
     held = couples_ranking_from_text(read_csv_text(spark, paths, multi_line=multi_line), k)
     try:
-        ranking = held.validate().coalesce(1).sortWithinPartitions(*ranking_order(HOTEL_KEY))
-        result = ranking.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            result.count()
-            overwrite_csv(result, output)
-            print_nested_ranking(result)
-        finally:
-            result.unpersist()
+        ranking = held.validate()
+        result = spark.createDataFrame(ranking.collect(), ranking.schema)
     finally:
         held.release()
+    overwrite_csv(result.coalesce(1).sortWithinPartitions(*ranking_order(HOTEL_KEY)), output)
+    print_nested_ranking(result)
     return publish_copy(spark, output, target, HOTEL_RANKING_SCHEMA)
