@@ -113,7 +113,7 @@ def checked_counts(
 
 
 def problems_in(counts_row, checks: Sequence[ColumnCheck]) -> dict[str, str]:
-    """Readable defect counts per column from a row of summed check counts."""
+    """Readable defect counts per column from a row (or dict) of summed check counts."""
     problems = {}
     for chk in checks:
         missing = int(counts_row[f"_missing_{chk.name}"] or 0)
@@ -123,10 +123,16 @@ def problems_in(counts_row, checks: Sequence[ColumnCheck]) -> dict[str, str]:
     return problems
 
 
+def defect_totals(checks: Sequence[ColumnCheck]) -> list[Column]:
+    """Sums of the defect counts of :func:`checked_counts` output, one per check and kind."""
+    return [
+        F.sum(f"_{kind}_{chk.name}").alias(f"_{kind}_{chk.name}") for chk in checks for kind in ("missing", "invalid")
+    ]
+
+
 def raise_for_problems(counts: DataFrame, checks: Sequence[ColumnCheck]) -> None:
     """Sum the defect counts of :func:`checked_counts` output; fail naming bad columns."""
-    sums = [F.sum(f"_{kind}_{chk.name}").alias(f"_{kind}_{chk.name}") for chk in checks for kind in ("missing", "invalid")]
-    row = counts.agg(*sums).first()
+    row = counts.agg(*defect_totals(checks)).first()
     problems = problems_in(row, checks)
     if problems:
         raise InvalidInputError(problems)

@@ -1,19 +1,19 @@
 """Path-to-path jobs: load, validate, rank, write, print.
 
 Every job validates its whole input and computes its ranking in the same
-aggregation, so the input is read once; the small per-hotel result is held
-while the defect counts are checked, then ranked.  The top-k rows (at most k)
-are collected once and written, printed and returned from that copy.  A job
-that rejects its input raises :class:`~staylens.errors.InvalidInputError`
-naming the columns and writes nothing.
+aggregation, so the input is read once, and both happen in one Spark job: an
+observation sums the defect counts while the top k are picked.  The top-k
+rows (at most k) are collected once and written, printed and returned from
+that copy.  A job that rejects its input raises
+:class:`~staylens.errors.InvalidInputError` naming the columns and writes
+nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions import predicates as P
@@ -22,73 +22,69 @@ from staylens.operators.ranking import ranking_order, top_k
 from staylens.operators.validation import (
     ColumnCheck,
     checked_counts,
+    defect_totals,
     lenient_checks,
-    raise_for_problems,
+    problems_in,
     require_columns,
     require_narrow_int_types,
     strict_text_checks,
     typed_checks,
 )
 from staylens.schema import HOTEL_KEY, HOTEL_RANKING_SCHEMA, RAW_WORKING_COLUMNS, WORKING_COLUMNS
-from staylens.sinks.console import print_nested_ranking, print_result
+from staylens.errors import InvalidInputError
+from staylens.sinks.console import print_nested_rows, print_rows
 from staylens.sinks.csv import read_csv_lines, write_csv_dir, write_single_csv
 from staylens.sinks.publish import check_separate_locations, overwrite_csv, publish_copy
 from staylens.sources.csv import read_csv_inferred, read_csv_text
 from staylens.sources.tables import binary_columns_as_text
 
 
-class _CheckedRanking:
-    """A validated top-k ranking held in memory until released."""
-
-    def __init__(
-        self,
-        df: DataFrame,
-        keys: Sequence[str],
-        key_columns: Sequence[Column],
-        where: Column,
-        checks: Sequence[ColumnCheck],
-        k: int,
-    ):
-        self.counts = checked_counts(df, keys, key_columns, where, checks).persist(StorageLevel.MEMORY_AND_DISK)
-        self.keys = list(keys)
-        self.checks = list(checks)
-        self.k = k
-
-    def validate(self) -> DataFrame:
-        """Fail when the input had defects; else the ranking (a lazy view over the held counts)."""
-        raise_for_problems(self.counts, self.checks)
-        kept = self.counts.filter(F.col("popularity") > 0).select(*self.keys, "popularity")
-        return top_k(kept, self.keys, self.k)
+def _checked_top_k(
+    df: DataFrame,
+    keys: Sequence[str],
+    key_columns: Sequence[Column],
+    where: Column,
+    checks: Sequence[ColumnCheck],
+    k: int,
+) -> DataFrame:
+    """Validate the whole input and rank it in one Spark job; fail naming defective columns.
 
-    def release(self) -> None:
-        self.counts.unpersist()
+    The per-key counts carry the defect counts of every check; an
+    :class:`~pyspark.sql.Observation` sums those while the same job picks the
+    top ``k``, so nothing is cached and the input is read once.  The top-k
+    rows (at most ``k``) come back as a local DataFrame.
+    """
+    spark = df.sparkSession
+    counts = checked_counts(df, keys, key_columns, where, checks)
+    defects = Observation("defects")
+    observed = counts.observe(defects, *defect_totals(checks))
+    ranking = top_k(observed.filter(F.col("popularity") > 0).select(*keys, "popularity"), keys, k)
+    rows = ranking.collect()
+    problems = problems_in(defects.get, checks)
+    if problems:
+        raise InvalidInputError(problems)
+    return spark.createDataFrame(rows, ranking.schema)
 
 
 def _hotel_ranking_from(
     df: DataFrame, key_columns: Sequence[Column], where: Column, checks: Sequence[ColumnCheck], k: int
-) -> _CheckedRanking:
-    return _CheckedRanking(df, HOTEL_KEY, key_columns, where, checks, k)
-
+) -> DataFrame:
+    return _checked_top_k(df, HOTEL_KEY, key_columns, where, checks, k)
 
-def _write_and_print(ranking: DataFrame, out: str, keys: Sequence[str], nested: bool) -> DataFrame:
-    """Write a top-k ranking as one CSV file in rank order, print it, and return the written rows.
 
-    A top-k result has at most k rows, so it is collected once; the file, the
-    console and the returned DataFrame are all built from those rows.
-    """
-    spark = ranking.sparkSession
-    rows = ranking.collect()
-    result = spark.createDataFrame(rows, ranking.schema)
+def _write_and_print(result: DataFrame, out: str, keys: Sequence[str], nested: bool) -> DataFrame:
+    """Write a collected top-k as one CSV file in rank order, print it, and return it."""
     write_single_csv(result, out, order=ranking_order(keys))
+    rows = [tuple(r) for r in result.collect()]
     if nested:
-        print_nested_ranking(result)
+        print_nested_rows(result.columns, rows)
     else:
-        print_result(result)
+        print_rows(result.columns, rows)
     return result
 
 
-def couples_ranking_from_text(text_log: DataFrame, k: int = 3) -> _CheckedRanking:
-    """Strictly typed couples ranking over a text log; ``is_booking`` is never read."""
+def couples_ranking_from_text(text_log: DataFrame, k: int = 3) -> DataFrame:
+    """Strictly typed, validated couples ranking over a text log; ``is_booking`` is never read."""
     require_columns(text_log, RAW_WORKING_COLUMNS)
     checks = strict_text_checks(RAW_WORKING_COLUMNS)
     keys = [strict_int(c) for c in HOTEL_KEY]
@@ -106,11 +102,8 @@ def couples_top_hotels_job(
     written; the output must not exist yet.  Returns the written rows, in
     rank order.
     """
-    held = couples_ranking_from_text(read_csv_text(spark, input_paths, multi_line=multi_line), k)
-    try:
-        return _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
-    finally:
-        held.release()
+    ranking = couples_ranking_from_text(read_csv_text(spark, input_paths, multi_line=multi_line), k)
+    return _write_and_print(ranking, output, HOTEL_KEY, nested=True)
 
 
 def domestic_top_country_job(
@@ -123,13 +116,10 @@ def domestic_top_country_job(
     """
     log = read_csv_inferred(spark, input_paths, multi_line=multi_line)
     require_narrow_int_types(log, WORKING_COLUMNS)
-    held = _CheckedRanking(
+    ranking = _checked_top_k(
         log, ["hotel_country"], [F.col("hotel_country")], P.domestic_booking(), typed_checks(WORKING_COLUMNS), k
     )
-    try:
-        return _write_and_print(held.validate(), output, ["hotel_country"], nested=False)
-    finally:
-        held.release()
+    return _write_and_print(ranking, output, ["hotel_country"], nested=False)
 
 
 def families_unbooked_top_hotels_job(spark: SparkSession, input_path: str, output: str, k: int = 3) -> DataFrame:
@@ -140,13 +130,10 @@ def families_unbooked_top_hotels_job(spark: SparkSession, input_path: str, outpu
     """
     log = spark.read.parquet(input_path)
     require_narrow_int_types(log, WORKING_COLUMNS)
-    held = _hotel_ranking_from(
+    ranking = _hotel_ranking_from(
         log, [F.col(c) for c in HOTEL_KEY], P.families_unbooked(), typed_checks(WORKING_COLUMNS), k
     )
-    try:
-        return _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
-    finally:
-        held.release()
+    return _write_and_print(ranking, output, HOTEL_KEY, nested=True)
 
 
 def preview(df: DataFrame, rows: int = 20) -> None:
@@ -170,11 +157,8 @@ def families_unbooked_loose_job(spark: SparkSession, input_path: str, output: st
         return lenient_int(c, types[c])
 
     where = (conv("is_booking") != 1) & (conv("srch_children_cnt") > 0)
-    held = _hotel_ranking_from(log, [conv(c) for c in HOTEL_KEY], where, lenient_checks(log, WORKING_COLUMNS), k)
-    try:
-        return _write_and_print(held.validate(), output, HOTEL_KEY, nested=True)
-    finally:
-        held.release()
+    ranking = _hotel_ranking_from(log, [conv(c) for c in HOTEL_KEY], where, lenient_checks(log, WORKING_COLUMNS), k)
+    return _write_and_print(ranking, output, HOTEL_KEY, nested=True)
 
 
 def export_table_csv(spark: SparkSession, input_path: str, output: str, single_file: bool = True) -> DataFrame:
@@ -211,12 +195,7 @@ def refresh_and_publish(
     """
     paths = [input_paths] if isinstance(input_paths, str) else list(input_paths)
     check_separate_locations(*paths, output, target)
-    held = couples_ranking_from_text(read_csv_text(spark, paths, multi_line=multi_line), k)
-    try:
-        ranking = held.validate()
-        result = spark.createDataFrame(ranking.collect(), ranking.schema)
-    finally:
-        held.release()
+    result = couples_ranking_from_text(read_csv_text(spark, paths, multi_line=multi_line), k)
     overwrite_csv(result.coalesce(1).sortWithinPartitions(*ranking_order(HOTEL_KEY)), output)
-    print_nested_ranking(result)
+    print_nested_rows(result.columns, [tuple(r) for r in result.collect()])
     return publish_copy(spark, output, target, HOTEL_RANKING_SCHEMA)
