@@ -17,6 +17,7 @@ from staylens.functions.conversions import (
     strict_timestamp_ntz,
 )
 
+# Made-up text values for the test, including deliberately malformed numbers.
 STRICT_CASES = [
     ("2", 2),
     ("+2", 2),

@@ -73,7 +73,7 @@ def test_couples_job_ignores_booking_column_and_order(spark, tmp_path):
 
 
 def test_couples_job_fails_on_any_bad_value_and_writes_nothing(spark, tmp_path):
-    # A bad value on a row the couples filter would drop still fails the job.
+    # Made-up bad values for the test; one sits on a row the couples filter would drop.
     rows = SAMPLE + [(0, 1, " 2 ", 66, 2, 50, 628), (0, 1, 0, 66, 2, 50, None), (0, 1, 0, "1e2", 2, 50, 7)]
     src = sample_csv(str(tmp_path / "in"), rows)
     out = str(tmp_path / "out")

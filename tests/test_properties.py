@@ -66,6 +66,7 @@ def python_lenient(text):
     return value if -(2**31) <= value < 2**31 else None
 
 
+# Random made-up texts built from digits, signs, points, blanks and non-ASCII digits.
 alphabet = st.sampled_from(list("0123456789+-. e\t") + ["٣", "２", "\xa0", "\n"])
 texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=12)), min_size=1, max_size=60)
 

@@ -93,6 +93,7 @@ def write_text_csv(path, rows):
             fh.write(",".join(r.get(c, "") for c in LOG_COLUMNS) + "\n")
 
 
+# A made-up text log row for the test; some batches corrupt it on purpose.
 GOOD = {
     "date_time": "2014-08-11 07:46:59",
     "is_booking": "0",

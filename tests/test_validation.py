@@ -28,6 +28,7 @@ def text_log(spark, rows):
     return spark.createDataFrame([tuple(r.get(c) for c in LOG_COLUMNS) for r in rows], TEXT_LOG_SCHEMA)
 
 
+# A made-up text log row for the test; the cases below corrupt it on purpose.
 GOOD = {
     "date_time": "2014-08-11 07:46:59",
     "srch_ci": "2014-08-27",
