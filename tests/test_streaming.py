@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from staylens.operators import segments as seg
 from staylens.operators.typing import accepted_rows
-from staylens.schema import LOG_COLUMNS, TEXT_LOG_SCHEMA
+from staylens.schema import HOTEL_KEY, LOG_COLUMNS, TEXT_LOG_SCHEMA
 from staylens.streaming import counts, ingest, sources
 
 
@@ -73,8 +75,6 @@ def test_daily_popularity_stream_accepts_late_rows(spark, make_log, tmp_path):
     out, whole = run_two_halves(
         spark, make_log, tmp_path, lambda ev, o, ck: counts.maintain_daily_hotel_popularity(ev, o, ck)
     )
-    from pyspark.sql import functions as F
-
     expected = whole.groupBy(F.to_date("date_time").alias("day"), "hotel_continent", "hotel_country", "hotel_market").count()
     got = counts.current_daily_hotel_popularity(spark, out, str(tmp_path / "ck"))
     assert rows_of(got) == rows_of(expected)
@@ -129,3 +129,17 @@ def test_text_ingest_is_exactly_once(spark, tmp_path):
     assert bad.count() == 2
     whole = spark.read.schema(TEXT_LOG_SCHEMA).option("header", True).option("multiLine", True).csv(str(landing))
     assert rows_of(got) == rows_of(accepted_rows(whole))
+
+
+def test_families_top_is_republished_after_each_run(spark, make_log, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    parts = chunks(make_log)
+    seen = None
+    for i, part in enumerate(parts):
+        land(part, landing, f"chunk-{i}")
+        seen = part if seen is None else seen.unionByName(part)
+        events = sources.arriving_log(spark, f"{landing}/*", max_files_per_trigger=1)
+        query = counts.maintain_families_unbooked_top_hotels(events, out + "/counts", out + "/top", ck)
+        query.awaitTermination()
+        published = spark.read.parquet(out + "/top").orderBy(F.desc("popularity"), *HOTEL_KEY).collect()
+        assert [tuple(r) for r in published] == [tuple(r) for r in seg.families_unbooked_top_hotels(seen).collect()]
