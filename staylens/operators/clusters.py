@@ -171,11 +171,10 @@ def recommend_clusters(model: ClusterModel, searches: DataFrame, keep: Sequence[
     summed = scored.groupBy(*attrs, "hotel_cluster").agg(F.sum("score").alias("score"))
     best = top_k_per_group(summed, attrs, ["hotel_cluster"], k, metric="score")
     lists = _ordered_list(best, attrs, "hotel_cluster", "place", "ranked")
-    with_lists = tuples.join(lists, attrs, "left").select(*attrs, fill_up(F.col("ranked"), model.fallback, k).alias("clusters"))
     keep = list(keep)
-    return searches.select(*keep, *[a for a in attrs if a not in keep]).join(with_lists, attrs, "left").select(
-        *keep, "clusters"
-    )
+    # Filling up after the join also serves searches with a null attribute, which match no list.
+    joined = searches.select(*keep, *[a for a in attrs if a not in keep]).join(lists, attrs, "left")
+    return joined.select(*keep, fill_up(F.col("ranked"), model.fallback, k).alias("clusters"))
 
 
 def mean_average_precision_at_5(recommended: DataFrame, truth_col: str = "hotel_cluster") -> Column:

@@ -69,3 +69,18 @@ def test_propensity_quality_and_range(spark, fixture_log):
     stats = scored.agg(F.min("probability"), F.max("probability"), F.count("*"), F.count_distinct("id")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] == stats[3] == read_table(spark, path, "search_log_test").count()
+
+
+def test_recommender_serves_searches_with_missing_attributes(spark):
+    log = spark.createDataFrame(
+        [(1, 2, 50, 7, c) for c in (4, 4, 4, 9, 9, 1)] + [(2, 3, 60, 8, c) for c in (5, 5, 6)],
+        "srch_destination_id int, hotel_continent int, hotel_country int, hotel_market int, hotel_cluster int",
+    )
+    searches = spark.createDataFrame(
+        [(1, 1, 2, 50, 7), (2, None, 2, 50, 7), (3, 99, 9, 99, 99)],
+        "id long, srch_destination_id int, hotel_continent int, hotel_country int, hotel_market int",
+    )
+    out = {r["id"]: r["clusters"] for r in clusters.recommend_clusters(clusters.fit_cluster_model(log), searches).collect()}
+    assert out[1][:3] == [4, 9, 1]
+    assert len(out[2]) == 5 and len(set(out[2])) == 5
+    assert out[3] == [4, 5, 9, 1, 6]
