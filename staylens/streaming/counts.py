@@ -6,9 +6,10 @@ current result to ``foreachBatch``, which overwrites the output table.
 Replaying a batch after a restart rewrites the same content, so the table is
 exactly-once.
 
-Daily popularity groups by one-day event-time windows under a 30-day
-watermark: rows up to 30 days behind the latest event seen still count (later
-ones are dropped), and a day is emitted once, when it can no longer change.
+Daily popularity keeps a running count per (day of event time, hotel) and
+records each micro-batch's changes in a changelog; every row counts, however
+late it arrives, and days more than 30 days behind the latest day seen are
+reported as closed.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from staylens.functions import predicates as P
 from staylens.operators.ranking import top_k
 from staylens.schema import HOTEL_KEY
 
-LATE_ROWS_ACCEPTED = "30 days"
-
 DAILY_HOTEL_POPULARITY_SQL = f"""
 SELECT CAST(date_time AS DATE) AS day, {", ".join(HOTEL_KEY)}, COUNT(*) AS popularity
 FROM search_log GROUP BY ALL
@@ -96,71 +95,54 @@ def maintain_families_unbooked_top_hotels(
     return _start(counts, write_batch, checkpoint, "complete", available_now)
 
 
-def wall_clock_instant(c: Column) -> Column:
-    """A local timestamp (no zone) as the instant with the same wall clock in UTC.
-
-    Watermarks need an instant; building it from the wall-clock fields keeps
-    day boundaries independent of the session time zone.
-    """
-    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
-    seconds = days * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
-    return F.timestamp_seconds(seconds)
-
-
-def _utc_day(instant: Column) -> Column:
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(instant) / 86400).cast("int"))
-
-
 def maintain_daily_hotel_popularity(
-    events: DataFrame, output: str, checkpoint: str, available_now: bool = True
+    events: DataFrame, changelog: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Events per (day of ``date_time``, hotel), accepting rows up to 30 days late.
-
-    Append mode: a day's counts are written to the Parquet table at
-    ``output`` once, when the watermark passes the end of the day, and the
-    day's state is then dropped.  The file sink's commit log makes the table
-    exactly-once across restarts.  Days still open live in the query's state;
-    :func:`current_daily_hotel_popularity` adds them.
+    """Events per (day of ``date_time``, hotel) as the log streams in, whatever the arrival order.
+
+    Spark keeps the running count of every (day, hotel) in the query's state.
+    No watermark drops anything, so a row counts toward its own day however
+    late it arrives, and the result equals the batch count of everything read.
+    The state holds one count per day and hotel, which grows with the calendar,
+    not with the rows.  Each micro-batch writes the counts it changed to the
+    changelog at ``changelog``, under a partition named after the batch id and
+    with overwrite, so a batch replayed after a restart replaces its own output.
     """
-    windowed = (
-        events.withColumn("event_time", wall_clock_instant(F.col("date_time")))
-        .withWatermark("event_time", LATE_ROWS_ACCEPTED)
-        .groupBy(F.window("event_time", "1 day").alias("w"), *HOTEL_KEY)
+    daily = (
+        events.withColumn("day", F.to_date("date_time"))
+        .groupBy("day", *HOTEL_KEY)
         .agg(F.count(F.lit(1)).alias("popularity"))
-        .select(_utc_day(F.col("w.start")).alias("day"), *HOTEL_KEY, "popularity")
     )
-    writer = (
-        windowed.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+
+    return _start(daily, write_batch, checkpoint, "update", available_now)
 
 
 DAILY_POPULARITY_SCHEMA = T.StructType(
     [T.StructField("day", T.DateType(), True)]
     + [T.StructField(c, T.IntegerType(), True) for c in HOTEL_KEY]
     + [T.StructField("popularity", T.LongType(), True)]
+    + [T.StructField("batch_id", T.LongType(), True)]
 )
 
 
-def final_daily_hotel_popularity(spark: SparkSession, output: str) -> DataFrame:
-    """Days already closed by the watermark, each written once (none before the first closes)."""
-    return spark.read.schema(DAILY_POPULARITY_SCHEMA).parquet(output)
-
+def current_daily_hotel_popularity(spark: SparkSession, changelog: str) -> DataFrame:
+    """Every (day, hotel) counted so far, with its latest count from the changelog."""
+    updates = spark.read.schema(DAILY_POPULARITY_SCHEMA).parquet(changelog)
+    return updates.groupBy("day", *HOTEL_KEY).agg(F.max_by("popularity", "batch_id").alias("popularity"))
 
-def open_daily_hotel_popularity(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counts of days still open, read from the stopped or running query's saved state."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select(
-        _utc_day(F.col("key.window.start")).alias("day"),
-        *[F.col(f"key.{c}").alias(c) for c in HOTEL_KEY],
-        F.col("value.count").alias("popularity"),
-    )
 
+def closed_daily_hotel_popularity(spark: SparkSession, changelog: str, late_days: int = 30) -> DataFrame:
+    """Days more than ``late_days`` behind the latest day seen: their counts are final.
 
-def current_daily_hotel_popularity(spark: SparkSession, output: str, checkpoint: str) -> DataFrame:
-    """Closed days from the table plus open days from the state: every (day, hotel) counted so far."""
-    return final_daily_hotel_popularity(spark, output).unionByName(open_daily_hotel_popularity(spark, checkpoint))
+    Each closed (day, hotel) appears once.  Rows are accepted up to
+    ``late_days`` late by this rule; a row arriving even later still counts in
+    :func:`current_daily_hotel_popularity`.
+    """
+    current = current_daily_hotel_popularity(spark, changelog)
+    latest = current.agg(F.max("day").alias("latest")).first()["latest"]
+    if latest is None:
+        return current.limit(0)
+    return current.filter(F.col("day") < F.date_sub(F.lit(latest), late_days))

@@ -71,16 +71,24 @@ def test_families_top_stream(spark, make_log, tmp_path):
     ]
 
 
-def test_daily_popularity_stream_accepts_late_rows(spark, make_log, tmp_path):
+def test_daily_popularity_stream_counts_late_rows(spark, make_log, tmp_path):
     out, whole = run_two_halves(
         spark, make_log, tmp_path, lambda ev, o, ck: counts.maintain_daily_hotel_popularity(ev, o, ck)
     )
-    expected = whole.groupBy(F.to_date("date_time").alias("day"), "hotel_continent", "hotel_country", "hotel_market").count()
-    got = counts.current_daily_hotel_popularity(spark, out, str(tmp_path / "ck"))
-    assert rows_of(got) == rows_of(expected)
-    closed = counts.final_daily_hotel_popularity(spark, out)
+    # A last file arrives 55 days behind the latest event already seen.
+    late = make_log([(0, 2, 1, 50, 2, 50, 321)] * 2, date_time=dt.datetime(2014, 3, 6, 8, 0, 0))
+    land(late, str(tmp_path / "landing"), "chunk-late")
+    events = sources.arriving_log(spark, str(tmp_path / "landing" / "*"), max_files_per_trigger=1)
+    query = counts.maintain_daily_hotel_popularity(events, out, str(tmp_path / "ck"))
+    query.awaitTermination()
+    whole = whole.unionByName(late)
+    expected = whole.groupBy(F.to_date("date_time").alias("day"), *HOTEL_KEY).count()
+    assert rows_of(counts.current_daily_hotel_popularity(spark, out)) == rows_of(expected)
+    closed = counts.closed_daily_hotel_popularity(spark, out)
+    latest = whole.agg(F.max(F.to_date("date_time"))).first()[0]
     assert closed.count() > 0
-    assert closed.groupBy("day", "hotel_market").count().filter("count > 1").count() == 0
+    assert closed.filter(F.col("day") >= F.date_sub(F.lit(latest), 30)).count() == 0
+    assert closed.groupBy("day", *HOTEL_KEY).count().filter("count > 1").count() == 0
 
 
 def write_text_csv(path, rows):
