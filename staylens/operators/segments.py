@@ -223,3 +223,22 @@ def hotel_cluster_popularity(log: DataFrame) -> DataFrame:
     """Per hotel cluster: events, bookings and the share of events that book."""
     counts = log.groupBy("hotel_cluster").agg(F.count(F.lit(1)).alias("events"), _count_if(P.booked(), "bookings"))
     return counts.withColumn("booking_rate", F.col("bookings").cast("double") / F.col("events"))
+
+
+def hotel_stay_profile(log: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per hotel: searches with both dates, and the approximate median stay and booking lead time in days.
+
+    Searches without a check-in or check-out date, or with check-out before
+    check-in, are left out of the medians.  Medians come from Spark's
+    mergeable quantile sketch: the value returned ranks within
+    ``searches / accuracy`` of the true median, and each task ships one small
+    sketch per hotel.
+    """
+    stay = F.datediff("srch_co", "srch_ci")
+    ahead = F.datediff("srch_ci", F.to_date("date_time"))
+    dated = log.filter(F.col("srch_ci").isNotNull() & F.col("srch_co").isNotNull() & (stay >= 0))
+    return dated.groupBy(*HOTEL_KEY).agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.percentile_approx(stay, 0.5, accuracy).cast(T.IntegerType()).alias("median_stay_days"),
+        F.percentile_approx(ahead, 0.5, accuracy).cast(T.IntegerType()).alias("median_days_ahead"),
+    )

@@ -348,3 +348,8 @@ FROM search_log GROUP BY hotel_cluster
 def hotel_cluster_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hotel cluster: events, bookings and conversion, the recommenders' fallback order."""
     return seg.hotel_cluster_popularity(_log(spark, data_dir))
+
+
+def hotel_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel: dated searches and approximate median stay length and booking lead time."""
+    return seg.hotel_stay_profile(_log(spark, data_dir))

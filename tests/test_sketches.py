@@ -103,3 +103,38 @@ def test_fixture_estimates_meet_bounds(spark, data_root):
     within = sum(1 for k, v in truth.items() if abs(users[k] - v) <= 0.05 * v)
     assert within >= 0.95 * len(truth)
     assert min(users.values()) >= 1
+
+
+def test_stay_profile_medians_within_rank_error(spark, data_root):
+    from staylens.plans import reports
+
+    path = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    rows = con.execute(
+        f"""
+        SELECT hotel_continent, hotel_country, hotel_market,
+               date_diff('day', srch_ci, srch_co), date_diff('day', CAST(date_time AS DATE), srch_ci)
+        FROM '{path}/search_log.parquet'
+        WHERE srch_ci IS NOT NULL AND srch_co IS NOT NULL AND srch_co >= srch_ci
+        """
+    ).fetchall()
+    values = {}
+    for a, b, c, stay, ahead in rows:
+        values.setdefault((a, b, c), ([], []))
+        values[(a, b, c)][0].append(stay)
+        values[(a, b, c)][1].append(ahead)
+
+    def within_rank_error(sample, v, accuracy=10000):
+        n = len(sample)
+        slack = n / accuracy + 1
+        below = sum(1 for x in sample if x < v)
+        at_most = sum(1 for x in sample if x <= v)
+        return below <= 0.5 * n + slack and at_most >= 0.5 * n - slack
+
+    got = {tuple(r[:3]): tuple(r[3:]) for r in reports.hotel_stay_profile(spark, path).collect()}
+    assert set(got) == set(values)
+    for key, (n, stay, ahead) in got.items():
+        stays, aheads = values[key]
+        assert n == len(stays)
+        assert within_rank_error(stays, stay)
+        assert within_rank_error(aheads, ahead)
