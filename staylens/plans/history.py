@@ -1,8 +1,8 @@
 """A history table of each day's couples top three, stored by day.
 
-The table is Parquet partitioned by ``day``.  Writing uses dynamic partition
-overwrite: a run replaces exactly the days it recomputed and leaves every other
-day as it was.  New files are written aside and moved in at commit, so a run
+The table is Parquet partitioned by ``day``.  Rerunning chosen days uses
+dynamic partition overwrite: a run replaces exactly the days it recomputed and
+leaves every other day as it was.  New files are written aside and moved in at commit, so a run
 stopped midway leaves the table as before and can simply be rerun.
 """
 
@@ -34,19 +34,35 @@ def _on_days(days: Iterable[dt.date]) -> Column:
 def update_daily_couples_history(
     log: DataFrame, history_path: str, days: Iterable[dt.date] | None = None, k: int = 3
 ) -> None:
-    """Recompute the given days (all days when ``None``) and replace only those in the history."""
+    """Recompute the given days (all days when ``None``) and replace exactly those in the history.
+
+    A full run replaces the whole table.  A run over chosen days replaces
+    those day partitions only, including days that now have no couples
+    searches, whose partitions are emptied; every other day stays as it was.
+    """
+    writer_options = {}
     if days is not None:
         days = sorted(set(days))
         if not days:
             return
         log = log.filter(_on_days(days))
+        writer_options["partitionOverwriteMode"] = "dynamic"
     ranked = daily_couples_top_hotels(log, k).select(*HISTORY_COLUMNS)
-    (
-        ranked.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(history_path)
-    )
+    held = ranked.persist()
+    try:
+        writer = held.write.mode("overwrite").partitionBy("day")
+        for key, value in writer_options.items():
+            writer = writer.option(key, value)
+        writer.parquet(history_path)
+        if days is not None:
+            # At most one row per requested day: bounded by the request.
+            present = {r["day"] for r in held.select("day").distinct().collect()}
+            empty = held.limit(0).drop("day")
+            for day in days:
+                if day not in present:
+                    empty.write.mode("overwrite").parquet(f"{history_path}/day={day.isoformat()}")
+    finally:
+        held.unpersist()
 
 
 def read_daily_couples_history(spark: SparkSession, history_path: str) -> DataFrame:

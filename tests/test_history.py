@@ -34,3 +34,20 @@ def test_rerun_replaces_only_given_days(spark, make_log, tmp_path):
     assert rows_of(after) == rows_of(daily_couples_top_hotels(grown))
     assert after.filter(F.col("day") == dt.date(2014, 8, 2)).orderBy("place").first()["hotel_market"] == 999
     assert after.groupBy("day", "place").count().filter("count > 1").count() == 0
+
+
+def test_rerun_empties_a_day_without_couples_and_full_run_drops_vanished_days(spark, make_log, tmp_path):
+    first = make_log([(0, 2, 0, 66, 2, 50, 600)] * 2, date_time=dt.datetime(2014, 8, 1, 9, 0, 0)).unionByName(
+        make_log([(0, 2, 0, 66, 2, 50, 700)], date_time=dt.datetime(2014, 8, 2, 9, 0, 0))
+    )
+    path = str(tmp_path / "history")
+    update_daily_couples_history(first, path)
+    # On a second look, 2 August has no couples searches at all.
+    corrected = first.withColumn(
+        "srch_adults_cnt", F.when(F.to_date("date_time") == dt.date(2014, 8, 2), 1).otherwise(F.col("srch_adults_cnt"))
+    )
+    update_daily_couples_history(corrected, path, days=[dt.date(2014, 8, 2)])
+    assert rows_of(read_daily_couples_history(spark, path)) == rows_of(daily_couples_top_hotels(corrected))
+    only_first_day = first.filter(F.to_date("date_time") == dt.date(2014, 8, 1))
+    update_daily_couples_history(only_first_day, path)
+    assert rows_of(read_daily_couples_history(spark, path)) == rows_of(daily_couples_top_hotels(only_first_day))
