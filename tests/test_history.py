@@ -51,3 +51,21 @@ def test_rerun_empties_a_day_without_couples_and_full_run_drops_vanished_days(sp
     only_first_day = first.filter(F.to_date("date_time") == dt.date(2014, 8, 1))
     update_daily_couples_history(only_first_day, path)
     assert rows_of(read_daily_couples_history(spark, path)) == rows_of(daily_couples_top_hotels(only_first_day))
+
+
+def test_rerun_leaves_other_day_files_untouched(spark, make_log, tmp_path):
+    import glob
+    import os
+
+    log = make_log([(0, 2, 0, 66, 2, 50, 600)], date_time=dt.datetime(2014, 8, 1, 9, 0, 0)).unionByName(
+        make_log([(0, 2, 0, 66, 2, 50, 700)], date_time=dt.datetime(2014, 8, 2, 9, 0, 0))
+    )
+    path = str(tmp_path / "history")
+    update_daily_couples_history(log, path)
+
+    def files_of(day):
+        return {(os.path.basename(f), os.path.getmtime(f)) for f in glob.glob(f"{path}/day={day}/*.parquet")}
+
+    before = files_of("2014-08-01")
+    update_daily_couples_history(log, path, days=[dt.date(2014, 8, 2)])
+    assert before and files_of("2014-08-01") == before
