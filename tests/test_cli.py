@@ -26,3 +26,25 @@ def test_rejected_input_exits_with_status_two(spark, make_log, tmp_path):
     )
     assert main(["families-job", str(tmp_path / "in"), str(tmp_path / "out")]) == 2
     assert not os.path.exists(str(tmp_path / "out"))
+
+
+def test_export_and_daily_history_from_command_line(spark, make_log, tmp_path):
+    import datetime as dt
+
+    log = make_log([(0, 2, 0, 66, 2, 50, 628)] * 2 + [(0, 2, 0, 66, 2, 50, 7)], date_time=dt.datetime(2014, 8, 1, 9))
+    log.write.parquet(str(tmp_path / "in"))
+    assert main(["export", str(tmp_path / "in"), str(tmp_path / "csv"), "--parallel"]) == 0
+    lines = []
+    for f in glob.glob(os.path.join(str(tmp_path / "csv"), "part-*")):
+        with open(f) as fh:
+            lines += [line for line in fh.read().splitlines() if line]
+    assert len(lines) == 3
+    assert main(["daily-history", str(tmp_path / "in"), str(tmp_path / "history"), "--days", "2014-08-01"]) == 0
+    history = spark.read.parquet(str(tmp_path / "history")).orderBy("place").collect()
+    assert [(r["hotel_market"], r["popularity"]) for r in history] == [(628, 2), (7, 1)]
+
+
+def test_nested_locations_exit_with_status_two(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    out = str(tmp_path / "out")
+    assert main(["refresh-publish", str(tmp_path / "in"), out, out + "/copy"]) == 2
