@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import typing as typ
+from staylens.operators import records as typ
 from staylens.operators.validation import validation_report
 from staylens.schema import LOG_COLUMNS, RAW_WORKING_COLUMNS, WORKING_COLUMNS
 from staylens.session import fresh_location, path_exists

@@ -14,7 +14,7 @@ from staylens.functions import predicates as P
 from staylens.functions.keys import flatten_hotel_id, hotel_id
 from staylens.operators.ranking import count_by
 from staylens.operators.segments import hotel_key_nested_ranking
-from staylens.operators.typing import working_columns
+from staylens.operators.records import working_columns
 from staylens.schema import HOTEL_KEY, WORKING_COLUMNS
 from staylens.sources.tables import read_table
 

@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from staylens.operators.typing import accepted_rows, rejected_rows
+from staylens.operators.records import accepted_rows, rejected_rows
 
 
 def ingest_text_log(

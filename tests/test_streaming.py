@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from staylens.operators import segments as seg
-from staylens.operators.typing import accepted_rows
+from staylens.operators.records import accepted_rows
 from staylens.schema import HOTEL_KEY, LOG_COLUMNS, TEXT_LOG_SCHEMA
 from staylens.streaming import counts, ingest, sources
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.errors import InvalidInputError
-from staylens.operators.typing import (
+from staylens.operators.records import (
     accepted_rows,
     lenient_working_columns,
     rejected_rows,
