@@ -258,3 +258,20 @@ def test_refresh_and_publish_refuses_nested_locations(spark, tmp_path, output, t
     with pytest.raises(UnsafeLocationError):
         jobs.refresh_and_publish(spark, src, str(tmp_path / output), str(tmp_path / target))
     assert not os.path.exists(str(tmp_path / "out" / "_SUCCESS"))
+
+
+def test_domestic_job_on_header_only_csv_fails_type_check(spark, tmp_path):
+    src = sample_csv(str(tmp_path / "in"), rows=[])
+    with pytest.raises(InvalidInputError) as err:
+        jobs.domestic_top_country_job(spark, src, str(tmp_path / "out"))
+    assert set(err.value.problems) == set(WORKING_COLUMNS)
+
+
+def test_export_round_trips_awkward_text_and_bytes(spark, tmp_path):
+    # Made-up values for the test: quotes, commas, an empty string, a null and raw bytes.
+    rows = [('say "hi", then go', "", bytearray(b"12")), (None, "plain", None)]
+    df = spark.createDataFrame(rows, "note string, other string, raw binary")
+    df.write.parquet(str(tmp_path / "in"))
+    back = jobs.export_table_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    got = sorted((tuple(r) for r in back.collect()), key=repr)
+    assert got == sorted([('say "hi", then go', None, "12"), (None, "plain", None)], key=repr)
