@@ -13,7 +13,7 @@ from staylens.operators import segments as seg
 from staylens.operators.ranking import ranking_order
 from staylens.schema import HOTEL_KEY, HOTEL_RANKING_SCHEMA
 from staylens.session import fresh_location
-from staylens.sinks.console import print_nested_ranking
+from staylens.sinks.console import print_nested_ranking, print_rows
 from staylens.sinks.csv import read_csv_lines, read_numbered_lines, write_csv_dir, write_single_csv
 from staylens.sinks.publish import deliver_once, overwrite_csv, publish_copy
 from staylens.sources.tables import read_table
@@ -50,10 +50,15 @@ def write_result_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def print_result_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print the couples top three with the hotel key nested; return the printed rows."""
+    """Print the couples top three with the hotel key nested; return the printed rows.
+
+    The ranking has at most three rows, so it is collected once and both the
+    console table and the returned DataFrame come from that copy.
+    """
     ranking = seg.hotel_key_nested_ranking(_log(spark, data_dir))
-    ranking.show(truncate=False)
-    return ranking
+    rows = ranking.collect()
+    print_rows(ranking.columns, [tuple(r) for r in rows])
+    return spark.createDataFrame(rows, ranking.schema)
 
 
 def fan_out_result(spark: SparkSession, data_dir: str) -> DataFrame:

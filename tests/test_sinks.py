@@ -130,3 +130,14 @@ def test_console_prints_nested_key(spark, capsys):
     print_nested_ranking(ranking(spark, [(2, 50, 628, 2)]))
     printed = capsys.readouterr().out
     assert "hotel_id" in printed and "{2, 50, 628}" in printed
+
+
+def test_print_rows_lays_out_a_table(capsys):
+    from staylens.sinks.console import print_nested_rows
+
+    print_nested_rows(["hotel_continent", "hotel_country", "hotel_market", "popularity"], [(2, 50, 628, 2), (2, 50, 675, None)])
+    lines = capsys.readouterr().out.splitlines()
+    assert lines[0] == lines[2] == lines[-1]
+    assert lines[1].split("|")[1:3] == ["    hotel_id", "popularity"]
+    assert lines[3].split("|")[1:3] == ["{2, 50, 628}", "         2"]
+    assert lines[4].split("|")[1:3] == ["{2, 50, 675}", "      NULL"]
