@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, quality_classifier, quality_rules
+from staylens.llm import decontamination, quality_classifier, quality_rules, simhash
 from staylens.llm.statistics import text_statistics
 from staylens.llm.tables import saved
 
@@ -61,3 +61,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest id in its group of near duplicates."""
+    found = simhash.near_duplicates(read(spark, data_dir, "documents"))
+    digits = F.lpad(F.lower(F.hex("simhash")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staylens.session import fresh_location
 
@@ -18,3 +19,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     location = fresh_location(df.sparkSession, label)
     df.write.parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
+def join_spread(many: DataFrame, one: DataFrame, key: str, spread: int = 16) -> DataFrame:
+    """Inner join of many rows per key with one row per key, each key dealt over ``spread`` tasks.
+
+    A key that holds a large share of ``many`` would otherwise meet its partner
+    in one task.  ``one`` is repeated ``spread`` times, so keep it small.
+    """
+    dealt = many.withColumn("_deal", F.pmod(F.xxhash64(*many.columns), F.lit(spread)))
+    copies = one.withColumn("_deal", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)).cast("array<bigint>")))
+    return dealt.join(copies, [key, "_deal"]).drop("_deal")
