@@ -63,7 +63,9 @@ def top_k_per_group(
     return counts.withColumn(place, F.row_number().over(w)).filter(F.col(place) <= k)
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: Sequence[Column], name: str = "rank", kind: str = "int"
+) -> DataFrame:
     """Number all rows 1..n in ``order`` without pulling them into one task.
 
     A window without ``partitionBy`` would move every row to one partition.
@@ -71,7 +73,8 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     partitions stay fixed, and each row's number is its position in its
     partition plus the number of rows in earlier partitions.  Only one count
     per partition is gathered.  ``order`` must be a total order for the
-    numbering to be deterministic.
+    numbering to be deterministic.  ``kind`` is the type of the number; tables of
+    more than 2**31 rows need ``bigint``.
     """
     ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
@@ -83,6 +86,6 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: bounded by the partition count, never by the data.
     numbered = located.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast(kind)).drop(
         "_part", "_pos", "_offset"
     )
