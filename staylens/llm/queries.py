@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, quality_classifier, quality_rules, simhash
+from staylens.llm import decontamination, language, quality_classifier, quality_rules, sharding, simhash, url_rules
 from staylens.llm.statistics import text_statistics
 from staylens.llm.tables import saved
 
@@ -68,3 +68,40 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read(spark, data_dir, "documents"))
     digits = F.lpad(F.lower(F.hex("simhash")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned without the documents held out."""
+    docs = read(spark, data_dir, "documents")
+    model = language.fit(docs.filter(~held_out()))
+    found = docs.select("doc_id", held_out().alias("held_out"), language.predict(model, F.col("text")).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score", "p.outlier")
+
+
+SITE_RULES = (
+    url_rules.site_rule("net/", url_rules.BLOCK),
+    url_rules.site_rule("example.net/en/", url_rules.ALLOW),
+    url_rules.site_rule("example.com/de/", url_rules.BLOCK),
+    url_rules.site_rule("org/fr/", url_rules.ALLOW),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the longest site rule that fits or else by unwanted words in the host."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    judged = url_rules.judge_urls(pages, [*SITE_RULES, *url_rules.UNWANTED])
+    site, other = (F.when(F.col("judged.rank") == rank, F.col("judged.rule")) for rank in (1, 0))
+    return judged.select("page_id", "host", "path", site.alias("rule"), "judged.verdict", other.alias("unwanted"))
+
+
+def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents dealt into eight equal shards along a curve over language, source, size and id."""
+    docs = read(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    small = docs.select(
+        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    sharded = sharding.hilbert_shards(small, ["lang", "source", "size", "doc_id"], 8, ["doc_id", "text_crc32"])
+    return sharded.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )

@@ -57,12 +57,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(column: pa.Array, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.Array]:
+def slices(column: pa.Array, most_bytes: int = 4 * BLOCK_BYTES, most_rows: int = 1 << 16) -> Iterator[pa.Array]:
     """The column cut into runs of texts of about ``most_bytes`` each; a longer text is a run of its own."""
     _, bounds = text_bytes(column)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + most_bytes, "right")) - 1)
+        fitting = int(np.searchsorted(bounds, bounds[first] + most_bytes, "right")) - 1
+        last = max(first + 1, min(fitting, first + most_rows))
         yield column.slice(first, last - first)
         first = last
 
