@@ -45,10 +45,14 @@ def gram_counts(column: pa.Array) -> np.ndarray:
     """Hashed counts of two- and three-byte runs, one row per text."""
     data, bounds = W.text_bytes(column)
     counts = np.zeros(len(column) * BUCKETS)
-    if len(data) < 3:
-        return counts.reshape(-1, BUCKETS)
     letters = _LETTERS[data]
     row = np.repeat(np.arange(len(column), dtype=np.int64) * BUCKETS, np.diff(bounds))
+    gap = letters == 32
+    told = ~gap
+    told[1:] |= ~gap[:-1]  # of several characters between words, the first stands for all
+    letters, row = letters[told], row[told]
+    if len(letters) < 3:
+        return counts.reshape(-1, BUCKETS)
     code = letters[:-1] * np.uint32(256) + letters[1:]
     for size in (2, 3):
         if size == 3:

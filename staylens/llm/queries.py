@@ -9,9 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, language, quality_classifier, quality_rules, sharding, simhash, url_rules
+from staylens.llm import (
+    decontamination,
+    language,
+    licenses,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    url_rules,
+    warc,
+)
 from staylens.llm.statistics import text_statistics
 from staylens.llm.tables import saved
+from staylens.session import fresh_location
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -105,3 +116,38 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices in each document, and where names stand."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = licenses.find_notices(docs, {"named": licenses.PHRASES, "noticed": licenses.NOTICES})
+    both = F.concat("named", "noticed")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("named").cast("bigint").alias("n_base"),
+        F.array_min("named.first_word").alias("first_word"),
+        F.array_max("named.first_word").alias("last_word"),
+        licenses.labels(F.col("named")).alias("base_labels"),
+        licenses.labels(both).alias("labels"),
+        F.coalesce(F.array_max(both["share"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages written to WARC archives and read back, one row per capture."""
+    location = fresh_location(spark, "warc")
+    warc.write_archives(read(spark, data_dir, "pages"), location)
+    captures = warc.assemble_captures(warc.read_records(spark, location))
+
+    def key(name: str) -> Column:
+        return F.regexp_extract(name, r"^<urn:capture:(.*):response>$", 1).cast("bigint")
+
+    return captures.select(
+        key("capture").alias("page_id"),
+        "response.payload_bytes",
+        "response.payload_digest",
+        "response.record_type",
+        key("response.refers_to").alias("refers_to"),
+    )
