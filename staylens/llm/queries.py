@@ -6,6 +6,8 @@ and returns one row per document or page of the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from staylens.llm import (
     licenses,
     quality_classifier,
     quality_rules,
+    sentencepiece,
     sharding,
     simhash,
     url_rules,
@@ -151,3 +154,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "response.record_type",
         key("response.refers_to").alias("refers_to"),
     )
+
+
+def piece_model() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and a checksum of the text decoded from them."""
+    return encoded(read(spark, data_dir, "documents"))
+
+
+def encoded(docs: DataFrame) -> DataFrame:
+    tokens = sentencepiece.encode(docs, piece_model())
+    with open(piece_model(), "rb") as file:
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    return tokens.select(
+        "doc_id",
+        F.size("tokens").cast("bigint").alias("n_tokens"),
+        F.crc32(sentencepiece.decode(F.col("tokens"), model)).alias("decoded_crc32"),
+        "tokens",
+    )
