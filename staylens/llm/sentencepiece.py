@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.tables import saved
+from staylens.llm.words import BLOCK_BYTES, slices
 
 SPACE = "▁"
 _LETTER = "A-Za-zÀ-ɏ"
@@ -53,10 +54,11 @@ BEGIN: State = ("", 0)
 Matrix = dict[State, dict[State, float]]
 
 
-class Vocabulary(dict):
-    """The ids of segments seen so far, and the pieces of one model."""
+class Vocabulary:
+    """The pieces of one model, and the ids of segments seen so far."""
 
     def __init__(self, model: bytes) -> None:
+        self.known: dict[str, tuple[int, ...]] = {}
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_LEADING_SPACE)
         p = self.processor
         if p.encode("ﬁ ", out_type=str) != ["ﬁ", SPACE]:
@@ -75,15 +77,14 @@ class Vocabulary(dict):
                 self.spelled[i] = bytes([int(pieces[i][1:-1], 16)])
         self.stable = lru_cache(maxsize=200_000)(self._stable)
 
-    def __missing__(self, segment: str) -> tuple[int, ...]:
-        if len(self) >= _KNOWN_SEGMENTS:
-            self.clear()
-        self[segment] = ids = tuple(self.processor.encode(segment))
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text in which spaces are marked."""
-        return list(chain.from_iterable(map(self.__getitem__, self.segments.findall(text))))
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        """The ids of texts in which spaces are marked; segments not seen before are encoded together."""
+        found = [self.segments.findall(text) for text in texts]
+        if len(self.known) >= _KNOWN_SEGMENTS:
+            self.known.clear()
+        new = list(set(chain.from_iterable(found)).difference(self.known))
+        self.known.update(zip(new, map(tuple, self.processor.encode(new, num_threads=1))))
+        return [list(chain.from_iterable(map(self.known.__getitem__, segments))) for segments in found]
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
@@ -184,18 +185,18 @@ def backtrace(v: Vocabulary, chunk: str, right: str, enter: State, leave: State)
     first, final = cuts
     head = _back(v, v.paths(chunk[:first], enter[1], enter[0]), first, enter[1])
     tail = _back(v, v.paths(text[final:end], 0, ""), end - final, 0)
-    return head + v.encode(chunk[first:final]) + tail
+    return head + v.encode([chunk[first:final]])[0] + tail
 
 
 def _encode_short(model: Broadcast, text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         v, ids, ends = vocabulary(model.value), [], [0]
-        for value in column:
-            text = value.as_py()
-            own = np.array(v.encode(SPACE + text.replace(" ", SPACE)) if text else [], np.int32)
-            ids.append(own)
-            ends.append(ends[-1] + len(own))
+        for part in slices(column, 2 * BLOCK_BYTES):
+            marked = [SPACE + text.replace(" ", SPACE) if text else "" for text in part.to_pylist()]
+            for own in v.encode(marked):
+                ids.append(np.array(own, np.int32))
+                ends.append(ends[-1] + len(own))
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         gone = np.append(column.is_null().to_numpy(zero_copy_only=False), False)
         return pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32), mask=gone), pa.array(flat))
