@@ -163,13 +163,9 @@ def piece_model() -> str:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and a checksum of the text decoded from them."""
-    return encoded(read(spark, data_dir, "documents"))
-
-
-def encoded(docs: DataFrame) -> DataFrame:
-    tokens = sentencepiece.encode(docs, piece_model())
+    tokens = sentencepiece.encode(read(spark, data_dir, "documents"), piece_model())
     with open(piece_model(), "rb") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+        model = spark.sparkContext.broadcast(file.read())
     return tokens.select(
         "doc_id",
         F.size("tokens").cast("bigint").alias("n_tokens"),

@@ -25,6 +25,7 @@ the text back exactly, except that U+2581, the mark for a space, becomes one.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -58,7 +59,7 @@ class Vocabulary:
     """The pieces of one model, and the ids of segments seen so far."""
 
     def __init__(self, model: bytes) -> None:
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model + _NO_LEADING_SPACE)
         p = self.processor
         if p.encode("ﬁ ", out_type=str) != ["ﬁ", SPACE]:
@@ -77,17 +78,21 @@ class Vocabulary:
                 self.spelled[i] = bytes([int(pieces[i][1:-1], 16)])
         self.stable = lru_cache(maxsize=200_000)(self._stable)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """The ids of texts in which spaces are marked; segments not seen before are encoded together."""
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of texts in which spaces are marked; segments not seen before are encoded together.
+
+        Ids are kept as bytes, which join without a Python object for each id.
+        """
         found = [self.segments.findall(text) for text in texts]
         if len(self.known) >= _KNOWN_SEGMENTS:
             self.known.clear()
         new = list(set(chain.from_iterable(found)).difference(self.known))
-        self.known.update(zip(new, map(tuple, self.processor.encode(new, num_threads=1))))
-        return [list(chain.from_iterable(map(self.known.__getitem__, segments))) for segments in found]
+        for segment, ids in zip(new, self.processor.encode(new, num_threads=1)):
+            self.known[segment] = array("i", ids).tobytes()
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, segments)), np.int32) for segments in found]
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
     def _stable(self, left: str, right: str) -> bool:
         return self.processor.encode(left + right) == [*self.processor.encode(left), *self.processor.encode(right)]
@@ -185,17 +190,17 @@ def backtrace(v: Vocabulary, chunk: str, right: str, enter: State, leave: State)
     first, final = cuts
     head = _back(v, v.paths(chunk[:first], enter[1], enter[0]), first, enter[1])
     tail = _back(v, v.paths(text[final:end], 0, ""), end - final, 0)
-    return head + v.encode([chunk[first:final]])[0] + tail
+    return head + v.encode([chunk[first:final]])[0].tolist() + tail
 
 
 def _encode_short(model: Broadcast, text: Column) -> Column:
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         v, ids, ends = vocabulary(model.value), [], [0]
-        for part in slices(column, 2 * BLOCK_BYTES):
+        for part in slices(column, BLOCK_BYTES):
             marked = [SPACE + text.replace(" ", SPACE) if text else "" for text in part.to_pylist()]
             for own in v.encode(marked):
-                ids.append(np.array(own, np.int32))
+                ids.append(own)
                 ends.append(ends[-1] + len(own))
         flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         gone = np.append(column.is_null().to_numpy(zero_copy_only=False), False)
@@ -272,6 +277,6 @@ def decode(tokens: Column, model: Broadcast) -> Column:
     @F.arrow_udf("string")
     def to_text(column: pa.Array) -> pa.Array:
         v = vocabulary(model.value)
-        return pa.array([None if ids.values is None else v.decode(ids.values.to_pylist()) for ids in column], pa.string())
+        return pa.array([None if ids.values is None else v.decode(ids.values.to_numpy()) for ids in column], pa.string())
 
     return to_text(tokens)
