@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.llm import decontamination, quality_classifier, quality_rules, queries, simhash
+from staylens.llm import decontamination, quality_classifier, quality_rules, queries, sentencepiece, simhash
 from staylens.llm.tables import saved
 
 
@@ -36,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """SentencePiece ids of every remaining document."""
-    return queries.encoded(docs)
+    return sentencepiece.encode(docs, queries.piece_model())
 
 
 STAGES = [
