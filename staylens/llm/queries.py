@@ -163,12 +163,5 @@ def piece_model() -> str:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and a checksum of the text decoded from them."""
-    tokens = sentencepiece.encode(read(spark, data_dir, "documents"), piece_model())
-    with open(piece_model(), "rb") as file:
-        model = spark.sparkContext.broadcast(file.read())
-    return tokens.select(
-        "doc_id",
-        F.size("tokens").cast("bigint").alias("n_tokens"),
-        F.crc32(sentencepiece.decode(F.col("tokens"), model)).alias("decoded_crc32"),
-        "tokens",
-    )
+    tokens = sentencepiece.encode(read(spark, data_dir, "documents"), piece_model(), decoded=True)
+    return tokens.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), "decoded_crc32", "tokens")

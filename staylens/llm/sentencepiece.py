@@ -29,6 +29,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -193,18 +194,21 @@ def backtrace(v: Vocabulary, chunk: str, right: str, enter: State, leave: State)
     return head + v.encode([chunk[first:final]])[0].tolist() + tail
 
 
-def _encode_short(model: Broadcast, text: Column) -> Column:
-    @F.arrow_udf("array<int>")
+def _encode_short(model: Broadcast, text: Column, decoded: bool) -> Column:
+    @F.arrow_udf("struct<tokens: array<int>, decoded_crc32: bigint>")
     def encode(column: pa.Array) -> pa.Array:
-        v, ids, ends = vocabulary(model.value), [], [0]
+        v, ids, sums = vocabulary(model.value), [], []
         for part in slices(column, BLOCK_BYTES):
             marked = [SPACE + text.replace(" ", SPACE) if text else "" for text in part.to_pylist()]
-            for own in v.encode(marked):
-                ids.append(own)
-                ends.append(ends[-1] + len(own))
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        gone = np.append(column.is_null().to_numpy(zero_copy_only=False), False)
-        return pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32), mask=gone), pa.array(flat))
+            own = v.encode(marked)
+            ids += own
+            sums += [crc32(v.decode(x).encode()) for x in own] if decoded else [None] * len(own)
+        ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+        gone = np.array(column.is_null().to_pylist(), bool)
+        flat = pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))
+        tokens = pa.ListArray.from_arrays(pa.array(ends, mask=np.append(gone, False)), flat)
+        checked = pa.array([None if none else x for none, x in zip(gone, sums)], pa.int64())
+        return pa.StructArray.from_arrays([tokens, checked], names=["tokens", "decoded_crc32"])
 
     return encode(text)
 
@@ -259,16 +263,28 @@ def _encode_long(texts: DataFrame, model: Broadcast, chunk_chars: int) -> DataFr
     return parts.groupBy("row").agg(F.flatten(listed["ids"]).alias("tokens"))
 
 
-def encode(docs: DataFrame, model_file: str, doc_id: str = "doc_id", text: str = "text", chunk_chars: int = 50_000) -> DataFrame:
-    """``(doc_id, tokens)`` for every document; texts longer than a chunk are encoded in parallel parts."""
+def encode(
+    docs: DataFrame,
+    model_file: str,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    chunk_chars: int = 50_000,
+    decoded: bool = False,
+) -> DataFrame:
+    """``(doc_id, tokens)`` for every document; texts longer than a chunk are encoded in parallel parts.
+
+    With ``decoded`` the ids are decoded again, and ``decoded_crc32`` is the checksum of the text they give.
+    """
     with open(model_file, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     is_long = F.coalesce(F.length("text") >= chunk_chars, F.lit(False))
-    short = named.filter(~is_long).select("doc_id", _encode_short(model, F.col("text")).alias("tokens"))
+    short = named.filter(~is_long).select("doc_id", _encode_short(model, F.col("text"), decoded).alias("e")).select("doc_id", "e.*")
     long = saved(named.filter(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
-    encoded = long.select("doc_id", "row").join(_encode_long(long, model, chunk_chars), "row").select("doc_id", "tokens")
-    return short.union(encoded)
+    checksum = F.crc32(decode(F.col("tokens"), model)) if decoded else F.lit(None).cast("bigint")
+    encoded = long.select("doc_id", "row").join(_encode_long(long, model, chunk_chars), "row")
+    both = short.union(encoded.select("doc_id", "tokens", checksum.alias("decoded_crc32")))
+    return both if decoded else both.drop("decoded_crc32")
 
 
 def decode(tokens: Column, model: Broadcast) -> Column:

@@ -48,11 +48,13 @@ class Words(NamedTuple):
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A text column's UTF-8 bytes and the offsets at which its texts begin and end."""
-    column = column.cast(pa.large_string()).fill_null("")
-    _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    if column.null_count:
+        column = column.fill_null("")
+    _, offsets, data = column.buffers()
+    kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    bounds = np.frombuffer(offsets, kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     held = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
     return held[bounds[0] : bounds[-1]], bounds - bounds[0]
 
