@@ -28,7 +28,13 @@ from staylens.llm.tables import saved
 from staylens.session import fresh_location
 
 
+TEXTS_PER_BATCH = 1000
+"""Rows handed to Python at once.  Spark's own default, 10,000, suits numbers; of long texts it fills memory."""
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the folder; from here on the session hands texts to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
