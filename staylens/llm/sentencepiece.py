@@ -48,7 +48,7 @@ _SEGMENTS = re.compile(rf"{SPACE}*[^\w\n{SPACE}]*[{_LETTER}]+(?!\w)|{SPACE}*[^{S
 _ACROSS_SEGMENTS = re.compile(rf"[{_LETTER}]\W|[^{SPACE}]{SPACE}|\n")
 _NO_LEADING_SPACE = b"\x1a\x02\x18\x00"
 """A model's normaliser settings with ``add_dummy_prefix`` off, to append to its file."""
-_KNOWN_SEGMENTS = 300_000
+_KNOWN_SEGMENTS = 100_000
 
 State = tuple[str, int]
 """The piece across a cut, and how many characters it reaches beyond."""

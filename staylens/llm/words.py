@@ -68,6 +68,7 @@ def slices(column: pa.Array, most_bytes: int = 4 * BLOCK_BYTES, most_rows: int =
         last = max(first + 1, min(fitting, first + most_rows))
         yield column.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on and share memory with the executor
 
 
 @lru_cache(maxsize=2)
