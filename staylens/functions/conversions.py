@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 # Strict integer text: optional sign, ASCII digits, nothing else (\z = end of input).
 STRICT_INT_REGEX = r"^[+-]?[0-9]+\z"
 # Lenient integer text: optional sign, digits, optional point with digits; or a bare fraction.
-LENIENT_INT_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+LENIENT_INT_REGEX = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 # A finite decimal number with an optional exponent.
 DECIMAL_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Date and timestamp texts as the log writes them.
@@ -40,9 +40,10 @@ def strict_int_pattern(c: Column | str) -> Column:
     return _col(c).rlike(STRICT_INT_REGEX)
 
 
-def _no_edge_space(c: Column) -> Column:
-    # Casting trims blanks and control characters (all <= ' ') at both ends; the strict rule does not.
-    return (F.substring(c, 1, 1) > F.lit(" ")) & (F.substring(c, -1, 1) > F.lit(" "))
+def _plain_edges(c: Column) -> Column:
+    # Casting trims blanks and control characters, DEL included, at both ends; the strict rule does not.
+    first, last = F.substring(c, 1, 1), F.substring(c, -1, 1)
+    return (first.between("0", "9") | first.isin("+", "-")) & last.between("0", "9")
 
 
 def strict_int(c: Column | str) -> Column:
@@ -50,11 +51,11 @@ def strict_int(c: Column | str) -> Column:
 
     An ANSI cast of text to int accepts exactly an optional sign and ASCII
     digits in 32-bit range, after trimming blanks at both ends; refusing
-    values with a blank at either end leaves the strict rule, without a
+    values with anything else at either end leaves the strict rule, without a
     regular expression per value.
     """
     c = _col(c)
-    return F.when(_no_edge_space(c), c.try_cast(T.IntegerType()))
+    return F.when(_plain_edges(c), c.try_cast(T.IntegerType()))
 
 
 def lenient_int_from_text(c: Column | str) -> Column:

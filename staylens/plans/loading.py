@@ -44,7 +44,7 @@ def _lenient_text_sql(x: str) -> str:
     digits = f"regexp_extract({x}, '^[+-]?([0-9]*)', 1)"
     integral = f"concat(regexp_extract({x}, '^([+-]?)', 1), CASE WHEN {digits} = '' THEN '0' ELSE {digits} END)"
     return (
-        f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') "
+        f"CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+([.][0-9]+)?|[.][0-9]+)') "
         f"THEN TRY_CAST({integral} AS INTEGER) END"
     )
 

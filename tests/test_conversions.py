@@ -12,6 +12,7 @@ from staylens.functions.conversions import (
     binary_as_text,
     finite_double,
     lenient_int,
+    lenient_int_from_text,
     strict_date,
     strict_int,
     strict_timestamp_ntz,
@@ -135,3 +136,10 @@ def test_rules_do_not_depend_on_ansi_mode(spark):
         assert convert(spark, ["2015-02-30", "2016-02-29"], T.StringType(), strict_date) == [None, dt.date(2016, 2, 29)]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_integers_refuse_delete_characters_and_trailing_points(spark):
+    # Made-up values: a DEL character at either end, and a point without digits.
+    df = spark.createDataFrame([("5\x7f",), ("\x7f5",), ("7.",), ("+7",)], "v string").coalesce(1)
+    rows = df.select(strict_int("v"), lenient_int_from_text("v")).collect()
+    assert [tuple(r) for r in rows] == [(None, None), (None, None), (None, None), (7, 7)]

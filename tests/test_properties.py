@@ -58,7 +58,7 @@ def python_strict(text):
 
 
 def python_lenient(text):
-    if text is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", text, flags=re.ASCII):
+    if text is None or not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)", text, flags=re.ASCII):
         return None
     sign = -1 if text.startswith("-") else 1
     whole = text.lstrip("+-").split(".")[0] or "0"
