@@ -7,7 +7,6 @@ from staylens.functions.conversions import (
     lenient_int_from_text,
     strict_date,
     strict_int,
-    strict_int_pattern,
     strict_timestamp_ntz,
 )
 from staylens.functions.keys import flatten_hotel_id, hotel_id
@@ -35,7 +34,6 @@ __all__ = [
     "lenient_int_from_text",
     "strict_date",
     "strict_int",
-    "strict_int_pattern",
     "strict_timestamp_ntz",
     "unbooked",
     "with_children",

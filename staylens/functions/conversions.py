@@ -20,8 +20,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Strict integer text: optional sign, ASCII digits, nothing else (\z = end of input).
-STRICT_INT_REGEX = r"^[+-]?[0-9]+\z"
 # Lenient integer text: optional sign, digits, optional point with digits; or a bare fraction.
 LENIENT_INT_REGEX = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 # A finite decimal number with an optional exponent.
@@ -35,11 +33,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strict_int_pattern(c: Column | str) -> Column:
-    """True when the text has the strict integer shape (range not yet checked)."""
-    return _col(c).rlike(STRICT_INT_REGEX)
-
-
 def _plain_edges(c: Column) -> Column:
     # Casting trims blanks and control characters, DEL included, at both ends; the strict rule does not.
     first, last = F.substring(c, 1, 1), F.substring(c, -1, 1)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from staylens.operators.joins import spread_left_join
 from staylens.operators.ranking import count_by, top_k_per_group
 
 
@@ -64,12 +65,12 @@ def recommend_by_destination(searches: DataFrame, log: DataFrame, k: int = 5) ->
     """One row per search id: its destination's top clusters, then the overall most frequent ones.
 
     The destination lists (one row per destination) are joined to the searches
-    on the destination; adaptive execution broadcasts them when small and
-    splits a hot destination's partition otherwise.
+    on the destination; each destination's searches are dealt over several
+    tasks, so a hot one does not hold up the join.
     """
     overall = most_frequent_clusters(log, 2 * k)
     lists = destination_cluster_lists(log, k)
-    joined = searches.select("id", "srch_destination_id").join(lists, "srch_destination_id", "left")
+    joined = spread_left_join(searches.select("id", "srch_destination_id"), lists, ["srch_destination_id"])
     return joined.select("id", fill_up(F.col("clusters"), overall, k).alias("clusters"))
 
 
@@ -173,7 +174,7 @@ def recommend_clusters(model: ClusterModel, searches: DataFrame, keep: Sequence[
     lists = _ordered_list(best, attrs, "hotel_cluster", "place", "ranked")
     keep = list(keep)
     # Filling up after the join also serves searches with a null attribute, which match no list.
-    joined = searches.select(*keep, *[a for a in attrs if a not in keep]).join(lists, attrs, "left")
+    joined = spread_left_join(searches.select(*keep, *[a for a in attrs if a not in keep]), lists, attrs)
     return joined.select(*keep, fill_up(F.col("ranked"), model.fallback, k).alias("clusters"))
 
 

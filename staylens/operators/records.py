@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,7 +14,10 @@ from staylens.functions.conversions import (
     strict_timestamp_ntz,
 )
 from staylens.operators.validation import require_columns
-from staylens.schema import LOG_FIELDS, RAW_WORKING_COLUMNS, WORKING_COLUMNS
+from staylens.schema import LOG_COLUMNS, LOG_FIELDS, RAW_WORKING_COLUMNS, WORKING_COLUMNS
+
+MALFORMED_LINE = "malformed_line"
+"""Column with the whole text of a CSV line that has more or fewer fields than its header."""
 
 
 def working_columns(log: DataFrame) -> DataFrame:
@@ -54,6 +57,21 @@ def _typed_value(name: str, target: T.DataType):
     return strict_int(name)
 
 
+def failing_columns(text_log: DataFrame) -> Column:
+    """Names of a row's working columns that are not strict ints.
+
+    A line with more fields than the log has columns also names
+    ``malformed_line``: its surplus has no column, so only the line keeps it.
+    A line that is too short has nulls at its end and is judged by those.
+    """
+    failing = [F.when(strict_int(c).isNull(), F.lit(c)) for c in WORKING_COLUMNS]
+    if MALFORMED_LINE in text_log.columns:
+        unquoted = F.regexp_replace(MALFORMED_LINE, r'"(?:[^"\\]|\\.)*+"', "")
+        surplus = F.size(F.split(unquoted, ",")) > len(LOG_COLUMNS)
+        failing.append(F.when(F.col(MALFORMED_LINE).isNotNull() & surplus, F.lit(MALFORMED_LINE)))
+    return F.array_compact(F.array(*failing))
+
+
 def typed_log_with_failures(text_log: DataFrame) -> DataFrame:
     """The typed 24-column log plus ``failing_columns``: working columns that are not strict ints.
 
@@ -64,8 +82,7 @@ def typed_log_with_failures(text_log: DataFrame) -> DataFrame:
         (_typed_value(name, dtype) if name in text_log.columns else F.lit(None)).cast(dtype).alias(name)
         for name, dtype in LOG_FIELDS
     ]
-    failing = F.array_compact(F.array(*[F.when(strict_int(c).isNull(), F.lit(c)) for c in WORKING_COLUMNS]))
-    return text_log.select(*typed, failing.alias("failing_columns"))
+    return text_log.select(*typed, failing_columns(text_log).alias("failing_columns"))
 
 
 def accepted_rows(text_log: DataFrame) -> DataFrame:
@@ -77,5 +94,30 @@ def accepted_rows(text_log: DataFrame) -> DataFrame:
 def rejected_rows(text_log: DataFrame) -> DataFrame:
     """Rows with a failing working column, unchanged, plus the names of the failing columns."""
     require_columns(text_log, WORKING_COLUMNS)
-    failing = F.array_compact(F.array(*[F.when(strict_int(c).isNull(), F.lit(c)) for c in WORKING_COLUMNS]))
-    return text_log.withColumn("failing_columns", failing).filter(F.size("failing_columns") > 0)
+    return text_log.withColumn("failing_columns", failing_columns(text_log)).filter(F.size("failing_columns") > 0)
+
+
+def recovered_lines(text_log: DataFrame) -> DataFrame:
+    """The log's rows, then as rows of their own the lines that a broken line swallowed into its last field.
+
+    A row keeps its last field up to the first line break.  Each further
+    non-empty line is cut at its commas, with quotes as plain characters;
+    empty and missing fields are null, surplus ones are dropped.  ``recovered``
+    tells the two kinds apart.
+    """
+    last = LOG_COLUMNS[-1]
+    parts = F.coalesce(F.split(last, "\r?\n"), F.array(F.lit(None).cast("string")))
+    swallowed = F.filter(F.slice(parts, 2, F.size(parts)), lambda line: line != "")
+
+    def row_of(line: Column) -> Column:
+        fields = F.split(line, ",")
+        values = [F.nullif(F.get(fields, F.lit(i)), F.lit("")).alias(c) for i, c in enumerate(LOG_COLUMNS)]
+        return F.struct(*values, F.lit(True).alias("recovered"))
+
+    own = F.struct(*LOG_COLUMNS[:-1], F.get(parts, F.lit(0)).alias(last), F.lit(False).alias("recovered"))
+    return text_log.select(F.inline(F.concat(F.array(own), F.transform(swallowed, row_of))))
+
+
+def typed_by_cast(text_log: DataFrame) -> DataFrame:
+    """The 24 columns cast to the typed log's types; text that does not convert becomes null."""
+    return text_log.select(*[F.col(name).try_cast(dtype).alias(name) for name, dtype in LOG_FIELDS])

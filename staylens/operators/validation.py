@@ -130,14 +130,6 @@ def defect_totals(checks: Sequence[ColumnCheck]) -> list[Column]:
     ]
 
 
-def raise_for_problems(counts: DataFrame, checks: Sequence[ColumnCheck]) -> None:
-    """Sum the defect counts of :func:`checked_counts` output; fail naming bad columns."""
-    row = counts.agg(*defect_totals(checks)).first()
-    problems = problems_in(row, checks)
-    if problems:
-        raise InvalidInputError(problems)
-
-
 def assert_valid(df: DataFrame, checks: Sequence[ColumnCheck]) -> None:
     """Check the whole input in one aggregation; fail naming the bad columns."""
     row = df.agg(*_check_aggs(checks)).first()

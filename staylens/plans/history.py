@@ -1,9 +1,10 @@
 """A history table of each day's couples top three, stored by day.
 
-The table is Parquet partitioned by ``day``.  Rerunning chosen days uses
-dynamic partition overwrite: a run replaces exactly the days it recomputed and
-leaves every other day as it was.  New files are written aside and moved in at commit, so a run
-stopped midway leaves the table as before and can simply be rerun.
+The table is Parquet partitioned by ``day``.  Every run uses dynamic partition
+overwrite: new files are written aside and replace their days at commit, and days
+that no longer have a ranking are emptied last.  A run that fails while it writes
+leaves the table as before; one stopped during the commit has replaced some of its
+days.  Either can simply be rerun.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 
 from staylens.operators.segments import daily_couples_top_hotels
 from staylens.schema import HOTEL_KEY
+from staylens.session import path_exists
 
 HISTORY_COLUMNS = ["day", "place", *HOTEL_KEY, "popularity"]
+HISTORY_SCHEMA = "day date, place int, " + ", ".join(f"{c} int" for c in HOTEL_KEY) + ", popularity bigint"
 
 
 def _on_days(days: Iterable[dt.date]) -> Column:
@@ -36,36 +39,31 @@ def update_daily_couples_history(
 ) -> None:
     """Recompute the given days (all days when ``None``) and replace exactly those in the history.
 
-    A full run replaces the whole table.  A run over chosen days replaces
-    those day partitions only, including days that now have no couples
-    searches, whose partitions are emptied; every other day stays as it was.
+    A full run also empties the days that the log no longer holds.  A run over
+    chosen days empties those of them without couples searches; every other
+    day stays as it was.
     """
-    writer_options = {}
-    if days is not None:
-        days = sorted(set(days))
+    spark = log.sparkSession
+    if days is None:
+        # One row per calendar day.
+        stored = read_daily_couples_history(spark, history_path) if path_exists(spark, history_path) else None
+        days = {r["day"] for r in stored.select("day").distinct().collect()} if stored else set()
+    else:
+        days = set(days)
         if not days:
             return
-        log = log.filter(_on_days(days))
-        writer_options["partitionOverwriteMode"] = "dynamic"
-    ranked = daily_couples_top_hotels(log, k).select(*HISTORY_COLUMNS)
-    held = ranked.persist()
+        log = log.filter(_on_days(sorted(days)))
+    held = daily_couples_top_hotels(log, k).select(*HISTORY_COLUMNS).persist()
     try:
-        writer = held.write.mode("overwrite").partitionBy("day")
-        for key, value in writer_options.items():
-            writer = writer.option(key, value)
-        writer.parquet(history_path)
-        if days is not None:
-            # At most one row per requested day: bounded by the request.
-            present = {r["day"] for r in held.select("day").distinct().collect()}
-            empty = held.limit(0).drop("day")
-            for day in days:
-                if day not in present:
-                    empty.write.mode("overwrite").parquet(f"{history_path}/day={day.isoformat()}")
+        held.write.mode("overwrite").partitionBy("day").option("partitionOverwriteMode", "dynamic").parquet(history_path)
+        present = {r["day"] for r in held.select("day").distinct().collect()}
+        empty = held.limit(0).drop("day")
+        for day in sorted(days - present - {None}):
+            empty.write.mode("overwrite").parquet(f"{history_path}/day={day.isoformat()}")
     finally:
         held.unpersist()
 
 
 def read_daily_couples_history(spark: SparkSession, history_path: str) -> DataFrame:
     """The history table with columns in their documented order."""
-    table = spark.read.option("basePath", history_path).parquet(history_path)
-    return table.select(F.col("day").cast("date").alias("day"), *HISTORY_COLUMNS[1:])
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_path).select(*HISTORY_COLUMNS)

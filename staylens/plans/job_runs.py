@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.operators.records import recovered_lines
 from staylens.plans import history, jobs
 from staylens.plans.loading import LENIENT_WORKING_COLUMNS_SQL
 from staylens.session import fresh_location
@@ -43,9 +44,21 @@ def families_unbooked_loose_job(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def table_csv_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole typed log to one headerless CSV file."""
-    return jobs.export_table_csv(spark, table_path(data_dir, "search_log"), fresh_location(spark, "export-one"))
+TEXT_TABLE_CSV_EXPORT_SQL = "SELECT * FROM search_log_text_clean"
+
+
+def text_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export a log of free text to headerless CSV and read back exactly what it held."""
+    return jobs.export_table_csv(
+        spark, table_path(data_dir, "search_log_text_clean"), fresh_location(spark, "export-text"), single_file=False
+    )
+
+
+def swallowed_line_recovery_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the text log with the lines that broken lines had swallowed as rows of their own."""
+    out = fresh_location(spark, "recovered-log")
+    recovered_lines(read_table(spark, data_dir, "search_log_text")).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def export_table_parallel_csv(spark: SparkSession, data_dir: str) -> DataFrame:

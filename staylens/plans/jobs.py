@@ -33,7 +33,8 @@ from staylens.operators.validation import (
 from staylens.schema import HOTEL_KEY, HOTEL_RANKING_SCHEMA, RAW_WORKING_COLUMNS, WORKING_COLUMNS
 from staylens.errors import InvalidInputError
 from staylens.sinks.console import print_nested_rows, print_rows
-from staylens.sinks.csv import read_csv_lines, write_csv_dir, write_single_csv
+from staylens.session import path_exists
+from staylens.sinks.csv import LOSSLESS_OPTIONS, read_exported_csv, write_csv_dir, write_single_csv
 from staylens.sinks.publish import check_separate_locations, overwrite_csv, publish_copy
 from staylens.sources.csv import read_csv_inferred, read_csv_text
 from staylens.sources.tables import binary_columns_as_text
@@ -54,6 +55,8 @@ def _checked_top_k(
     top ``k``, so nothing is cached and the input is read once.  The top-k
     rows (at most ``k``) come back as a local DataFrame.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
     spark = df.sparkSession
     counts = checked_counts(df, keys, key_columns, where, checks)
     defects = Observation("defects")
@@ -72,6 +75,12 @@ def _hotel_ranking_from(
     return _checked_top_k(df, HOTEL_KEY, key_columns, where, checks, k)
 
 
+def _refuse_existing(spark: SparkSession, output: str) -> None:
+    """Fail before the input is read when the output location is taken."""
+    if path_exists(spark, output):
+        raise FileExistsError(f"output location {output!r} already exists")
+
+
 def _write_and_print(result: DataFrame, out: str, keys: Sequence[str], nested: bool) -> DataFrame:
     """Write a collected top-k as one CSV file in rank order, print it, and return it."""
     write_single_csv(result, out, order=ranking_order(keys))
@@ -92,17 +101,24 @@ def couples_ranking_from_text(text_log: DataFrame, k: int = 3) -> DataFrame:
 
 
 def couples_top_hotels_job(
-    spark: SparkSession, input_paths: str | Sequence[str], output: str, k: int = 3, multi_line: bool = True
+    spark: SparkSession,
+    input_paths: str | Sequence[str],
+    output: str,
+    k: int = 3,
+    multi_line: bool = True,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """CSV text log -> strict typing -> couples top-k -> one headerless CSV file and the console.
 
     Columns are bound by header name; files with differently ordered headers
     fail.  Any null, empty or non-integer value in the six working columns,
     on any row, fails the job with per-column counts before anything is
-    written; the output must not exist yet.  Returns the written rows, in
+    written; the output must not exist yet.  ``options`` go to the CSV reader.
+    Returns the written rows, in
     rank order.
     """
-    ranking = couples_ranking_from_text(read_csv_text(spark, input_paths, multi_line=multi_line), k)
+    _refuse_existing(spark, output)
+    ranking = couples_ranking_from_text(read_csv_text(spark, input_paths, multi_line, options), k)
     return _write_and_print(ranking, output, HOTEL_KEY, nested=True)
 
 
@@ -113,12 +129,15 @@ def domestic_top_country_job(
 
     The seven working columns must be inferred as integers of at most 32 bits
     and hold no null, else the job fails naming them and writes nothing.
+    Inference also takes digits of other scripts for numbers, so the values'
+    own text is held to the strict rule.
     """
-    log = read_csv_inferred(spark, input_paths, multi_line=multi_line)
-    require_narrow_int_types(log, WORKING_COLUMNS)
-    ranking = _checked_top_k(
-        log, ["hotel_country"], [F.col("hotel_country")], P.domestic_booking(), typed_checks(WORKING_COLUMNS), k
-    )
+    _refuse_existing(spark, output)
+    require_narrow_int_types(read_csv_inferred(spark, input_paths, multi_line=multi_line), WORKING_COLUMNS)
+    log = read_csv_text(spark, input_paths, multi_line=multi_line)
+    country = strict_int("hotel_country")
+    domestic = (strict_int("is_booking") == 1) & (strict_int("user_location_country") == country)
+    ranking = _checked_top_k(log, ["hotel_country"], [country], domestic, strict_text_checks(WORKING_COLUMNS), k)
     return _write_and_print(ranking, output, ["hotel_country"], nested=False)
 
 
@@ -128,6 +147,7 @@ def families_unbooked_top_hotels_job(spark: SparkSession, input_path: str, outpu
     Rows with any ``is_booking`` other than 1 and at least one child count;
     each row is judged alone.
     """
+    _refuse_existing(spark, output)
     log = spark.read.parquet(input_path)
     require_narrow_int_types(log, WORKING_COLUMNS)
     ranking = _hotel_ranking_from(
@@ -148,6 +168,7 @@ def families_unbooked_loose_job(spark: SparkSession, input_path: str, output: st
     Binary columns are read as UTF-8 text; every working column is converted
     by the lenient rule and any value that does not convert fails the job.
     """
+    _refuse_existing(spark, output)
     log = binary_columns_as_text(spark.read.parquet(input_path))
     preview(log)
     require_columns(log, WORKING_COLUMNS)
@@ -166,16 +187,18 @@ def export_table_csv(spark: SparkSession, input_path: str, output: str, single_f
 
     ``single_file`` writes one part file through one task; turn it off for
     large tables so every partition writes its own part in parallel.  Fails if
-    ``output`` exists.  Returns the written lines split into string columns.
+    ``output`` exists.  Every text value survives, white space, quotes and line
+    breaks included.  Returns the written rows as string columns.
     """
+    _refuse_existing(spark, output)
     table = binary_columns_as_text(spark.read.parquet(input_path))
     preview(table)
     if single_file:
-        write_single_csv(table, output)
+        write_single_csv(table, output, options=LOSSLESS_OPTIONS)
     else:
-        write_csv_dir(table, output)
+        write_csv_dir(table, output, options=LOSSLESS_OPTIONS)
     schema = ", ".join(f"`{c}` string" for c in table.columns)
-    return read_csv_lines(spark, output, schema)
+    return read_exported_csv(spark, output, schema)
 
 
 def refresh_and_publish(
@@ -194,7 +217,7 @@ def refresh_and_publish(
     or nested are refused before reading.  Returns the target's rows.
     """
     paths = [input_paths] if isinstance(input_paths, str) else list(input_paths)
-    check_separate_locations(*paths, output, target)
+    check_separate_locations(spark, *paths, output, target)
     result = couples_ranking_from_text(read_csv_text(spark, paths, multi_line=multi_line), k)
     overwrite_csv(result.coalesce(1).sortWithinPartitions(*ranking_order(HOTEL_KEY)), output)
     print_nested_rows(result.columns, [tuple(r) for r in result.collect()])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import segments as seg
+from staylens.operators import stays
 from staylens.sources.tables import read_table
 
 LOG = "search_log"
@@ -353,3 +354,31 @@ def hotel_cluster_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotel_stay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hotel: dated searches and approximate median stay length and booking lead time."""
     return seg.hotel_stay_profile(_log(spark, data_dir))
+
+
+BOOKED_ROOMS_PER_NIGHT_SQL = f"""
+SELECT {_HOTEL}, CAST(night AS DATE) AS night, COUNT(*) AS bookings, CAST(SUM(srch_rm_cnt) AS BIGINT) AS rooms
+FROM (SELECT *, unnest(generate_series(srch_ci, srch_co - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS night
+      FROM search_log WHERE is_booking = 1 AND srch_co > srch_ci)
+GROUP BY ALL
+"""
+
+
+def booked_rooms_per_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupancy calendar: bookings and rooms per hotel and night."""
+    return stays.booked_rooms_per_night(_log(spark, data_dir))
+
+
+SEARCHES_BEFORE_FIRST_BOOKING_SQL = f"""
+SELECT user_id, {_HOTEL}, MIN(date_time) AS first_event, ANY_VALUE(booked_at) AS first_booking,
+       COUNT(*) FILTER (WHERE date_time < booked_at) AS searches_before
+FROM (SELECT *, MIN(date_time) FILTER (WHERE is_booking = 1)
+                OVER (PARTITION BY user_id, {_HOTEL}) AS booked_at FROM search_log)
+WHERE booked_at IS NOT NULL
+GROUP BY user_id, {_HOTEL}
+"""
+
+
+def searches_before_first_booking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each user looked at a hotel before first booking it."""
+    return stays.searches_before_first_booking(_log(spark, data_dir))

@@ -69,8 +69,6 @@ WORKING_COLUMNS: list[str] = [
 # The working record without is_booking: what the CSV couples job reads.
 RAW_WORKING_COLUMNS: list[str] = WORKING_COLUMNS[1:]
 
-WORKING_SCHEMA = T.StructType([T.StructField(n, T.IntegerType(), True) for n in WORKING_COLUMNS])
-
 HOTEL_RANKING_SCHEMA = T.StructType(
     [T.StructField(n, T.IntegerType(), True) for n in HOTEL_KEY]
     + [T.StructField("popularity", T.LongType(), True)]
@@ -80,7 +78,5 @@ COUNTRY_RANKING_SCHEMA = T.StructType(
     [T.StructField("hotel_country", T.IntegerType(), True), T.StructField("popularity", T.LongType(), True)]
 )
 
-HOTEL_ID_TYPE = T.StructType([T.StructField(n, T.IntegerType(), False) for n in HOTEL_KEY])
-
 # Integer types that fit a 32-bit int without loss.
 NARROW_INT_TYPES = (T.ByteType, T.ShortType, T.IntegerType)

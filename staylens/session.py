@@ -49,6 +49,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         context.setCheckpointDir(f"{shared_dir(spark)}/staylens/rdd-checkpoints")
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with the scheme and host of the default file system where it names none."""
+    context = _context(spark)
+    if context is None:
+        return location
+    fs, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+    path = fs.Path(location)
+    base = fs.Path("/") if path.isUriPathAbsolute() else fs.FileSystem.get(conf).getWorkingDirectory()
+    return path.makeQualified(fs.FileSystem.getDefaultUri(conf), base).toString()
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` exists, asked of the file system that serves it (local, HDFS, object store)."""
     context = _context(spark)

@@ -7,6 +7,7 @@ written ``yyyy-MM-dd HH:mm:ss``, as the log itself spells them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,14 @@ DEFAULT_WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+LOSSLESS_OPTIONS = {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
+    "lineSep": "\n",
+}
+"""Writer and reader options under which every text value survives: nothing trimmed, quotes doubled."""
+
 
 def _writer(df: DataFrame, mode: str, options: dict[str, str] | None):
     writer = df.write.mode(mode)
@@ -59,6 +68,13 @@ def read_csv_lines(spark: SparkSession, path: str, schema: T.StructType | str) -
     return spark.read.schema(schema).option("header", "false").option("mode", "FAILFAST").csv(path)
 
 
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Rows written with ``LOSSLESS_OPTIONS``: values may span lines, and empty text differs from null."""
+    reader = spark.read.schema(schema).options(**LOSSLESS_OPTIONS)
+    # An empty field is null and a quoted one empty text; a null marker that no value equals keeps them apart.
+    return reader.options(header="false", multiLine="true", mode="FAILFAST", nullValue=uuid.uuid4().hex).csv(path)
+
+
 def read_numbered_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Like :func:`read_csv_lines` for a one-file result, adding ``line_no`` 1, 2, 3 in file order.
 

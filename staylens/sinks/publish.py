@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from staylens.errors import UnsafeLocationError
+from staylens.session import qualified
 from staylens.sinks.csv import read_csv_lines, write_csv_dir
 
 
@@ -23,18 +24,17 @@ def _normalized(location: str) -> tuple[str, str, str]:
     return scheme, parsed.netloc if scheme else "", posixpath.normpath(posixpath.abspath(path))
 
 
-def check_separate_locations(*locations: str) -> None:
-    """Fail unless every pair of locations differs and neither contains the other."""
-    norm = [_normalized(x) for x in locations]
-    for i in range(len(norm)):
-        for j in range(i + 1, len(norm)):
-            (s1, n1, p1), (s2, n2, p2) = norm[i], norm[j]
-            if (s1, n1) != (s2, n2):
-                continue
-            if p1 == p2 or p1.startswith(p2.rstrip("/") + "/") or p2.startswith(p1.rstrip("/") + "/"):
-                raise UnsafeLocationError(
-                    f"locations {locations[i]!r} and {locations[j]!r} are equal or nested"
-                )
+def check_separate_locations(spark: SparkSession, *locations: str) -> None:
+    """Fail unless every pair of locations differs and neither contains the other.
+
+    A location without a scheme lies in the session's default file system, so
+    ``/x`` and ``hdfs://nn/x`` are the same folder where ``hdfs://nn`` is the default.
+    """
+    norm = [_normalized(qualified(spark, x)) for x in locations]
+    for i, (*store, path) in enumerate(norm):
+        for j, (*other_store, other) in enumerate(norm[:i]):
+            if store == other_store and posixpath.commonpath([path, other]) in (path, other):
+                raise UnsafeLocationError(f"locations {locations[j]!r} and {locations[i]!r} are equal or nested")
 
 
 def overwrite_csv(df: DataFrame, out: str, options: dict[str, str] | None = None) -> None:
@@ -56,7 +56,7 @@ def publish_copy(
     files), so the target holds exactly the source's rows.  The source is only
     read.  Returns the target's rows.
     """
-    check_separate_locations(source, target)
+    check_separate_locations(spark, source, target)
     rows = read_csv_lines(spark, source, schema)
     if single_file:
         rows = rows.coalesce(1)

@@ -6,6 +6,9 @@ columns.  ``enforceSchema=False`` makes Spark check every file's header against
 the first one, so files whose headers list columns in different orders fail
 instead of being mixed up.
 
+A line with fewer fields than the header leaves its missing columns null; whether
+that matters is for the caller's checks to say.
+
 ``multiLine`` defaults to on so a quoted value that spans lines stays one value;
 each file is then read by one task, so write inputs as many moderate files.
 """
@@ -22,7 +25,7 @@ def _reader(spark: SparkSession, multi_line: bool, options: dict[str, str] | Non
         spark.read.option("header", True)
         .option("enforceSchema", False)
         .option("multiLine", multi_line)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
     )
     for key, value in (options or {}).items():
         reader = reader.option(key, value)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from staylens.operators.records import MALFORMED_LINE
 from staylens.schema import LOG_SCHEMA, TEXT_LOG_SCHEMA
 
 
@@ -37,8 +38,17 @@ def arriving_text_log(
 
     CSV headers are checked against the 24 column names in order, so a file
     with reordered columns fails instead of binding values to wrong columns.
+    Lines with more or fewer fields than the header keep their whole text in
+    the column ``malformed_line``.
     """
-    options = {}
-    if fmt == "csv":
-        options = {"header": "true", "enforceSchema": "false", "multiLine": "true", "mode": "FAILFAST"}
-    return arriving_files(spark, folder, TEXT_LOG_SCHEMA, fmt, max_files_per_trigger, options)
+    if fmt != "csv":
+        return arriving_files(spark, folder, TEXT_LOG_SCHEMA, fmt, max_files_per_trigger)
+    options = {
+        "header": "true",
+        "enforceSchema": "false",
+        "multiLine": "true",
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": MALFORMED_LINE,
+    }
+    schema = T.StructType([*TEXT_LOG_SCHEMA.fields, T.StructField(MALFORMED_LINE, T.StringType())])
+    return arriving_files(spark, folder, schema, fmt, max_files_per_trigger, options)

@@ -34,31 +34,32 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+# A made-up search: a family with two rooms, one week in a hotel abroad.
 BASE_ROW = {
-    "date_time": dt.datetime(2014, 8, 11, 7, 46, 59),
-    "site_name": 2,
-    "posa_continent": 3,
-    "user_location_country": 66,
-    "user_location_region": 348,
-    "user_location_city": 48862,
-    "orig_destination_distance": 2234.2641,
-    "user_id": 12,
-    "is_mobile": 0,
-    "is_package": 1,
-    "channel": 9,
-    "srch_ci": dt.date(2014, 8, 27),
-    "srch_co": dt.date(2014, 8, 31),
-    "srch_adults_cnt": 2,
-    "srch_children_cnt": 0,
-    "srch_rm_cnt": 1,
-    "srch_destination_id": 8250,
-    "srch_destination_type_id": 1,
-    "is_booking": 0,
-    "cnt": 3,
-    "hotel_continent": 2,
-    "hotel_country": 50,
-    "hotel_market": 628,
-    "hotel_cluster": 1,
+    "date_time": dt.datetime(2013, 3, 5, 18, 20, 4),
+    "site_name": 24,
+    "posa_continent": 1,
+    "user_location_country": 8,
+    "user_location_region": 71,
+    "user_location_city": 1530,
+    "orig_destination_distance": 87.25,
+    "user_id": 901,
+    "is_mobile": 1,
+    "is_package": 0,
+    "channel": 4,
+    "srch_ci": dt.date(2013, 4, 1),
+    "srch_co": dt.date(2013, 4, 8),
+    "srch_adults_cnt": 3,
+    "srch_children_cnt": 1,
+    "srch_rm_cnt": 2,
+    "srch_destination_id": 640,
+    "srch_destination_type_id": 6,
+    "is_booking": 1,
+    "cnt": 1,
+    "hotel_continent": 4,
+    "hotel_country": 9,
+    "hotel_market": 31,
+    "hotel_cluster": 57,
 }
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators.segments import daily_couples_top_hotels
@@ -69,3 +70,22 @@ def test_rerun_leaves_other_day_files_untouched(spark, make_log, tmp_path):
     before = files_of("2014-08-01")
     update_daily_couples_history(log, path, days=[dt.date(2014, 8, 2)])
     assert before and files_of("2014-08-01") == before
+
+
+def test_full_run_that_fails_while_writing_keeps_the_table(spark, make_log, tmp_path):
+    days = [dt.datetime(2013, 3, d, 10, 0, 0) for d in (1, 2, 3)]
+    log = make_log([(0, 2, 0, 8, 4, 9, 31)], date_time=days[0])
+    for day in days[1:]:
+        log = log.unionByName(make_log([(0, 2, 0, 8, 4, 9, 70)], date_time=day))
+    path = str(tmp_path / "history")
+    update_daily_couples_history(log, path)
+    whole = rows_of(read_daily_couples_history(spark, path))
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    spark.conf.set("spark.sql.parquet.compression.codec", "lzo")  # its classes are absent, so every write task fails
+    try:
+        with pytest.raises(Exception):
+            update_daily_couples_history(log, path)
+    finally:
+        spark.conf.set("spark.sql.parquet.compression.codec", codec)
+    update_daily_couples_history(log, path, days=[days[2].date()])
+    assert rows_of(read_daily_couples_history(spark, path)) == whole

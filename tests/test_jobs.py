@@ -12,18 +12,10 @@ from staylens.errors import InvalidInputError, UnsafeLocationError
 from staylens.plans import jobs
 from staylens.schema import LOG_COLUMNS, WORKING_COLUMNS
 
-SAMPLE = [  # the 10-row sample in Booking order: (is_booking, adults, children, user country, continent, country, market)
-    (0, 2, 0, 66, 2, 50, 628),
-    (1, 2, 0, 66, 2, 50, 628),
-    (0, 2, 0, 66, 2, 50, 628),
-    (0, 2, 0, 66, 2, 50, 1457),
-    (0, 2, 0, 66, 2, 50, 1457),
-    (0, 2, 0, 66, 2, 50, 1457),
-    (0, 2, 0, 66, 2, 50, 675),
-    (0, 2, 0, 66, 2, 50, 675),
-    (0, 2, 0, 66, 2, 50, 675),
-    (0, 2, 0, 66, 2, 50, 675),
-]
+# Made up for the test, in record order: is_booking, adults, children, user country, continent, country, market.
+SAMPLE = [(i % 2, 2, i % 3, 8, 4, 9, market) for market, n in ((31, 2), (70, 4), (5, 1)) for i in range(n)]
+SAMPLE += [(0, 2, 0, 8, 6, 17, 5), (0, 2, 0, 8, 6, 17, 5), (1, 1, 0, 17, 6, 17, 5)]
+COUPLES_TOP = [(4, 9, 70, 4), (4, 9, 31, 2), (6, 17, 5, 2)]
 
 
 def write_text_csv(path, header, rows):
@@ -39,7 +31,7 @@ def sample_csv(folder, rows=SAMPLE, header=None, extra=True):
     full = []
     for r in rows:
         by_name = dict(zip(WORKING_COLUMNS, r))
-        by_name.update({"date_time": "2014-08-11 07:46:59", "hotel_cluster": "1"})
+        by_name.update({"date_time": "2013-03-05 18:20:04", "hotel_cluster": "57"})
         full.append([by_name[c] for c in header])
     write_text_csv(os.path.join(folder, "part-0.csv"), header, full)
     return folder
@@ -60,8 +52,8 @@ def test_couples_job_writes_ranking_lines(spark, tmp_path):
     result = jobs.couples_top_hotels_job(spark, src, out)
     files, lines = data_lines(out)
     assert len(files) == 1
-    assert lines == ["2,50,675,4", "2,50,628,3", "2,50,1457,3"]
-    assert [tuple(r) for r in result.collect()] == [(2, 50, 675, 4), (2, 50, 628, 3), (2, 50, 1457, 3)]
+    assert lines == ["4,9,70,4", "4,9,31,2", "6,17,5,2"]
+    assert [tuple(r) for r in result.collect()] == COUPLES_TOP
 
 
 def test_couples_job_ignores_booking_column_and_order(spark, tmp_path):
@@ -69,7 +61,7 @@ def test_couples_job_ignores_booking_column_and_order(spark, tmp_path):
     rows = [dict(zip(WORKING_COLUMNS, r)) for r in SAMPLE]
     write_text_csv(str(tmp_path / "in" / "a.csv"), header, [[r[c] for c in header] for r in rows])
     result = jobs.couples_top_hotels_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert [tuple(r) for r in result.collect()] == [(2, 50, 675, 4), (2, 50, 628, 3), (2, 50, 1457, 3)]
+    assert [tuple(r) for r in result.collect()] == COUPLES_TOP
 
 
 def test_couples_job_fails_on_any_bad_value_and_writes_nothing(spark, tmp_path):
@@ -110,19 +102,11 @@ def test_couples_job_with_header_only(spark, tmp_path):
 
 
 def test_domestic_job_infers_types(spark, tmp_path):
-    rows = [
-        (1, 2, 2, 50, 2, 50, 628),
-        (1, 2, 0, 66, 2, 50, 628),
-        (1, 2, 0, 50, 2, 50, 628),
-        (1, 2, 1, 50, 2, 50, 675),
-        (0, 1, 1, 50, 2, 50, 675),
-        (1, 2, 0, 66, 2, 66, 628),
-        (1, 2, 1, 66, 2, 66, 675),
-    ]
+    rows = SAMPLE + [(1, 2, 0, 9, 4, 9, 31), (1, 3, 1, 9, 4, 9, 5)]
     out = str(tmp_path / "out")
     result = jobs.domestic_top_country_job(spark, sample_csv(str(tmp_path / "in"), rows), out)
-    assert data_lines(out)[1] == ["50,3"]
-    assert [tuple(r) for r in result.collect()] == [(50, 3)]
+    assert data_lines(out)[1] == ["9,2"]
+    assert [tuple(r) for r in result.collect()] == [(9, 2)]
 
 
 def test_domestic_job_without_booking_column_names_it(spark, tmp_path):
@@ -212,7 +196,7 @@ def test_export_writes_every_row_to_one_file(spark, make_log, tmp_path):
     files, lines = data_lines(out)
     assert len(files) == 1 and len(lines) == 4
     first = sorted(lines)[0].split(",")
-    assert first[0] == "2014-08-11 07:46:59" and first[11] == "2014-08-27"
+    assert first[0] == "2013-03-05 18:20:04" and first[11] == "2013-04-01"
     distances = {r["orig_destination_distance"] for r in back.collect()}
     assert distances == {None, repr(0.1 + 0.2)}
     assert back.columns == LOG_COLUMNS
@@ -234,7 +218,7 @@ def test_refresh_and_publish(spark, tmp_path):
     first = jobs.refresh_and_publish(spark, src, out, target).collect()
     second = jobs.refresh_and_publish(spark, src, out, target).collect()
     assert first == second == [r for r in first]
-    assert sorted(data_lines(target)[1]) == sorted(data_lines(out)[1]) == ["2,50,1457,3", "2,50,628,3", "2,50,675,4"]
+    assert sorted(data_lines(target)[1]) == sorted(data_lines(out)[1]) == ["4,9,31,2", "4,9,70,4", "6,17,5,2"]
     assert not os.path.exists(os.path.join(target, "old.csv"))
 
 
@@ -274,4 +258,36 @@ def test_export_round_trips_awkward_text_and_bytes(spark, tmp_path):
     df.write.parquet(str(tmp_path / "in"))
     back = jobs.export_table_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     got = sorted((tuple(r) for r in back.collect()), key=repr)
-    assert got == sorted([('say "hi", then go', None, "12"), (None, "plain", None)], key=repr)
+    assert got == sorted([('say "hi", then go', "", "12"), (None, "plain", None)], key=repr)
+
+
+def test_short_rows_count_as_missing_values(spark, tmp_path):
+    """Made-up broken lines: one lacks a working column, one only an unused column at its end."""
+    header = [*WORKING_COLUMNS, "hotel_cluster"]
+    write_text_csv(str(tmp_path / "bad" / "a.csv"), header, [(0, 2, 0, 8, 4, 9, 31, 1), (0, 2, 0, 8, 4, 9)])
+    with pytest.raises(InvalidInputError) as err:
+        jobs.couples_top_hotels_job(spark, str(tmp_path / "bad"), str(tmp_path / "out"))
+    assert err.value.problems == {"hotel_market": "1 missing, 0 invalid"}
+    write_text_csv(str(tmp_path / "good" / "a.csv"), header, [(0, 2, 0, 8, 4, 9, 31, 1), (0, 2, 0, 8, 4, 9, 31)])
+    result = jobs.couples_top_hotels_job(spark, str(tmp_path / "good"), str(tmp_path / "out"))
+    assert [tuple(r) for r in result.collect()] == [(4, 9, 31, 2)]
+
+
+def test_export_keeps_every_text(spark, tmp_path):
+    """Made-up awkward texts: blanks at the ends, line breaks, quotes, separators and null markers."""
+    texts = [" 2 ", "\ta\t", "a\nb", "a\r\nb", 'say "hi"', '"', "\\", 'end\\"', "a,b", "\\N", "n/a", "é", "", None]
+    spark.createDataFrame([(t, "x", t) for t in texts], "a string, b string, c string").write.parquet(str(tmp_path / "in"))
+    back = jobs.export_table_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), single_file=False)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted([(t, "x", t) for t in texts], key=repr)
+
+
+def test_domestic_job_rejects_digits_of_other_scripts(spark, tmp_path):
+    rows = SAMPLE + [(1, 2, 0, 9, 4, 9, "\uff13\uff11")]
+    with pytest.raises(InvalidInputError) as err:
+        jobs.domestic_top_country_job(spark, sample_csv(str(tmp_path / "in"), rows), str(tmp_path / "out"))
+    assert set(err.value.problems) == {"hotel_market"}
+
+
+def test_jobs_refuse_an_empty_ranking(spark, tmp_path):
+    with pytest.raises(ValueError, match="at least 1"):
+        jobs.couples_top_hotels_job(spark, sample_csv(str(tmp_path / "in")), str(tmp_path / "out"), k=0)

@@ -14,6 +14,8 @@ TABLES = ["search_log", "search_log_text", "search_log_loose", "search_log_test"
 
 CASES = [
     (reports.couples_top_hotels, reports.COUPLES_TOP_HOTELS_SQL),
+    (reports.booked_rooms_per_night, reports.BOOKED_ROOMS_PER_NIGHT_SQL),
+    (reports.searches_before_first_booking, reports.SEARCHES_BEFORE_FIRST_BOOKING_SQL),
     (reports.domestic_top_country, reports.DOMESTIC_TOP_COUNTRY_SQL),
     (reports.families_unbooked_top10_hotels, reports.FAMILIES_UNBOOKED_TOP10_HOTELS_SQL),
     (reports.hotel_popularity_ranking, reports.HOTEL_POPULARITY_RANKING_SQL),

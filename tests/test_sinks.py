@@ -37,19 +37,16 @@ def ranking(spark, rows):
 
 
 def test_csv_dir_lines(spark, tmp_path):
-    out = str(tmp_path / "o")
-    write_csv_dir(ranking(spark, [(2, 50, 628, 2), (2, 50, 675, 1)]), out)
-    assert lines_of(out) == ["2,50,628,2", "2,50,675,1"]
-    assert sorted(tuple(r) for r in read_csv_lines(spark, out, HOTEL_RANKING_SCHEMA).collect()) == [
-        (2, 50, 628, 2),
-        (2, 50, 675, 1),
-    ]
+    out, hotels = str(tmp_path / "o"), [(4, 9, 31, 12000000000), (6, 17, None, 1)]
+    write_csv_dir(ranking(spark, hotels), out)
+    assert lines_of(out) == ["4,9,31,12000000000", "6,17,,1"]
+    assert sorted(tuple(r) for r in read_csv_lines(spark, out, HOTEL_RANKING_SCHEMA).collect()) == hotels
 
 
 def test_country_lines(spark, tmp_path):
     out = str(tmp_path / "o")
-    write_csv_dir(spark.createDataFrame([(50, 2), (66, 1)], COUNTRY_RANKING_SCHEMA).coalesce(1), out)
-    assert lines_of(out) == ["50,2", "66,1"]
+    write_csv_dir(spark.createDataFrame([(17, 40)], COUNTRY_RANKING_SCHEMA), out)
+    assert lines_of(out) == ["17,40"]
 
 
 def test_csv_dir_fails_when_folder_exists(spark, tmp_path):
@@ -103,13 +100,25 @@ def test_publish_copy_replaces_target_and_keeps_source(spark, tmp_path):
 
 
 @pytest.mark.parametrize("a,b", [("/x/out", "/x/out"), ("/x/out", "/x/out/pub"), ("/x/out/", "/x"), ("file:/x/a", "/x/a/b")])
-def test_nested_locations_refused(a, b):
+def test_nested_locations_refused(spark, a, b):
     with pytest.raises(UnsafeLocationError):
-        check_separate_locations(a, b)
+        check_separate_locations(spark, a, b)
+
+
+def test_separate_locations_allowed(spark):
+    check_separate_locations(spark, "/x/out", "/x/output", "/y/out", "hdfs://nn/x/out")
 
 
-def test_separate_locations_allowed():
-    check_separate_locations("/x/out", "/x/output", "/y/out", "hdfs://nn/x/out")
+def test_default_file_system_is_the_same_place_without_its_name(spark):
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://nn")
+    try:
+        for location in ("/x/out", "/x/out/pub", "/x"):
+            with pytest.raises(UnsafeLocationError):
+                check_separate_locations(spark, location, "hdfs://nn/x/out")
+    finally:
+        conf.set("fs.defaultFS", before)
 
 
 def test_deliver_once_reads_input_once_and_releases(spark, tmp_path):

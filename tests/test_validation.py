@@ -30,19 +30,19 @@ def text_log(spark, rows):
 
 # A made-up text log row for the test; the cases below corrupt it on purpose.
 GOOD = {
-    "date_time": "2014-08-11 07:46:59",
-    "srch_ci": "2014-08-27",
-    "srch_co": "2014-08-31",
-    "orig_destination_distance": "2234.2641",
-    "user_id": "12",
-    "is_booking": "0",
-    "srch_adults_cnt": "2",
-    "srch_children_cnt": "0",
-    "user_location_country": "66",
-    "hotel_continent": "2",
-    "hotel_country": "50",
-    "hotel_market": "628",
-    "hotel_cluster": "1",
+    "date_time": "2013-03-05 18:20:04",
+    "srch_ci": "2013-04-01",
+    "srch_co": "2013-04-08",
+    "orig_destination_distance": "87.25",
+    "user_id": "901",
+    "is_booking": "1",
+    "srch_adults_cnt": "3",
+    "srch_children_cnt": "1",
+    "user_location_country": "8",
+    "hotel_continent": "4",
+    "hotel_country": "9",
+    "hotel_market": "31",
+    "hotel_cluster": "57",
 }
 
 
@@ -67,7 +67,7 @@ def test_strict_columns_mark_every_row_booked(spark):
     df = text_log(spark, [{**GOOD, "is_booking": "0"}, {**GOOD, "is_booking": None, "srch_adults_cnt": "2.0"}])
     out = strict_working_columns(df.drop("is_booking")).collect()
     assert [r["is_booking"] for r in out] == [1, 1]
-    assert [r["srch_adults_cnt"] for r in out] == [2, None]
+    assert [r["srch_adults_cnt"] for r in out] == [3, None]
     assert strict_working_columns(df).columns == WORKING_COLUMNS
 
 
@@ -105,19 +105,19 @@ def test_strict_text_check_separates_missing_and_invalid(spark):
 def test_quarantine_split(spark):
     rows = [
         GOOD,
-        {**GOOD, "hotel_market": "6 28"},
+        {**GOOD, "hotel_market": "3 1"},
         {**GOOD, "date_time": "2014-02-30 00:00:00", "srch_ci": "junk", "orig_destination_distance": "1e999"},
-        {**GOOD, "is_booking": None, "hotel_country": "+50"},
+        {**GOOD, "is_booking": None, "hotel_country": "+9"},
     ]
     df = text_log(spark, rows)
     accepted = accepted_rows(df).collect()
     rejected = rejected_rows(df).collect()
     assert len(accepted) + len(rejected) == len(rows)
-    assert sorted(r["hotel_country"] for r in accepted) == [50, 50]
+    assert sorted(r["hotel_country"] for r in accepted) == [9, 9]
     bad_dates = [r for r in accepted if r["date_time"] is None]
     assert len(bad_dates) == 1 and bad_dates[0]["srch_ci"] is None and bad_dates[0]["orig_destination_distance"] is None
     assert sorted(tuple(r["failing_columns"]) for r in rejected) == [("hotel_market",), ("is_booking",)]
-    assert rejected[0]["hotel_market"] in ("6 28", "628")
+    assert rejected[0]["hotel_market"] in ("3 1", "31")
 
 
 def test_lenient_columns_keep_row_count(spark, make_log):
