@@ -35,8 +35,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """SentencePiece ids of every remaining document."""
-    return sentencepiece.encode(docs, queries.piece_model())
+    """SentencePiece ids of every remaining document, and a checksum of the text decoded from them."""
+    return sentencepiece.encode(docs, queries.piece_model(), decoded=True)
 
 
 STAGES = [

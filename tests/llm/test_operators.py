@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from zlib import crc32
 
 import pytest
 import sentencepiece as library
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staylens.llm import decontamination, language, licenses, quality_rules, queries, sharding, simhash, url_rules, warc
 from staylens.llm import sentencepiece as pieces
 from staylens.llm.components import connected_components
@@ -28,6 +30,11 @@ def test_tokens_equal_the_library_for_short_and_chunked_texts(texts):
     assert {r.doc_id: r.tokens for r in got} == {i: None if v is None else model.encode(v) for i, v in enumerate(values)}
 
 
+def test_pipeline_tokens_turn_back_into_the_text(spark, odd_texts):
+    got = {r.doc_id: r.decoded_crc32 for r in corpus_pipeline.tokenize(spark, odd_texts, "").collect()}
+    assert got == {r.doc_id: None if r.text is None else crc32(r.text.encode()) for r in odd_texts.collect()}
+
+
 def test_leaks_cover_windows_and_short_items(spark, texts):
     item = "one two three four five six seven eight nine ten eleven"
     bench = spark.createDataFrame([("a", item), ("b", "tiny item"), (None, "x"), ("c", None)], "item_id string, text string")
