@@ -119,15 +119,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents dealt into eight equal shards along a curve over language, source, size and id."""
+    """The documents written to eight equal shards along a curve over language, source, size and id, and read back."""
     docs = read(spark, data_dir, "documents")
     text = F.coalesce("text", F.lit(""))
-    small = docs.select(
-        "doc_id", "lang", "source", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    sharded = sharding.hilbert_shards(small, ["lang", "source", "size", "doc_id"], 8, ["doc_id", "text_crc32"])
-    return sharded.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    measures = {"size": (F.octet_length(text) + 1).cast("bigint"), "text_crc32": F.crc32(text)}
+    sharded = sharding.hilbert_shards(
+        docs.withColumns(measures), ["lang", "source", "size", "doc_id"], 8, ["doc_id", "text_crc32"]
+    ).drop(*measures)
+    location = fresh_location(spark, "shards")
+    sharding.write_shards(sharded, location)
+    return spark.read.schema(sharded.schema).parquet(location).select(
+        "doc_id",
+        *[value.alias(name) for name, value in measures.items()],
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
 
 

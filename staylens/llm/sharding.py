@@ -18,10 +18,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.operators.ranking import global_row_number
+from staylens.llm.tables import saved
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -82,18 +82,33 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, ties:
     """All rows and columns with ``shard`` (from 0) and ``slot``, the place within the shard (from 0).
 
     ``ties`` orders rows of one cell; rows equal in those columns too may trade places between runs.
+    The sorted rows are saved as compressed files, since they may hold long texts.
     """
-    placed = df.withColumn("_place", curve_place(df, dimensions))
-    numbered = global_row_number(placed, [F.col("_place"), *map(F.col, ties)], "_row", "bigint").drop("_place")
-    total = numbered.count()
-    row = F.col("_row") - 1
-    shard = F.expr(f"((_row - 1) * {shards}) div {max(1, total)}")
+    placed = df.withColumn("_place", curve_place(df, dimensions)).orderBy("_place", *ties).drop("_place")
+    part = F.spark_partition_id()
+    at = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    runs = saved(placed.withColumns({"_part": part, "_at": at}), "sorted-rows")
+    total = runs.count()
+    sizes = runs.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per sorted run, however many rows the table has.
+    begins = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_begin"))
+    numbered = runs.join(F.broadcast(begins), "_part").withColumn("_row", F.col("_begin") + F.col("_at"))
+    shard = F.expr(f"(_row * {shards}) div {max(1, total)}")
     begin = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
     return (
-        numbered.withColumn("shard", shard.cast("int")).withColumn("slot", (row - begin).cast("bigint")).drop("_row")
+        numbered.withColumn("shard", shard.cast("int"))
+        .withColumn("slot", (F.col("_row") - begin).cast("bigint"))
+        .select(*df.columns, "shard", "slot")
     )
 
 
-def write_shards(sharded: DataFrame, location: str) -> None:
-    """Write one folder per shard, rows in slot order, for readers that prune by column ranges."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(location)
+def write_shards(sharded: DataFrame, location: str, slots_per_range: int = 20_000) -> None:
+    """Write one folder per shard and in it one per range of slots, for readers that prune by column ranges.
+
+    Each task writes the rows it has, in slot order, so a shard is written by
+    many tasks.  Rows from ``hilbert_shards`` come in long runs and give few files.
+    """
+    ranged = sharded.withColumn("slot_range", F.expr(f"slot div {slots_per_range}"))
+    ordered = ranged.sortWithinPartitions("shard", "slot_range", "slot")
+    ordered.write.partitionBy("shard", "slot_range").parquet(location)

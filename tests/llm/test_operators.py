@@ -94,6 +94,25 @@ def test_captures_survive_record_headers_in_payloads(spark, tmp_path):
     assert rows["2"].response.payload_bytes == len(tricky) and rows["3"].response.payload_bytes == 0
 
 
+def test_shard_files_hold_whole_rows_in_ranges_of_slots(spark, texts, tmp_path):
+    docs = texts([None, "", *(f"text {i}" for i in range(38))])
+    sharding.write_shards(sharding.hilbert_shards(docs, ["doc_id"], 4, ["doc_id"]), str(tmp_path / "s"), slots_per_range=5)
+    files = spark.read.parquet(str(tmp_path / "s")).withColumn("file", F.input_file_name())
+    assert sorted(files.select("doc_id", "text").collect()) == sorted(docs.collect())
+    spans = files.groupBy("file").agg(F.min("slot").alias("low"), F.max("slot").alias("high")).collect()
+    assert len(spans) >= 8 and all(r.low // 5 == r.high // 5 for r in spans)
+
+
+def test_document_shards_are_written_with_their_texts(spark, odd_texts, tmp_path):
+    docs = odd_texts.withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    shards = queries.curve_shards(spark, str(tmp_path))
+    (folder,) = {name.split("/shard=")[0] for name in shards.inputFiles()}
+    assert sorted(spark.read.parquet(folder).select(*docs.columns).collect(), key=str) == sorted(docs.collect(), key=str)
+    sums = {r.doc_id: r.text_crc32 for r in shards.collect()}
+    assert sums == {r.doc_id: crc32((r.text or "").encode()) for r in docs.collect()}
+
+
 def test_shards_are_even_and_empty_tables_stay_empty(spark, odd_texts):
     sizes = sharding.hilbert_shards(odd_texts, ["doc_id", "text"], 4, ["doc_id"]).groupBy("shard").count().collect()
     assert sorted(r["count"] for r in sizes) == [2, 2, 3, 3]
