@@ -118,10 +118,11 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
     """The document with the smallest id of each group, all columns kept.
 
-    Rows that repeat an id count as one document, of which one row stays.
-    Documents without an id can't be told apart; one row of them stays if their
-    group has no other.
+    Every row is a document of its own, whether its id is missing or repeated.
+    One without an id stays only if no document of its group has one.
     """
-    groups = near_duplicates(docs, doc_id, text, shingle, radius)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col(doc_id).eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates([doc_id])
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("_row").alias("row"))
+    groups = near_duplicates(rows.select(key.alias("_key"), text), "_key", text, shingle, radius)
+    kept = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

@@ -52,6 +52,12 @@ def test_near_duplicates_link_chains_and_equal_texts(spark, odd_texts):
     assert found == {3: 0, 15: 0, 1 << 40: 0}
 
 
+def test_different_texts_stay_without_ids_or_with_equal_ones(spark):
+    rows = [(None, "red fox runs"), (None, "old ship sails"), (None, "old ship sails"), (5, "tea and cake"), (5, "rain on tin"), (4, "rain on tin"), (None, "rain on tin")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [rows[0], rows[1], rows[3], rows[5]]))
+
+
 def test_statistics_of_odd_texts(texts):
     row = texts(["A b c\nA b c\n#x"]).select(text_statistics(F.col("text")).alias("s")).first().s
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (7, 8, 1, 1, 6)
