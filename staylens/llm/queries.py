@@ -162,7 +162,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = warc.assemble_captures(warc.read_records(spark, location))
 
     def key(name: str) -> Column:
-        return F.regexp_extract(name, r"^<urn:capture:(.*):response>$", 1).cast("bigint")
+        return warc.key_in_name(F.col(name)).cast("bigint")
 
     return captures.select(
         key("capture").alias("page_id"),

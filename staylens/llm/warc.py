@@ -14,6 +14,10 @@ whole, of at most ``records_per_file`` records each.  A task reads one archive
 at a time and follows each record's ``Content-Length``, so payloads may hold
 anything, record headers included.
 
+Every row is a capture of its own: records are named by the row's key and a
+number that no other row has, so keys may repeat or be missing.  The metadata
+record states the key, and is empty where there is none.
+
 Defined results: a null payload counts as empty, and empty payloads equal each
 other.  Line breaks in a URL are written as ``%0D`` and ``%0A``; a null URL is
 left out.  Records that belong to no response are ignored.
@@ -43,23 +47,28 @@ def digest(payload: Column) -> Column:
     return F.translate(F.concat(*fifths), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record(kind: str, key: Column, fields: dict[str, Column], block: Column) -> Column:
-    lines = [F.lit(f"WARC/1.1{END}WARC-Type: {kind}{END}WARC-Record-ID: "), _name(key, kind)]
+def _record(kind: str, capture: Column, fields: dict[str, Column], block: Column) -> Column:
+    lines = [F.lit(f"WARC/1.1{END}WARC-Type: {kind}{END}WARC-Record-ID: "), _name(capture, kind)]
     for name, value in fields.items():
         lines.append(F.coalesce(F.concat(F.lit(f"{END}{name}: "), value), F.lit("")))
     length = F.octet_length(block).cast("string")
     return F.concat(*lines, F.lit(f"{END}Content-Length: "), length, F.lit(END + END), block)
 
 
-def _name(key: Column, kind: str) -> Column:
+def _name(capture: Column, kind: str) -> Column:
     part = "response" if kind == "revisit" else kind
-    return F.concat(F.lit("<urn:capture:"), key.cast("string"), F.lit(f":{part}>"))
+    return F.concat(F.lit("<urn:capture:"), capture, F.lit(f":{part}>"))
+
+
+def key_in_name(record_id: Column) -> Column:
+    """The key, as text, of the capture that a record's name belongs to; null if it has none."""
+    return F.url_decode(F.nullif(F.regexp_extract(record_id, r"^<urn:capture:([^:]*):", 1), F.lit("")))
 
 
-def first_with_payload(captures: DataFrame, key: str, payload: str) -> DataFrame:
-    """Per digest that occurs more than once, the smallest key: ``_digest``, ``_first``."""
-    marked = captures.select(F.col(key).alias("_key"), digest(F.coalesce(payload, F.lit(""))).alias("_digest"))
-    counted = marked.groupBy("_digest").agg(F.min("_key").alias("_first"), F.count(F.lit(1)).alias("_n"))
+def first_with_payload(rows: DataFrame) -> DataFrame:
+    """Per digest that occurs more than once, the capture with the smallest key: ``_digest``, ``_first``."""
+    order = F.struct(F.col("_key").isNull().alias("unnamed"), F.col("_key").alias("key"), F.col("_capture").alias("capture"))
+    counted = rows.groupBy("_digest").agg(F.min(order)["capture"].alias("_first"), F.count(F.lit(1)).alias("_n"))
     return saved(counted.filter("_n > 1").drop("_n"), "repeated-payloads")
 
 
@@ -72,13 +81,16 @@ def write_archives(
     records_per_file: int = 30_000,
 ) -> None:
     """Write three records for each row to new archives at ``location``."""
+    named = F.coalesce(F.url_encode(F.col(key).cast("string")), F.lit(""))
     rows = captures.select(
         F.col(key).alias("_key"),
+        F.concat(named, F.lit(":"), F.monotonically_increasing_id().cast("string")).alias("_capture"),
         F.replace(F.replace(F.col(url), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A")).alias("_url"),
         F.coalesce(payload, F.lit("")).alias("_body"),
     ).withColumn("_digest", digest(F.col("_body")))
-    rows = rows.join(first_with_payload(captures, key, payload), "_digest", "left")
-    own, body = F.col("_key"), F.col("_body")
+    rows = saved(rows, "named-captures")  # so that a row has the same number wherever its name is written
+    rows = rows.join(first_with_payload(rows), "_digest", "left")
+    own, body = F.col("_capture"), F.col("_body")
     again = own != F.col("_first")
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Length: "), F.octet_length(body).cast("string"), F.lit(END + END))
     described = {"WARC-Target-URI": F.col("_url"), "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("_digest"))}
@@ -88,7 +100,7 @@ def write_archives(
         F.when(
             again, _record("revisit", own, described | {"WARC-Refers-To": _name(F.col("_first"), "response")}, head)
         ).otherwise(_record("response", own, described, F.concat(head, body))),
-        _record("metadata", own, beside, F.concat(F.lit("key: "), own.cast("string"))),
+        _record("metadata", own, beside, F.coalesce(F.concat(F.lit("key: "), F.col("_key").cast("string")), F.lit(""))),
     )
     rows.select(F.explode(records)).write.option("lineSep", END + END).option("compression", "gzip").option(
         "maxRecordsPerFile", records_per_file

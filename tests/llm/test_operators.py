@@ -100,6 +100,14 @@ def test_captures_survive_record_headers_in_payloads(spark, tmp_path):
     assert rows["2"].response.payload_bytes == len(tricky) and rows["3"].response.payload_bytes == 0
 
 
+def test_pages_without_ids_or_with_equal_ones_are_captures_of_their_own(spark, tmp_path):
+    rows = [(None, "u", "a"), (None, "u", "b"), (7, "u", "c"), (7, "u", "d"), (8, "u", "a"), (9, "u", "a")]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = [(r.page_id, r.record_type, r.refers_to) for r in queries.archived_pages(spark, str(tmp_path)).collect()]
+    whole = [(None, "response", None), (7, "response", None), (7, "response", None), (8, "response", None)]
+    assert sorted(map(str, got)) == sorted(map(str, [*whole, (None, "revisit", 8), (9, "revisit", 8)]))
+
+
 def test_shard_files_hold_whole_rows_in_ranges_of_slots(spark, texts, tmp_path):
     docs = texts([None, "", *(f"text {i}" for i in range(38))])
     sharding.write_shards(sharding.hilbert_shards(docs, ["doc_id"], 4, ["doc_id"]), str(tmp_path / "s"), slots_per_range=5)
