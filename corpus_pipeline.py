@@ -20,7 +20,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that no rule with a certified cutoff rejects."""
+    """Documents that no rule with a certified cutoff rejects and that don't mostly repeat themselves."""
     return quality_rules.keep_good(docs, queries.read(spark, data_dir, "labels"))
 
 

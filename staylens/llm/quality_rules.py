@@ -16,6 +16,9 @@ loosest on ties.
 A stratum with too few good labelled documents to prove anything gets no
 cutoff, so its documents all stay.  A null stratum counts as one of its own.
 Without labels nothing is rejected.  Labels other than 0 and 1 are ignored.
+
+``keep_good`` also drops texts that mostly repeat themselves, whatever the
+labels say; the guarantee does not cover that fixed rule.
 """
 
 from __future__ import annotations
@@ -156,7 +159,8 @@ def rejected(
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, text: str = "text", stratum: str = "lang", **limits) -> DataFrame:
-    """The documents that no rule rejects, all columns kept."""
+    """The documents that no rule rejects and of whose words at most half are repeated, all columns kept."""
     statistics = text_statistics(F.col(text))
     cutoffs = fit_cutoffs(docs, labels, statistics, stratum, **limits)
-    return docs.filter(F.size(rejected(statistics, F.col(stratum), cutoffs)) == 0)
+    repetitive = 2 * statistics["n_repeat_words"] > statistics["n_words"]
+    return docs.filter((F.size(rejected(statistics, F.col(stratum), cutoffs)) == 0) & ~repetitive)

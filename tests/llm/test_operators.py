@@ -71,6 +71,12 @@ def test_cutoffs_need_proof():
     assert quality_rules.binomial_tail(0, 10, 0.5) == pytest.approx(0.5**10)
 
 
+def test_rules_drop_texts_that_mostly_repeat_themselves(spark, texts):
+    docs = texts([None, "", "one two three four", "buy it now " * 30]).withColumn("lang", F.lit("en"))
+    kept = quality_rules.keep_good(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
+
+
 def test_licence_places(texts):
     docs = texts(["MIT License, or the mit-license", None, "GNU General Public License version 3", "license mit"])
     found = licenses.find_notices(docs, {"named": licenses.PHRASES}).orderBy("doc_id").collect()
