@@ -7,13 +7,15 @@ one language holds several kinds of text.  A text gets the language of the
 centroid with the largest cosine.  A text that lies further from its centroid
 than nearly all labelled texts of that language is marked as an outlier.
 
-The model is fitted on about ``sample_rows`` labelled texts, shared evenly over
-the languages; predictions use every whole text.  A text that is null or has no
+Document frequencies are counted over all labelled texts.  The centroids are
+fitted on about ``sample_rows`` of them, shared evenly over the languages;
+predictions use every whole text.  A text that is null or has no
 letter is ``und`` with score 0, and so is every text if nothing is labelled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -79,6 +81,20 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 15) -> np.ndarray:
     return centroids
 
 
+def document_frequencies(texts: DataFrame) -> np.ndarray:
+    """In how many texts of the only column each bucket occurs; every task adds up its own texts first."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            for part in W.slices(batch.column(0), W.BLOCK_BYTES, most_rows=512):
+                found += (gram_counts(part) > 0).sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(BUCKETS)), pa.array(found)], ["bucket", "n"])
+
+    counted = texts.mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    return np.array([row["n"] for row in sorted(counted.collect())])
+
+
 def fit(
     labelled: DataFrame,
     text: str = "text",
@@ -88,7 +104,7 @@ def fit(
     clusters: int = 3,
     outliers: float = 0.002,
 ) -> LanguageModel | None:
-    """Learn centroids from a sample of the labelled texts, drawn by a hash of ``key``."""
+    """Learn weights from all labelled texts and centroids from a sample of them, drawn by a hash of ``key``."""
     usable = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     sizes = {row[0]: row[1] for row in usable.groupBy(lang).count().collect()}
     if not sizes:
@@ -106,7 +122,7 @@ def fit(
         return None
     names = np.array([row[0] for row in rows])
     counts = np.stack([np.frombuffer(row[1], np.float32) for row in rows])
-    idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1
+    idf = np.log((1 + sum(sizes.values())) / (1 + document_frequencies(usable.select(text)))) + 1
     vectors = unit(counts * idf)
     centroids, languages, least = [], [], []
     for name in np.unique(names):

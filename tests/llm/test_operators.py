@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from zlib import crc32
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece as library
 from pyspark.sql import functions as F
@@ -90,6 +92,13 @@ def test_languages_and_texts_without_letters(spark, odd_texts):
     assert {r.doc_id for r in told if r.p.lang == language.UNKNOWN} == {0, 1, 2, 4}
 
 
+def test_language_weights_count_all_texts(spark):
+    rows = [(i, f"word {'abcdefghij'[i % 10] * 3} {i % 7 * 'xyz'}", "en") for i in range(300)]
+    model = language.fit(spark.createDataFrame(rows, "doc_id int, text string, lang string"), sample_rows=20)
+    found = (language.gram_counts(pa.array([row[1] for row in rows])) > 0).sum(0)
+    assert model.idf == pytest.approx(np.log(301 / (1 + found)) + 1)
+
+
 def test_urls_follow_the_longest_rule(spark):
     rules = [*queries.SITE_RULES, *url_rules.UNWANTED]
     urls = ["http://A.example.NET/en/x?q", "http://a.net", "http://b.net/", "http://ads.b.com/", None, "net/"]
