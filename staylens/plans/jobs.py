@@ -123,18 +123,23 @@ def couples_top_hotels_job(
 
 
 def domestic_top_country_job(
-    spark: SparkSession, input_paths: str | Sequence[str], output: str, k: int = 1, multi_line: bool = True
+    spark: SparkSession,
+    input_paths: str | Sequence[str],
+    output: str,
+    k: int = 1,
+    multi_line: bool = True,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """CSV log with inferred types -> type and null check -> domestic top country -> one CSV file.
 
     The seven working columns must be inferred as integers of at most 32 bits
     and hold no null, else the job fails naming them and writes nothing.
     Inference also takes digits of other scripts for numbers, so the values'
-    own text is held to the strict rule.
+    own text is held to the strict rule.  ``options`` go to the CSV reader.
     """
     _refuse_existing(spark, output)
-    require_narrow_int_types(read_csv_inferred(spark, input_paths, multi_line=multi_line), WORKING_COLUMNS)
-    log = read_csv_text(spark, input_paths, multi_line=multi_line)
+    require_narrow_int_types(read_csv_inferred(spark, input_paths, multi_line, options), WORKING_COLUMNS)
+    log = read_csv_text(spark, input_paths, multi_line, options)
     country = strict_int("hotel_country")
     domestic = (strict_int("is_booking") == 1) & (strict_int("user_location_country") == country)
     ranking = _checked_top_k(log, ["hotel_country"], [country], domestic, strict_text_checks(WORKING_COLUMNS), k)
@@ -208,17 +213,19 @@ def refresh_and_publish(
     target: str,
     k: int = 3,
     multi_line: bool = True,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Rerun the couples job into ``output``, then publish the same rows to ``target``.
 
     The ranking is computed and validated before any location is touched, so
     bad input leaves both the output and the published copy as they were.  On
     success the output is replaced, then the target.  Locations that are equal
-    or nested are refused before reading.  Returns the target's rows.
+    or nested are refused before reading.  ``options`` go to the CSV reader.
+    Returns the target's rows.
     """
     paths = [input_paths] if isinstance(input_paths, str) else list(input_paths)
     check_separate_locations(spark, *paths, output, target)
-    result = couples_ranking_from_text(read_csv_text(spark, paths, multi_line=multi_line), k)
+    result = couples_ranking_from_text(read_csv_text(spark, paths, multi_line, options), k)
     overwrite_csv(result.coalesce(1).sortWithinPartitions(*ranking_order(HOTEL_KEY)), output)
     print_nested_rows(result.columns, [tuple(r) for r in result.collect()])
     return publish_copy(spark, output, target, HOTEL_RANKING_SCHEMA)
