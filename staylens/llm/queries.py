@@ -17,6 +17,7 @@ from staylens.llm import (
     licenses,
     quality_classifier,
     quality_rules,
+    secrets,
     sentencepiece,
     sharding,
     simhash,
@@ -173,6 +174,23 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials of a known form, and where strings that only look like some."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.fit(docs)).select("doc_id", "secrets")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != "random")
+    return found.select(
+        "doc_id",
+        *map(of_kind, ("assign", "access", "hex")),
+        F.sha2(secrets.listed(known), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
