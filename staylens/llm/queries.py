@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from staylens.llm import (
     decontamination,
+    divergence,
     language,
     licenses,
     quality_classifier,
@@ -191,6 +192,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source lies from every other source of its language, and which terms it favours."""
+    return divergence.audit(read(spark, data_dir, "documents"))
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
