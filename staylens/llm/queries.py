@@ -18,6 +18,7 @@ from staylens.llm import (
     licenses,
     quality_classifier,
     quality_rules,
+    search,
     secrets,
     sentencepiece,
     sharding,
@@ -197,6 +198,11 @@ def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
     return divergence.audit(read(spark, data_dir, "documents"))
 
 
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share the most telling words with each benchmark item."""
+    return search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def piece_model() -> str:
     """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
