@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.tables import saved
+from staylens.llm.tables import join_spread, saved
 
 UNIT = 1_000_000_000
 SMOOTHING = 2
@@ -151,7 +151,7 @@ def audit(
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("lang_n").alias("lang_total"))
     block = F.pmod(F.xxhash64("term"), _blocks(F.col("terms"), terms_per_block)).alias("block")
     within = Window.partitionBy("lang", "block").orderBy("term")
-    placed = kept.join(sizes, "lang").select("lang", "term", "lang_n", block).withColumn("place", F.row_number().over(within) - 1)
+    placed = join_spread(kept, sizes, "lang").select("lang", "term", "lang_n", block).withColumn("place", F.row_number().over(within) - 1)
     known = saved(counts.drop("docs").join(placed, ["lang", "term"]), "known-terms")
 
     totals = known.groupBy("lang", "source").agg(F.sum("n").alias("total"))

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.statistics import text_statistics
+from staylens.llm.tables import saved
 
 
 def _ratio(part: Column, whole: Column) -> Column:
@@ -108,7 +109,8 @@ def fit(
 ) -> RuleModel:
     """Learn a rule model from the labelled documents."""
     names = list(features(F.lit(None)))
-    sample = labelled_sample(docs, labels, text, doc_id, label, sample_rows).coalesce(2).persist()
+    # All tasks look for the sample; once saved, it is small enough for two.
+    sample = saved(labelled_sample(docs, labels, text, doc_id, label, sample_rows), "labelled-sample").coalesce(2).persist()
     try:
         classes = sorted(row[0] for row in sample.select("_label").distinct().collect())
         if len(classes) < 2:

@@ -31,17 +31,18 @@ from staylens.llm.tables import saved
 from staylens.session import fresh_location
 
 
-TEXTS_PER_BATCH = 1000
-"""Rows handed to Python at once.  Spark's own default, 10,000, suits numbers; of long texts it fills memory."""
-
-BYTES_PER_BATCH = 8 << 20
-"""Bytes after which such a batch ends early, for tables with very long texts; Spark's own default is 64 MB."""
+TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+"""Rows and bytes that Spark holds at once.  Its own defaults suit numbers; of long texts they fill memory."""
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of the folder; from here on the session hands texts to Python in small batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_PER_BATCH))
+    """A table of the folder; from here on the session handles texts in small batches."""
+    for name, value in TEXT_SETTINGS.items():
+        spark.conf.set(name, value)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -32,7 +32,6 @@ from itertools import chain
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark.core.broadcast import Broadcast
@@ -213,52 +212,73 @@ def _encode_short(model: Broadcast, text: Column, decoded: bool) -> Column:
     return encode(text)
 
 
+def cut_text(text: str, chunk_chars: int, reach: int) -> Iterator[dict]:
+    """The chunks of a text with its spaces marked, each with what ``reach`` lets it see of its neighbours."""
+    marked = SPACE + text.replace(" ", SPACE)
+    for at in range(0, len(marked), chunk_chars):
+        end = at + chunk_chars
+        yield {"at": at, "before": marked[max(0, at - reach) : at], "chunk": marked[at:end], "after": marked[end : end + reach]}
+
+
+_CHUNK = pa.schema({"row": pa.int64(), "at": pa.int64(), "before": pa.string(), "chunk": pa.string(), "after": pa.string()})
+_ENTRY = pa.schema(
+    {"row": pa.int64(), "at": pa.int64(), "enter": pa.string(), "enter_by": pa.int64(), "leave": pa.string(), "leave_by": pa.int64(), "weight": pa.float64()}
+)
+_STATES = pa.schema(list(_ENTRY)[:-1])
+_PART = pa.schema({"row": pa.int64(), "at": pa.int64(), "ids": pa.list_(pa.int32())})
+
+
+def _as_ddl(schema: pa.Schema) -> str:
+    kinds = {pa.int64(): "bigint", pa.string(): "string", pa.float64(): "double", pa.list_(pa.int32()): "array<int>"}
+    return ", ".join(f"{field.name} {kinds[field.type]}" for field in schema)
+
+
 def _encode_long(texts: DataFrame, model: Broadcast, chunk_chars: int) -> DataFrame:
     """``(row, tokens)`` for ``(row, text)``, each text worked on in chunks by many tasks."""
     reach = vocabulary(model.value).reach
-    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    cut = texts.select("row", marked.alias("text"), F.explode(F.sequence(F.lit(0), F.length("text").cast("int"), F.lit(chunk_chars))).alias("at"))
-    left = F.least("at", F.lit(reach))
-    chunks = cut.select(
-        "row",
-        "at",
-        F.substring("text", F.col("at") - left + 1, left).alias("before"),
-        F.substring("text", F.col("at") + 1, F.lit(chunk_chars)).alias("chunk"),
-        F.substring("text", F.col("at") + chunk_chars + 1, F.lit(reach)).alias("after"),
-    )
-    chunks = saved(chunks.repartition("row", "at"), "text-chunks")
-
-    def to_matrix(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+    def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch.column("row"), batch.column("text")):
+                for chunk in cut_text(text.as_py(), chunk_chars, reach):
+                    yield pa.RecordBatch.from_pylist([{"row": row.as_py()} | chunk], _CHUNK)
+
+    chunks = saved(texts.select("row", "text").mapInArrow(to_chunks, _as_ddl(_CHUNK)).repartition("row", "at"), "text-chunks")
+
+    def to_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary(model.value)
-        for frame in frames:
+        for r in (r for batch in batches for r in batch.to_pylist()):
             rows = [
-                (r.row, r.at, *enter, *leave, weight)
-                for r in frame.itertuples()
-                for enter, row in transfer(v, r.before, r.chunk, r.after).items()
+                {"row": r["row"], "at": r["at"], "enter": enter[0], "enter_by": enter[1], "leave": leave[0], "leave_by": leave[1], "weight": weight}
+                for enter, row in transfer(v, r["before"], r["chunk"], r["after"]).items()
                 for leave, weight in row.items()
             ]
-            yield pd.DataFrame(rows, columns=["row", "at", "enter", "enter_by", "leave", "leave_by", "weight"])
+            yield pa.RecordBatch.from_pylist(rows, _ENTRY)
 
-    entries = chunks.mapInPandas(to_matrix, "row bigint, at int, enter string, enter_by int, leave string, leave_by int, weight double")
+    entries = chunks.mapInArrow(to_matrix, _as_ddl(_ENTRY))
 
-    def to_states(frame: pd.DataFrame) -> pd.DataFrame:
+    def to_states(table: pa.Table) -> pa.Table:
         matrices: dict[int, Matrix] = {}
-        for r in frame.sort_values("at").itertuples():
-            matrices.setdefault(r.at, {}).setdefault((r.enter, r.enter_by), {})[r.leave, r.leave_by] = r.weight
+        rows = table.sort_by("at").to_pylist()
+        for r in rows:
+            matrices.setdefault(r["at"], {}).setdefault((r["enter"], r["enter_by"]), {})[r["leave"], r["leave_by"]] = r["weight"]
         leaves = states_at_cuts(list(matrices.values()))
         enters = [BEGIN, *leaves[:-1]]
-        rows = [(frame["row"].iloc[0], at, *e, *x) for at, e, x in zip(matrices, enters, leaves)]
-        return pd.DataFrame(rows, columns=["row", "at", "enter", "enter_by", "leave", "leave_by"])
+        found = [
+            {"row": rows[0]["row"], "at": at, "enter": e[0], "enter_by": e[1], "leave": x[0], "leave_by": x[1]}
+            for at, e, x in zip(matrices, enters, leaves)
+        ]
+        return pa.Table.from_pylist(found, _STATES)
 
-    states = entries.groupBy("row").applyInPandas(to_states, "row bigint, at int, enter string, enter_by int, leave string, leave_by int")
+    states = entries.groupBy("row").applyInArrow(to_states, _as_ddl(_STATES))
 
-    def to_ids(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary(model.value)
-        for frame in frames:
-            ids = [backtrace(v, r.chunk, r.after, (r.enter, r.enter_by), (r.leave, r.leave_by)) for r in frame.itertuples()]
-            yield pd.DataFrame({"row": frame["row"], "at": frame["at"], "ids": ids})
+        for r in (r for batch in batches for r in batch.to_pylist()):
+            ids = backtrace(v, r["chunk"], r["after"], (r["enter"], r["enter_by"]), (r["leave"], r["leave_by"]))
+            yield pa.RecordBatch.from_pylist([{"row": r["row"], "at": r["at"], "ids": ids}], _PART)
 
-    parts = chunks.join(states, ["row", "at"]).mapInPandas(to_ids, "row bigint, at int, ids array<int>")
+    parts = chunks.join(states, ["row", "at"]).mapInArrow(to_ids, _as_ddl(_PART))
     listed = F.array_sort(F.collect_list(F.struct("at", "ids")))
     return parts.groupBy("row").agg(F.flatten(listed["ids"]).alias("tokens"))
 

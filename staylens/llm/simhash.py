@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components
-from staylens.llm.tables import saved
+from staylens.llm.tables import free_name, saved
 
 BITS = 64
 HASH_SEED = 42
@@ -121,8 +121,9 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     Every row is a document of its own, whether its id is missing or repeated.
     One without an id stays only if no document of its group has one.
     """
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("_row").alias("row"))
-    groups = near_duplicates(rows.select(key.alias("_key"), text), "_key", text, shingle, radius)
-    kept = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    number = free_name(docs, "_row")
+    rows = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col(number).alias("row"))
+    groups = near_duplicates(rows.select(key.alias("_key"), F.col(text).alias("_text")), "_key", "_text", shingle, radius)
+    kept = groups.filter("doc_id.row = component_id.row").select(F.col("doc_id.row").alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)

@@ -21,6 +21,14 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with underscores added if the table has a column of that name; Spark ignores case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def join_spread(many: DataFrame, one: DataFrame, key: str, spread: int = 16) -> DataFrame:
     """Inner join of many rows per key with one row per key, each key dealt over ``spread`` tasks.
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 """Bytes worked on at once; it bounds the size of per-byte arrays."""
 
 _BYTES = np.arange(256)
