@@ -9,9 +9,9 @@ document's fingerprints are joined with those of the benchmark, and each hit is
 extended to the full windows around it, which are compared in turn.
 
 The benchmark's fingerprints travel to the tasks that read the documents, so
-documents are never shuffled.  Their number is checked first: a benchmark of
-more than ``block_words`` words is worked through in blocks of items, each
-against all documents.
+documents are never shuffled.  Spark tasks build them in blocks of about
+``block_bytes`` of item text.  Blocks are worked through one after another, each
+against all documents, so the memory needed doesn't grow with the benchmark.
 
 Defined results: a null text has no words; a document without words is clean;
 items without words occur nowhere; an item shorter than ``window`` is one
@@ -21,7 +21,10 @@ id are ignored; an empty benchmark leaves every document clean.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm import words as W
+from staylens.llm.tables import saved
 
 HITS = "struct<n_words: bigint, hit_words: array<struct<start: bigint, stop: bigint>>, items: array<string>>"
 
@@ -101,9 +105,9 @@ def winnowed(words: W.Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(chosen), grams
 
 
-def index_items(texts: list[str | None], window: int) -> list[WindowIndex]:
+def index_items(texts: pa.Array, window: int) -> list[WindowIndex]:
     """An index for each window length that the items need."""
-    data, bounds = W.text_bytes(pa.array(texts, pa.string()))
+    data, bounds = W.text_bytes(texts)
     words = W.find_words(data, bounds, W.ALPHANUMERIC, W.LOWERED_CODES)
     count = np.diff(words.rows)
     built = []
@@ -117,18 +121,20 @@ def index_items(texts: list[str | None], window: int) -> list[WindowIndex]:
     return built
 
 
-def _item_blocks(benchmark: DataFrame, item_id: str, text: str, block_words: int) -> Iterator[list[tuple[str, str]]]:
-    """The items in blocks of about ``block_words`` words, streamed one partition at a time."""
-    held, size = [], 0
-    named = benchmark.select(F.col(item_id).cast("string"), F.col(text)).filter(F.col(item_id).isNotNull())
-    for key, value in named.toLocalIterator():
-        held.append((key, value))
-        size += len((value or "").split()) + 1
-        if size >= block_words:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+def index_blocks(benchmark: DataFrame, window: int, item_id: str, text: str, block_bytes: int) -> Iterator[tuple[list[WindowIndex], list[str]]]:
+    """The indexes and item ids of one block after another; only hashes and ids reach the driver."""
+    items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.coalesce(text, F.lit("")).alias("text")).filter("id IS NOT NULL")
+    size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    blocks = -(-size // block_bytes)
+
+    def build(table: pa.Table) -> pa.Table:
+        built = index_items(table.column("text").combine_chunks(), window), table.column("id").to_pylist()
+        return pa.table({"packed": [pickle.dumps(built)]})
+
+    spread = F.pmod(F.xxhash64("id", "text"), F.lit(max(1, blocks)))
+    packed = items.withColumn("block", spread).groupBy("block").applyInArrow(build, "packed binary")
+    for row in saved(packed, "benchmark-index").toLocalIterator():
+        yield pickle.loads(row["packed"])
 
 
 def _leaks(indexes: list[WindowIndex], ids: list[str], column: pa.Array) -> pa.Array:
@@ -171,36 +177,6 @@ def _leak_column(shared: Broadcast, text: Column) -> Column:
     return leaks(text)
 
 
-def leak_columns(
-    benchmark: DataFrame,
-    text: Column,
-    window: int = 10,
-    item_id: str = "item_id",
-    item_text: str = "text",
-    block_words: int = 2_000_000,
-) -> Column:
-    """A struct column for ``text``: ``n_words``, ``hit_words`` (runs of word places) and ``items``.
-
-    One block of the benchmark is held in memory at a time per task; the
-    results of several blocks are merged within the row.
-    """
-    spark = benchmark.sparkSession
-    results = []
-    for block in _item_blocks(benchmark, item_id, item_text, block_words):
-        ids = [key for key, _ in block]
-        indexes = index_items([value for _, value in block], window)
-        results.append(_leak_column(spark.sparkContext.broadcast((indexes, ids)), text))
-    if not results:
-        return _leak_column(spark.sparkContext.broadcast(([], [])), text)
-    if len(results) == 1:
-        return results[0]
-    return F.struct(
-        results[0]["n_words"].alias("n_words"),
-        merged_runs(F.flatten(F.array(*[r["hit_words"] for r in results]))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[r["items"] for r in results])))).alias("items"),
-    )
-
-
 def merged_runs(runs: Column) -> Column:
     """Overlapping or touching runs joined, in order."""
 
@@ -225,11 +201,27 @@ def hit_count(runs: Column) -> Column:
     return F.aggregate(runs, F.lit(0).cast("long"), lambda total, run: total + run["stop"] - run["start"])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``items``, ``hit_words``, ``contaminated``."""
-    found = docs.select(F.col(doc_id), leak_columns(benchmark, F.col(text), window).alias("leak"))
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    block_bytes: int = 16 << 20,
+) -> DataFrame:
+    """Per document: ``doc_id``, ``n_words``, ``n_hit``, ``items``, ``hit_words`` (runs of word places), ``contaminated``."""
+    context = docs.sparkSession.sparkContext
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    blocks = index_blocks(benchmark, window, item_id, item_text, block_bytes)
+    first, second = next(blocks, ([], [])), next(blocks, None)
+    if second is None:
+        found = named.select("doc_id", _leak_column(context.broadcast(first), F.col("text")).alias("leak"))
+    else:
+        found = _leaks_by_block(named, chain([first, second], blocks))
     return found.select(
-        doc_id,
+        F.col("doc_id").alias(doc_id),
         "leak.n_words",
         hit_count(F.col("leak.hit_words")).alias("n_hit"),
         "leak.items",
@@ -238,6 +230,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10, doc_id:
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
+def _leaks_by_block(docs: DataFrame, blocks: Iterator[tuple[list[WindowIndex], list[str]]]) -> DataFrame:
+    """``(doc_id, leak)``, with each block's finds saved before the next block is held in memory."""
+    context = docs.sparkSession.sparkContext
+    rows = saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    parts = []
+    for n, block in enumerate(blocks):
+        shared = context.broadcast(block)
+        leaks = rows.select("row", _leak_column(shared, F.col("text")).alias("leak"))
+        # The first block's part has every document, the others only those in which they occur.
+        parts.append(saved(leaks if n == 0 else leaks.filter(F.size("leak.items") > 0), "leaks"))
+        shared.destroy()
+    merged = reduce(DataFrame.union, parts).groupBy("row").agg(
+        F.first("leak.n_words").alias("n_words"),
+        merged_runs(F.flatten(F.collect_list("leak.hit_words"))).alias("hit_words"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("leak.items")))).alias("items"),
+    )
+    return rows.select("doc_id", "row").join(merged, "row").select("doc_id", F.struct("n_words", "hit_words", "items").alias("leak"))
+
+
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    text: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    block_bytes: int = 16 << 20,
+) -> DataFrame:
     """The documents in which no benchmark window occurs, all columns kept."""
-    return docs.filter(F.size(leak_columns(benchmark, F.col(text), window)["items"]) == 0)
+    context = docs.sparkSession.sparkContext
+    clean = docs
+    for n, block in enumerate(index_blocks(benchmark, window, item_id, item_text, block_bytes)):
+        # What one block leaves is saved before the next one is held in memory.
+        clean = saved(clean, "clean-documents") if n else clean
+        clean = clean.filter(F.size(_leak_column(context.broadcast(block), F.col(text))["items"]) == 0)
+    return clean

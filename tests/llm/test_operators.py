@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from zlib import crc32
 
 import numpy as np
@@ -45,6 +46,42 @@ def test_leaks_cover_windows_and_short_items(spark, texts):
     assert [(r.n_words, r.n_hit, r["items"]) for r in rows] == [(12, 11, ["a"]), (3, 2, ["b"]), (8, 0, []), (0, 0, []), (0, 0, [])]
 
 
+def leaks_in_plain_python(docs, items, window):
+    """Per document: words, words hit and the items that occur, by comparing every window with every place."""
+
+    def words(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+    found = []
+    for text in docs:
+        own, hit, names = words(text), set(), set()
+        for name, item in items:
+            asked = words(item)
+            size = min(window, len(asked))
+            for i in range(len(asked) - size + 1) if size and name is not None else ():
+                for at in range(len(own) - size + 1):
+                    if own[at : at + size] == asked[i : i + size]:
+                        hit |= set(range(at, at + size))
+                        names.add(name)
+        found.append((len(own), len(hit), sorted(names)))
+    return found
+
+
+@pytest.mark.parametrize("block_bytes", [16 << 20, 120])
+def test_leaks_equal_comparing_all_windows(spark, texts, block_bytes):
+    random.seed(6)
+    few = ["the", "Rain", "in", "spain", "é7"]
+    items = [(f"i{i}", " ".join(random.choices(few, k=random.choice([0, 2, 5, 9])))) for i in range(20)]
+    items += [(None, "the rain"), ("i3", "in in in the the"), ("none", None)]
+    docs = [" ".join(random.choices(few, k=random.randint(0, 60))) for _ in range(60)] + [None, "", "the"]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    found = decontamination.find_leaks(texts(docs), bench, window=5, block_bytes=block_bytes).orderBy("doc_id").collect()
+    expected = leaks_in_plain_python(docs, items, 5)
+    assert [(r.n_words, r.n_hit, r["items"]) for r in found] == expected
+    clean = decontamination.drop_contaminated(texts(docs), bench, window=5, block_bytes=block_bytes).collect()
+    assert {r.doc_id for r in clean} == {i for i, (_, hit, _) in enumerate(expected) if not hit}
+
+
 def test_near_duplicates_link_chains_and_equal_texts(spark, odd_texts):
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicates(odd_texts).collect()}
     assert groups[8] == groups[7] == 7 and groups[0] == groups[1] == groups[2] == 0
