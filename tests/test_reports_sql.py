@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from staylens.plans import deliveries, job_runs, learning, loading, reports, steps
+from staylens.plans import deliveries, job_runs, journeys, learning, loading, reports, steps
 
 TABLES = ["search_log", "search_log_text", "search_log_loose", "search_log_test"]
 
@@ -36,6 +36,12 @@ CASES = [
     (reports.segment_top_hotels_one_pass, reports.SEGMENT_TOP_HOTELS_ONE_PASS_SQL),
     (reports.destination_booking_funnel, reports.DESTINATION_BOOKING_FUNNEL_SQL),
     (reports.hotel_cluster_popularity, reports.HOTEL_CLUSTER_POPULARITY_SQL),
+    (journeys.hotels_searched_together, journeys.HOTELS_SEARCHED_TOGETHER_SQL),
+    (journeys.user_search_sessions, journeys.USER_SEARCH_SESSIONS_SQL),
+    (journeys.last_other_hotel_before_booking, journeys.LAST_OTHER_HOTEL_BEFORE_BOOKING_SQL),
+    (journeys.bookings_after_return, journeys.BOOKINGS_AFTER_RETURN_SQL),
+    (journeys.peak_rooms_in_use, journeys.PEAK_ROOMS_IN_USE_SQL),
+    (journeys.monthly_user_retention, journeys.MONTHLY_USER_RETENTION_SQL),
     (reports.log_row_count, reports.LOG_ROW_COUNT_SQL),
     (reports.log_repeat_summary, reports.LOG_REPEAT_SUMMARY_SQL),
     (loading.working_columns_projection, loading.WORKING_COLUMNS_PROJECTION_SQL),
