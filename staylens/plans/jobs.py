@@ -194,9 +194,14 @@ def export_table_csv(spark: SparkSession, input_path: str, output: str, single_f
     large tables so every partition writes its own part in parallel.  Fails if
     ``output`` exists.  Every text value survives, white space, quotes and line
     breaks included.  Returns the written rows as string columns.
+
+    In a table of one column a null would be an empty line, which readers of
+    CSV skip, so such a table is refused before anything is written.
     """
     _refuse_existing(spark, output)
     table = binary_columns_as_text(spark.read.parquet(input_path))
+    if len(table.columns) == 1 and not table.filter(F.col(f"`{table.columns[0]}`").isNull()).isEmpty():
+        raise ValueError("nulls in a table of one column would be lost as empty lines")
     preview(table)
     if single_file:
         write_single_csv(table, output, options=LOSSLESS_OPTIONS)

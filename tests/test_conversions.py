@@ -108,8 +108,8 @@ def test_strict_dates(spark):
 
 
 def test_strict_timestamps(spark):
-    values = ["2014-08-11 07:46:59", "2014-08-11T07:46:59", "2014-02-30 01:00:00", "2014-08-11 24:00:00", "2014-08-11 07:46:60", None]
-    expected = [dt.datetime(2014, 8, 11, 7, 46, 59), None, None, None, None, None]
+    values = ["2013-11-20 07:46:59", "2013-11-20T07:46:59", "2014-02-30 01:00:00", "2013-11-20 24:00:00", "2013-11-20 07:46:60", None]
+    expected = [dt.datetime(2013, 11, 20, 7, 46, 59), None, None, None, None, None]
     assert convert(spark, values, T.StringType(), strict_timestamp_ntz) == expected
 
 

@@ -66,7 +66,7 @@ def test_couples_job_ignores_booking_column_and_order(spark, tmp_path):
 
 def test_couples_job_fails_on_any_bad_value_and_writes_nothing(spark, tmp_path):
     # Made-up bad values for the test; one sits on a row the couples filter would drop.
-    rows = SAMPLE + [(0, 1, " 2 ", 66, 2, 50, 628), (0, 1, 0, 66, 2, 50, None), (0, 1, 0, "1e2", 2, 50, 7)]
+    rows = SAMPLE + [(1, 4, "two", 30, 5, 12, 204), (0, 3, 2, 31, 5, 12, None), (0, 2, 1, "3O", 5, 13, 8)]
     src = sample_csv(str(tmp_path / "in"), rows)
     out = str(tmp_path / "out")
     with pytest.raises(InvalidInputError) as err:
@@ -118,7 +118,7 @@ def test_domestic_job_without_booking_column_names_it(spark, tmp_path):
 
 
 def test_domestic_job_rejects_text_and_wide_types(spark, tmp_path):
-    rows = SAMPLE[:3] + [(1, 2, 0, 66, 2, 50, 4000000000), (1, "two", 0, 66, 2, 50, 628)]
+    rows = [(0, 4, 1, 30, 5, 12, 2**31), (0, "a few", 1, 30, 5, 12, 204)]
     with pytest.raises(InvalidInputError) as err:
         jobs.domestic_top_country_job(spark, sample_csv(str(tmp_path / "in"), rows), str(tmp_path / "out"))
     assert set(err.value.problems) == {"hotel_market", "srch_adults_cnt"}
@@ -126,7 +126,7 @@ def test_domestic_job_rejects_text_and_wide_types(spark, tmp_path):
 
 
 def test_domestic_job_rejects_empty_values(spark, tmp_path):
-    rows = SAMPLE[:3] + [(1, 2, 0, 66, None, 50, 628)]
+    rows = SAMPLE[:3] + [(0, 3, 2, 31, None, 12, 204)]
     with pytest.raises(InvalidInputError) as err:
         jobs.domestic_top_country_job(spark, sample_csv(str(tmp_path / "in"), rows), str(tmp_path / "out"))
     assert list(err.value.problems) == ["hotel_continent"]
@@ -138,16 +138,17 @@ def typed_log(spark, make_log, folder, rows):
 
 
 def test_families_job_from_typed_parquet(spark, make_log, tmp_path):
-    rows = [(0, 2, 2, 66, 2, 50, 628), (2, 2, 1, 66, 2, 50, 675), (-1, 2, 1, 66, 2, 50, 675), (1, 2, 1, 66, 2, 50, 700)]
+    # Ten families look at each of six hotels; in hotel ``n`` the first ``n`` of them book.
+    rows = [(int(family < n), 1, 2, 30, 5, 12, 200 + n) for n in range(6) for family in range(10)]
     src = typed_log(spark, make_log, str(tmp_path / "in"), rows)
     out = str(tmp_path / "out")
     result = jobs.families_unbooked_top_hotels_job(spark, src, out)
-    assert data_lines(out)[1] == ["2,50,675,2", "2,50,628,1"]
-    assert result.count() == 2
+    assert data_lines(out)[1] == ["5,12,200,10", "5,12,201,9", "5,12,202,8"]
+    assert result.count() == 3
 
 
 def test_families_job_rejects_nulls_and_wide_types(spark, make_log, tmp_path):
-    rows = [(0, 2, 2, 66, 2, 50, 628), (0, 2, 1, 66, 2, 50, 675)]
+    rows = [(0, 3, children, 30, 5, 12, 204) for children in range(4)]
     wide = make_log(rows).withColumn("hotel_market", F.col("hotel_market").cast("long"))
     wide.write.parquet(str(tmp_path / "wide"))
     with pytest.raises(InvalidInputError) as err:
@@ -161,7 +162,7 @@ def test_families_job_rejects_nulls_and_wide_types(spark, make_log, tmp_path):
 
 
 def test_loose_job_matches_typed_job(spark, make_log, tmp_path):
-    rows = [(i % 3 - 1, 2, i % 4, 66, i % 2, 50, 600 + i % 5) for i in range(60)]
+    rows = [(i % 5 - 2, 1 + i % 2, i % 3, 30, 3 + i % 4, 12, i * i % 7) for i in range(84)]
     typed = make_log(rows)
     typed.write.parquet(str(tmp_path / "typed"))
     loose = (
@@ -180,7 +181,7 @@ def test_loose_job_matches_typed_job(spark, make_log, tmp_path):
 
 
 def test_loose_job_fails_on_unconvertible_text(spark, make_log, tmp_path):
-    bad = make_log([(0, 2, 1, 66, 2, 50, 628)]).withColumn("hotel_market", F.lit("1e2"))
+    bad = make_log([(0, 1, 3, 30, 5, 12, 204)]).withColumn("hotel_market", F.lit("ocean view"))
     bad.write.parquet(str(tmp_path / "in"))
     with pytest.raises(InvalidInputError) as err:
         jobs.families_unbooked_loose_job(spark, str(tmp_path / "in"), str(tmp_path / "out"))
@@ -188,7 +189,7 @@ def test_loose_job_fails_on_unconvertible_text(spark, make_log, tmp_path):
 
 
 def test_export_writes_every_row_to_one_file(spark, make_log, tmp_path):
-    log = make_log([(0, 2, 0, 66, 2, 50, 628)] * 3 + [(1, 1, 1, 50, 2, 50, 7)], partitions=3)
+    log = make_log([(int(adults == 4), adults, 0, 30, 5, 12, 204) for adults in range(1, 5)], partitions=3)
     log = log.withColumn("orig_destination_distance", F.when(F.col("is_booking") == 1, None).otherwise(0.1 + 0.2))
     log.write.parquet(str(tmp_path / "in"))
     out = str(tmp_path / "out")
@@ -203,7 +204,7 @@ def test_export_writes_every_row_to_one_file(spark, make_log, tmp_path):
 
 
 def test_parallel_export_keeps_all_rows(spark, make_log, tmp_path):
-    make_log([(0, 2, 0, 66, 2, 50, m) for m in range(40)], partitions=4).write.parquet(str(tmp_path / "in"))
+    make_log([(0, 1, 0, 30, 5, 12, m) for m in range(40)], partitions=4).write.parquet(str(tmp_path / "in"))
     back = jobs.export_table_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), single_file=False)
     files, lines = data_lines(str(tmp_path / "out"))
     assert len(files) >= 2 and len(lines) == 40 and back.count() == 40
@@ -227,7 +228,7 @@ def test_refresh_and_publish_keeps_both_on_bad_input(spark, tmp_path):
     out, target = str(tmp_path / "out"), str(tmp_path / "target")
     jobs.refresh_and_publish(spark, good, out, target)
     before = (data_lines(out)[1], data_lines(target)[1])
-    bad = sample_csv(str(tmp_path / "bad"), SAMPLE + [(0, 2, 0, 66, 2, 50, "x")])
+    bad = sample_csv(str(tmp_path / "bad"), SAMPLE + [(0, 1, 0, 30, 5, 12, "x")])
     with pytest.raises(InvalidInputError):
         jobs.refresh_and_publish(spark, bad, out, target)
     assert (data_lines(out)[1], data_lines(target)[1]) == before
@@ -291,3 +292,13 @@ def test_domestic_job_rejects_digits_of_other_scripts(spark, tmp_path):
 def test_jobs_refuse_an_empty_ranking(spark, tmp_path):
     with pytest.raises(ValueError, match="at least 1"):
         jobs.couples_top_hotels_job(spark, sample_csv(str(tmp_path / "in")), str(tmp_path / "out"), k=0)
+
+
+def test_export_refuses_nulls_that_would_be_empty_lines(spark, tmp_path):
+    for name, values in (("whole", ["x", ""]), ("holes", ["x", None])):
+        spark.createDataFrame([(v,) for v in values], "`a b` string").write.parquet(str(tmp_path / name))
+    found = jobs.export_table_csv(spark, str(tmp_path / "whole"), str(tmp_path / "one")).collect()
+    assert sorted(r[0] for r in found) == ["", "x"]
+    with pytest.raises(ValueError):
+        jobs.export_table_csv(spark, str(tmp_path / "holes"), str(tmp_path / "two"))
+    assert not os.path.exists(str(tmp_path / "two"))

@@ -79,22 +79,22 @@ def test_overwrite_replaces_leftovers(spark, tmp_path):
     out = tmp_path / "o"
     out.mkdir()
     (out / "leftover.csv").write_text("9,9,9,9\n")
-    df = ranking(spark, [(2, 50, 628, 2)])
-    overwrite_csv(df, str(out))
-    overwrite_csv(df, str(out))
+    for run in range(3):
+        overwrite_csv(ranking(spark, [(run, country, 1, 10 * run) for country in range(run + 1)]), str(out))
     assert not (out / "leftover.csv").exists()
-    assert lines_of(str(out)) == ["2,50,628,2"]
+    assert sorted(lines_of(str(out))) == ["2,0,1,20", "2,1,1,20", "2,2,1,20"]
 
 
 def test_publish_copy_replaces_target_and_keeps_source(spark, tmp_path):
     source, target = str(tmp_path / "src"), str(tmp_path / "dst")
-    write_csv_dir(ranking(spark, [(2, 50, 628, 2), (2, 50, 675, 1)]), source)
+    weekly = [(5, 12, market, 1000 // market) for market in range(1, 26)]
+    write_csv_dir(ranking(spark, weekly), source)
     os.makedirs(target)
     with open(os.path.join(target, "old.csv"), "w") as fh:
         fh.write("1,1,1,1\n")
     before = lines_of(source)
     rows = publish_copy(spark, source, target, HOTEL_RANKING_SCHEMA).collect()
-    assert sorted(tuple(r) for r in rows) == [(2, 50, 628, 2), (2, 50, 675, 1)]
+    assert sorted(tuple(r) for r in rows) == weekly
     assert lines_of(source) == before
     assert not os.path.exists(os.path.join(target, "old.csv"))
 
@@ -122,7 +122,7 @@ def test_default_file_system_is_the_same_place_without_its_name(spark):
 
 
 def test_deliver_once_reads_input_once_and_releases(spark, tmp_path):
-    df = ranking(spark, [(2, 50, 628, 2)]).withColumn("popularity", F.col("popularity") + 0)
+    df = ranking(spark, [(n, n, n, n) for n in range(6)]).filter(F.col("popularity") % 2 == 1)
     seen = []
 
     def failing_sink(held):
@@ -131,22 +131,22 @@ def test_deliver_once_reads_input_once_and_releases(spark, tmp_path):
 
     with pytest.raises(RuntimeError):
         deliver_once(df, [lambda held: seen.append(held.count()), failing_sink])
-    assert seen == [1, True]
+    assert seen == [3, True]
     assert not df.is_cached
 
 
 def test_console_prints_nested_key(spark, capsys):
-    print_nested_ranking(ranking(spark, [(2, 50, 628, 2)]))
+    print_nested_ranking(ranking(spark, [(6, 204, 9, 77)]))
     printed = capsys.readouterr().out
-    assert "hotel_id" in printed and "{2, 50, 628}" in printed
+    assert "hotel_id" in printed and "{6, 204, 9}" in printed
 
 
 def test_print_rows_lays_out_a_table(capsys):
     from staylens.sinks.console import print_nested_rows
 
-    print_nested_rows(["hotel_continent", "hotel_country", "hotel_market", "popularity"], [(2, 50, 628, 2), (2, 50, 675, None)])
+    print_nested_rows(["hotel_continent", "hotel_country", "hotel_market", "popularity"], [(0, 7, 1234, None), (6, 204, 9, 31000)])
     lines = capsys.readouterr().out.splitlines()
     assert lines[0] == lines[2] == lines[-1]
     assert lines[1].split("|")[1:3] == ["    hotel_id", "popularity"]
-    assert lines[3].split("|")[1:3] == ["{2, 50, 628}", "         2"]
-    assert lines[4].split("|")[1:3] == ["{2, 50, 675}", "      NULL"]
+    assert lines[3].split("|")[1:3] == ["{0, 7, 1234}", "      NULL"]
+    assert lines[4].split("|")[1:3] == [" {6, 204, 9}", "     31000"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staylens.operators import segments as seg
 from staylens.operators.records import accepted_rows
 from staylens.schema import HOTEL_KEY, LOG_COLUMNS, TEXT_LOG_SCHEMA
-from staylens.streaming import counts, ingest, sources
+from staylens.streaming import counts, ingest, matches, sources
 
 
 def rows_of(df):
@@ -103,14 +103,14 @@ def write_text_csv(path, rows):
 
 # A made-up text log row for the test; some batches corrupt it on purpose.
 GOOD = {
-    "date_time": "2014-08-11 07:46:59",
+    "date_time": "2013-11-20 21:05:38",
     "is_booking": "0",
-    "srch_adults_cnt": "2",
-    "srch_children_cnt": "0",
-    "user_location_country": "66",
-    "hotel_continent": "2",
-    "hotel_country": "50",
-    "hotel_market": "628",
+    "srch_adults_cnt": "4",
+    "srch_children_cnt": "3",
+    "user_location_country": "30",
+    "hotel_continent": "5",
+    "hotel_country": "12",
+    "hotel_market": "204",
     "hotel_cluster": "1",
 }
 
@@ -151,3 +151,23 @@ def test_families_top_is_republished_after_each_run(spark, make_log, tmp_path):
         query.awaitTermination()
         published = spark.read.parquet(out + "/top").orderBy(F.desc("popularity"), *HOTEL_KEY).collect()
         assert [tuple(r) for r in published] == [tuple(r) for r in seg.families_unbooked_top_hotels(seen).collect()]
+
+
+def test_bookings_meet_their_searches_across_a_restart(spark, make_log, tmp_path):
+    """A search two weeks, one exactly thirty days and one longer before a booking; the searches arrive last or twice."""
+    noon = dt.datetime(2014, 5, 31, 12)
+
+    def search(days, hotel=204):
+        return make_log([(0, 2, 0, 30, 5, 12, hotel)], date_time=noon - dt.timedelta(days=days))
+
+    booking = make_log([(1, 2, 0, 30, 5, 12, 204)], date_time=noon)
+    arrivals = [search(31), search(30), booking, search(14).union(search(14)), search(2, hotel=7), search(-1)]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for first, last in ((0, 3), (3, 6)):
+        for i in range(first, last):
+            land(arrivals[i], landing, f"chunk-{i}")
+        events = sources.arriving_log(spark, f"{landing}/*", max_files_per_trigger=1)
+        matches.maintain_booking_search_matches(events, out, str(tmp_path / "ck")).awaitTermination()
+    found = spark.read.schema(matches.MATCH_SCHEMA).parquet(out).collect()
+    assert sorted((r.booking_time - r.search_time).days for r in found) == [14, 14, 30]
+    assert {r.hotel_market for r in found} == {204}

@@ -72,14 +72,14 @@ def test_strict_columns_mark_every_row_booked(spark):
 
 
 def test_projection_by_name(spark, make_log):
-    log = make_log([(1, 2, 0, 66, 2, 50, 628)])
+    log = make_log([(flag, 1 + flag, 4, 30 + flag, 5, 12, 204) for flag in range(3)], partitions=1)
     shuffled = log.select(*reversed(log.columns)).withColumn("extra", F.lit(1))
     assert working_columns(shuffled).collect() == working_columns(log).collect()
     assert working_columns(log).columns == WORKING_COLUMNS
 
 
 def test_type_check_accepts_narrow_ints_only(spark, make_log):
-    log = make_log([(1, 2, 0, 66, 2, 50, 628)])
+    log = make_log([])
     require_narrow_int_types(log.withColumn("hotel_market", F.col("hotel_market").cast("short")), WORKING_COLUMNS)
     for wide in ("long", "double", "string"):
         with pytest.raises(InvalidInputError):
@@ -87,12 +87,12 @@ def test_type_check_accepts_narrow_ints_only(spark, make_log):
 
 
 def test_null_check_names_columns(spark, make_log):
-    log = make_log([(1, 2, 0, 66, 2, 50, 628), (1, 2, 0, 66, 2, 50, 628)])
+    log = make_log([(0, 5, 1, 30, 5, country, 204) for country in range(12, 19)])
     assert_valid(log, typed_checks(WORKING_COLUMNS))
-    with_null = log.withColumn("hotel_country", F.lit(None).cast("int"))
+    with_null = log.withColumn("hotel_country", F.expr("nullif(greatest(hotel_country, 17), 17)"))
     with pytest.raises(InvalidInputError) as err:
         assert_valid(with_null, typed_checks(WORKING_COLUMNS))
-    assert err.value.problems == {"hotel_country": "2 missing, 0 invalid"}
+    assert err.value.problems == {"hotel_country": "6 missing, 0 invalid"}
 
 
 def test_strict_text_check_separates_missing_and_invalid(spark):
@@ -121,9 +121,9 @@ def test_quarantine_split(spark):
 
 
 def test_lenient_columns_keep_row_count(spark, make_log):
-    log = make_log([(1, 2, 0, 66, 2, 50, 628)] * 3).withColumn("hotel_market", F.lit("7.99"))
-    out = lenient_working_columns(log).collect()
-    assert len(out) == 3 and {r["hotel_market"] for r in out} == {7}
+    log = make_log([(0, 5, 1, 30, 5, 12, market) for market in (204, 31, 8)])
+    loose = log.withColumn("hotel_market", F.format_string("+%d.%d", "hotel_market", F.lit(75)))
+    assert sorted(r["hotel_market"] for r in lenient_working_columns(loose).collect()) == [8, 31, 204]
 
 
 def test_quarantine_load_refuses_existing_output(spark, tmp_path):
