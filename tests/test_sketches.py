@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 from collections import Counter
@@ -10,6 +11,7 @@ import duckdb
 import pytest
 
 from staylens.functions import predicates as P
+from staylens.operators import activity
 from staylens.operators.sketches import approx_distinct_by, approx_top_k, heavy_hitters
 from staylens.plans import sketches
 from staylens.schema import HOTEL_KEY
@@ -138,3 +140,27 @@ def test_stay_profile_medians_within_rank_error(spark, data_root):
         assert n == len(stays)
         assert within_rank_error(stays, stay)
         assert within_rank_error(aheads, ahead)
+
+
+def test_users_of_any_range_of_days_are_close(spark, data_root):
+    """Ranges of all lengths, also those that begin before the log, against exact distinct counts."""
+    folder = os.path.join(data_root, "sf0.01")
+    found = {(r.last_day, r.days): r.users for r in sketches.active_users_any_days(spark, folder).collect()}
+    exact = duckdb.sql(f"""
+        WITH seen AS (SELECT DISTINCT CAST(date_time AS DATE) AS day, user_id FROM '{folder}/search_log.parquet'),
+        ranges AS (SELECT DISTINCT day AS last_day, unnest([1, 7, 30, 365]) AS days FROM seen)
+        SELECT last_day, days, COUNT(DISTINCT user_id) FROM ranges JOIN seen ON day <= last_day AND day > last_day - days GROUP BY ALL
+    """).fetchall()
+    assert set(found) == {(day, days) for day, days, _ in exact}
+    close = [abs(found[day, days] - users) <= 0.05 * users for day, days, users in exact]
+    assert sum(close) >= 0.95 * len(close) and min(found.values()) >= 1
+
+
+def test_days_without_searches_count_in_a_range(spark, make_log, tmp_path):
+    log = make_log([(0, 2, 0, 30, 5, 12, 204)], date_time=dt.datetime(2014, 1, 1, 9), user_id=1)
+    log = log.union(make_log([(0, 2, 0, 30, 5, 12, 204)], date_time=dt.datetime(2014, 1, 6, 9), user_id=2))
+    activity.store_daily_users(log, str(tmp_path / "days"))
+    found = activity.active_users(spark, str(tmp_path / "days"), (1, 5, 6)).collect()
+    assert sorted((r.last_day.day, r.days, r.users) for r in found) == [(1, 1, 1), (1, 5, 1), (1, 6, 1), (6, 1, 1), (6, 5, 1), (6, 6, 2)]
+    activity.store_daily_users(log.limit(0), str(tmp_path / "none"))
+    assert activity.active_users(spark, str(tmp_path / "none")).collect() == []
