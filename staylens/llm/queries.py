@@ -27,7 +27,7 @@ from staylens.llm import (
     warc,
 )
 from staylens.llm.statistics import text_statistics
-from staylens.llm.tables import saved
+from staylens.llm.tables import free_name, saved
 from staylens.session import fresh_location
 
 
@@ -126,18 +126,19 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents written to eight equal shards along a curve over language, source, size and id, and read back."""
     docs = read(spark, data_dir, "documents")
     text = F.coalesce("text", F.lit(""))
-    measures = {"size": (F.octet_length(text) + 1).cast("bigint"), "text_crc32": F.crc32(text)}
-    sharded = sharding.hilbert_shards(
-        docs.withColumns(measures), ["lang", "source", "size", "doc_id"], 8, ["doc_id", "text_crc32"]
-    ).drop(*measures)
+    size, checksum = (free_name(docs, name) for name in ("size", "text_crc32"))
+    measured = docs.withColumns({size: (F.octet_length(text) + 1).cast("bigint"), checksum: F.crc32(text)})
+    shard, slot = sharding.shard_columns(measured)
+    sharded = sharding.hilbert_shards(measured, ["lang", "source", size, "doc_id"], 8, ["doc_id", checksum]).drop(size, checksum)
     location = fresh_location(spark, "shards")
-    sharding.write_shards(sharded, location)
+    sharding.write_shards(sharded, location, shard, slot)
     return spark.read.schema(sharded.schema).parquet(location).select(
         "doc_id",
-        *[value.alias(name) for name, value in measures.items()],
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
-        "shard",
-        "slot",
+        F.col(shard).alias("shard"),
+        F.col(slot).alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
 

@@ -10,6 +10,8 @@ Quantiles come from a mergeable sketch, whose size does not grow with the data.
 The sort is split at any row, also within a cell that holds much of the table.
 Nulls lie in the lowest cell.  Strings are placed by their first seven bytes.
 An empty table gives no rows; with fewer rows than shards some shards are empty.
+Added columns whose names are taken get underscores at their end, so input
+columns of any name survive.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.llm.tables import saved
+from staylens.llm.tables import free_name, saved
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -79,36 +81,41 @@ def curve_place(df: DataFrame, dimensions: Sequence[str], bits: int = 6, error:
 
 
 def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[str]) -> DataFrame:
-    """All rows and columns with ``shard`` (from 0) and ``slot``, the place within the shard (from 0).
+    """All rows and columns with ``shard`` (from 0) and ``slot``, the place within it (from 0).
 
     ``ties`` orders rows of one cell; rows equal in those columns too may trade places between runs.
     The sorted rows are saved as compressed files, since they may hold long texts.
     """
-    placed = df.withColumn("_place", curve_place(df, dimensions)).orderBy("_place", *ties).drop("_place")
-    part = F.spark_partition_id()
-    at = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
-    runs = saved(placed.withColumns({"_part": part, "_at": at}), "sorted-rows")
+    place, part, at, begin = (free_name(df, name) for name in ("_place", "_part", "_at", "_begin"))
+    shard, slot = shard_columns(df)
+    ordered = df.withColumn(place, curve_place(df, dimensions)).orderBy(place, *ties).drop(place)
+    number = F.spark_partition_id()
+    offset = F.monotonically_increasing_id() - F.shiftleft(number.cast("bigint"), 33)
+    runs = saved(ordered.withColumns({part: number, at: offset}), "sorted-rows")
     total = runs.count()
-    sizes = runs.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = runs.groupBy(part).agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     # One row per sorted run, however many rows the table has.
-    begins = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_begin"))
-    numbered = runs.join(F.broadcast(begins), "_part").withColumn("_row", F.col("_begin") + F.col("_at"))
-    shard = F.expr(f"(_row * {shards}) div {max(1, total)}")
-    begin = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
-    return (
-        numbered.withColumn("shard", shard.cast("int"))
-        .withColumn("slot", (F.col("_row") - begin).cast("bigint"))
-        .select(*df.columns, "shard", "slot")
+    begins = sizes.select(part, F.coalesce(F.sum("size").over(before), F.lit(0)).alias(begin))
+    row = f"(`{begin}` + `{at}`)"
+    own = f"(({row} * {shards}) div {max(1, total)})"
+    first = f"(({own} * {total} + {shards - 1}) div {shards})"
+    return runs.join(F.broadcast(begins), part).select(
+        *df.columns, F.expr(own).cast("int").alias(shard), F.expr(f"{row} - {first}").cast("bigint").alias(slot)
     )
 
 
-def write_shards(sharded: DataFrame, location: str, slots_per_range: int = 20_000) -> None:
+def shard_columns(df: DataFrame) -> tuple[str, str]:
+    """The names under which ``hilbert_shards`` adds a row's shard and slot to a table."""
+    return free_name(df, "shard"), free_name(df, "slot")
+
+
+def write_shards(sharded: DataFrame, location: str, shard: str = "shard", slot: str = "slot", slots_per_range: int = 20_000) -> None:
     """Write one folder per shard and in it one per range of slots, for readers that prune by column ranges.
 
     Each task writes the rows it has, in slot order, so a shard is written by
     many tasks.  Rows from ``hilbert_shards`` come in long runs and give few files.
     """
-    ranged = sharded.withColumn("slot_range", F.expr(f"slot div {slots_per_range}"))
-    ordered = ranged.sortWithinPartitions("shard", "slot_range", "slot")
-    ordered.write.partitionBy("shard", "slot_range").parquet(location)
+    span = free_name(sharded, "slot_range")
+    ranged = sharded.withColumn(span, F.expr(f"`{slot}` div {slots_per_range}"))
+    ranged.sortWithinPartitions(shard, span, slot).write.partitionBy(shard, span).parquet(location)

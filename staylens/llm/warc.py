@@ -10,9 +10,10 @@ become ``revisit`` records that refer to it and state the payload's digest and
 length.
 
 Archives are text files with a ``\\r\\n\\r\\n`` after each record, compressed as a
-whole, of at most ``records_per_file`` records each.  A task reads one archive
-at a time and follows each record's ``Content-Length``, so payloads may hold
-anything, record headers included.
+whole.  The number of records in each follows from the mean size of the
+payloads, so that an archive holds about ``archive_bytes``.  A task reads one
+archive at a time and follows each record's ``Content-Length``, so payloads may
+hold anything, record headers included.
 
 Every row is a capture of its own: records are named by the row's key and a
 number that no other row has, so keys may repeat or be missing.  The metadata
@@ -30,6 +31,7 @@ import gzip
 import hashlib
 import io
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,9 +80,11 @@ def write_archives(
     key: str = "page_id",
     url: str = "url",
     payload: str = "html",
-    records_per_file: int = 30_000,
+    archive_bytes: int = 32 << 20,
+    written_at: datetime | None = None,
 ) -> None:
-    """Write three records for each row to new archives at ``location``."""
+    """Write three records for each row to new archives at ``location``, dated ``written_at`` or now."""
+    date = F.lit((written_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     named = F.coalesce(F.url_encode(F.col(key).cast("string")), F.lit(""))
     rows = captures.select(
         F.col(key).alias("_key"),
@@ -89,12 +93,14 @@ def write_archives(
         F.coalesce(payload, F.lit("")).alias("_body"),
     ).withColumn("_digest", digest(F.col("_body")))
     rows = saved(rows, "named-captures")  # so that a row has the same number wherever its name is written
+    mean = rows.agg(F.avg(F.octet_length("_body"))).first()[0] or 0
+    records_per_file = 3 * max(1, archive_bytes // (int(mean) + 1500))  # the headers of a capture take about 1,500 bytes
     rows = rows.join(first_with_payload(rows), "_digest", "left")
     own, body = F.col("_capture"), F.col("_body")
     again = own != F.col("_first")
     head = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Length: "), F.octet_length(body).cast("string"), F.lit(END + END))
-    described = {"WARC-Target-URI": F.col("_url"), "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("_digest"))}
-    beside = {"WARC-Concurrent-To": _name(own, "response")}
+    described = {"WARC-Date": date, "WARC-Target-URI": F.col("_url"), "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("_digest"))}
+    beside = {"WARC-Date": date, "WARC-Concurrent-To": _name(own, "response")}
     records = F.array(
         _record("request", own, beside | {"WARC-Target-URI": F.col("_url")}, F.lit(f"GET / HTTP/1.1{END}{END}")),
         F.when(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 import re
+from datetime import datetime, timezone
 from zlib import crc32
 
 import numpy as np
@@ -152,6 +154,18 @@ def test_captures_survive_record_headers_in_payloads(spark, tmp_path):
     assert rows["2"].response.payload_bytes == len(tricky) and rows["3"].response.payload_bytes == 0
 
 
+def test_every_record_has_the_mandatory_headers(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "http://a/", "x" * 900) for i in range(40)], "page_id int, url string, html string").coalesce(1)
+    moment = datetime(2024, 5, 6, 7, 8, 9, tzinfo=timezone.utc)
+    warc.write_archives(pages, str(tmp_path / "w"), archive_bytes=24_000, written_at=moment)
+    archives = [gzip.decompress(path.read_bytes()).decode() for path in (tmp_path / "w").glob("part-*.gz")]
+    assert len(archives) == 4 and max(map(len, archives)) < 30_000
+    records = [record for archive in archives for record in archive.split("WARC/1.1\r\n")[1:]]
+    assert len(records) == 120
+    for name in ("WARC-Type: ", "WARC-Record-ID: <urn:", "WARC-Date: 2024-05-06T07:08:09Z\r\n", "Content-Length: "):
+        assert all(name in record for record in records)
+
+
 def test_pages_without_ids_or_with_equal_ones_are_captures_of_their_own(spark, tmp_path):
     rows = [(None, "u", "a"), (None, "u", "b"), (7, "u", "c"), (7, "u", "d"), (8, "u", "a"), (9, "u", "a")]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
@@ -170,10 +184,11 @@ def test_shard_files_hold_whole_rows_in_ranges_of_slots(spark, texts, tmp_path):
 
 
 def test_document_shards_are_written_with_their_texts(spark, odd_texts, tmp_path):
-    docs = odd_texts.withColumns({"lang": F.lit("en"), "source": F.lit("web")})
+    clashing = {name: F.lit(i) for i, name in enumerate(("shard", "Slot", "size", "text_crc32", "_part"))}
+    docs = odd_texts.withColumns({"lang": F.lit("en"), "source": F.lit("web")} | clashing)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     shards = queries.curve_shards(spark, str(tmp_path))
-    (folder,) = {name.split("/shard=")[0] for name in shards.inputFiles()}
+    (folder,) = {name.split("/shard_=")[0] for name in shards.inputFiles()}
     assert sorted(spark.read.parquet(folder).select(*docs.columns).collect(), key=str) == sorted(docs.collect(), key=str)
     sums = {r.doc_id: r.text_crc32 for r in shards.collect()}
     assert sums == {r.doc_id: crc32((r.text or "").encode()) for r in docs.collect()}
