@@ -88,7 +88,10 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, ties:
     """
     place, part, at, begin = (free_name(df, name) for name in ("_place", "_part", "_at", "_begin"))
     shard, slot = shard_columns(df)
-    ordered = df.withColumn(place, curve_place(df, dimensions)).orderBy(place, *ties).drop(place)
+    # As many sorted runs as the input has parts, so that a task's rows don't grow with the table.
+    parts = max(df.rdd.getNumPartitions(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = df.withColumn(place, curve_place(df, dimensions)).repartitionByRange(parts, place, *ties)
+    ordered = placed.sortWithinPartitions(place, *ties).drop(place)
     number = F.spark_partition_id()
     offset = F.monotonically_increasing_id() - F.shiftleft(number.cast("bigint"), 33)
     runs = saved(ordered.withColumns({part: number, at: offset}), "sorted-rows")
