@@ -1,4 +1,4 @@
-"""Hotels that the same users search, counted over all pairs without a task that holds all pairs of one user."""
+"""Pairs of things that share a user or a group, found without a task that holds all pairs of one group."""
 
 from __future__ import annotations
 
@@ -11,24 +11,29 @@ from staylens.schema import HOTEL_KEY
 OTHER_KEY = ["other_continent", "other_country", "other_market"]
 
 
+def pairs_in_groups(groups: DataFrame, group: str, members: str, per_block: int = 128) -> DataFrame:
+    """``(one, other)`` for every two different members of a group's sorted array, ``one`` being the smaller.
+
+    The members are cut into blocks, and every two blocks of a group are paired
+    on their own, dealt over all tasks.  So the largest group costs many small
+    pieces of work, not one large one.
+    """
+    blocks = F.transform(F.sequence(F.lit(1), F.size(members), F.lit(per_block)), lambda at: F.slice(members, at, per_block))
+    one = groups.filter(F.size(members) > 1).select(group, F.posexplode(blocks).alias("at", "ones"), blocks.alias("blocks"))
+    pieces = one.select(group, "at", "ones", F.posexplode("blocks").alias("beside", "others")).filter("beside >= at")
+    dealt = pieces.repartition(group, "at", "beside")
+    pairs = dealt.select(F.explode("ones").alias("one"), "others").select("one", F.explode("others").alias("other"))
+    return pairs.filter("one < other")
+
+
 def common_users(log: DataFrame, hotels_per_block: int = 128) -> DataFrame:
     """``(one, other, common_users)`` for each pair of hotels that some user searched both of, ``one`` being the smaller.
 
-    A user's hotels are cut into blocks, and every two blocks of a user are paired
-    on their own, dealt over all tasks.  So the most active account costs many
-    small pieces of work, not one large one.  Pairs are counted where they
-    arise, and one count per pair and task is shuffled.
+    Pairs are counted where they arise, and one count per pair and task is shuffled.
     """
-    hotel = F.struct(*HOTEL_KEY)
-    users = log.groupBy("user_id").agg(F.array_sort(F.collect_set(hotel)).alias("hotels")).filter(F.size("hotels") > 1)
-    blocks = F.transform(
-        F.sequence(F.lit(1), F.size("hotels"), F.lit(hotels_per_block)), lambda at: F.slice("hotels", at, hotels_per_block)
-    )
-    one = users.select("user_id", F.posexplode(blocks).alias("at", "ones"), blocks.alias("blocks"))
-    pieces = one.select("user_id", "at", "ones", F.posexplode("blocks").alias("beside", "others")).filter("beside >= at")
-    dealt = pieces.repartition("user_id", "at", "beside")
-    pairs = dealt.select(F.explode("ones").alias("one"), "others").select("one", F.explode("others").alias("other"))
-    return pairs.filter("one < other").groupBy("one", "other").agg(F.count(F.lit(1)).alias("common_users"))
+    users = log.groupBy("user_id").agg(F.array_sort(F.collect_set(F.struct(*HOTEL_KEY))).alias("hotels"))
+    pairs = pairs_in_groups(users, "user_id", "hotels", hotels_per_block)
+    return pairs.groupBy("one", "other").agg(F.count(F.lit(1)).alias("common_users"))
 
 
 def hotels_searched_together(log: DataFrame, k: int = 5) -> DataFrame:

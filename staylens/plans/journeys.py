@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.operators import journeys, stays, together
+from staylens.operators import alike, journeys, network, stays, together
 from staylens.sources.tables import read_table
 
 _HOTEL = "hotel_continent, hotel_country, hotel_market"
@@ -121,3 +121,26 @@ FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort) GROUP BY ALL
 def monthly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For users by the month of their first search, how many search again in each later month."""
     return journeys.monthly_user_retention(_log(spark, data_dir))
+
+
+DESTINATIONS_WITH_ALIKE_SEARCHERS_SQL = """
+WITH seen AS (SELECT DISTINCT srch_destination_id AS destination, user_id FROM search_log),
+sizes AS (SELECT destination, COUNT(*) AS searchers FROM seen GROUP BY destination HAVING COUNT(*) > 1),
+shared AS (
+  SELECT a.destination AS destination_a, b.destination AS destination_b, COUNT(*) AS users
+  FROM seen a JOIN seen b ON a.user_id = b.user_id AND a.destination < b.destination GROUP BY ALL)
+SELECT destination_a, destination_b, users / (a.searchers + b.searchers - users) AS similarity
+FROM shared JOIN sizes a ON a.destination = destination_a JOIN sizes b ON b.destination = destination_b
+WHERE 2 * users >= a.searchers + b.searchers - users
+"""
+"""All pairs; the report may miss a few that are barely alike enough."""
+
+
+def destinations_with_alike_searchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of searched destinations with largely the same users, such as two codes for one place."""
+    return alike.destinations_with_alike_searchers(_log(spark, data_dir))
+
+
+def hotel_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each hotel is among hotels that share searchers, beside plain popularity."""
+    return network.hotel_network_rank(_log(spark, data_dir))

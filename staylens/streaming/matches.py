@@ -13,13 +13,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.predicates import booked
 from staylens.schema import HOTEL_KEY
+from staylens.streaming.sources import as_instant
 
 MATCH_SCHEMA = T.StructType(
     [T.StructField(name, T.IntegerType()) for name in ("user_id", *HOTEL_KEY)]
@@ -35,18 +36,11 @@ WHERE b.is_booking = 1 AND s.is_booking <> 1
 """
 
 
-def _instant(time: str) -> Column:
-    """A time without a zone as an instant, which watermarks need: the one at which UTC clocks show it."""
-    return F.expr(
-        f"timestamp_seconds(unix_date(to_date({time})) * 86400L + hour({time}) * 3600 + minute({time}) * 60 + extract(SECOND FROM {time}))"
-    )
-
-
 def booking_search_matches(events: DataFrame, reach_days: int = 30, late_days: int = 30) -> DataFrame:
     """Each booking with each search by the same user for the same hotel up to ``reach_days`` before it."""
     keys = ["user_id", *HOTEL_KEY]
     late = f"{late_days} days"
-    timed = events.withColumn("instant", _instant("date_time"))
+    timed = events.withColumn("instant", as_instant("date_time"))
     bookings = timed.filter(booked()).select(*keys, F.col("date_time").alias("booking_time"), F.col("instant").alias("booked_at"))
     searches = timed.filter(~booked()).select(
         *[F.col(key).alias(f"searched_{key}") for key in keys],

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.operators.records import MALFORMED_LINE
@@ -52,3 +53,10 @@ def arriving_text_log(
     }
     schema = T.StructType([*TEXT_LOG_SCHEMA.fields, T.StructField(MALFORMED_LINE, T.StringType())])
     return arriving_files(spark, folder, schema, fmt, max_files_per_trigger, options)
+
+
+def as_instant(time: str) -> Column:
+    """A time without a zone as an instant, which watermarks need: the one at which UTC clocks show it."""
+    return F.expr(
+        f"timestamp_seconds(unix_date(to_date({time})) * 86400L + hour({time}) * 3600 + minute({time}) * 60 + extract(SECOND FROM {time}))"
+    )

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators import journeys, together
+from staylens.operators.alike import destinations_with_alike_searchers
+from staylens.operators.network import hotel_network_rank
 from staylens.operators.stays import peak_rooms_in_use
 from staylens.schema import HOTEL_KEY
 
@@ -79,3 +84,38 @@ def test_a_stay_of_many_years_counts_every_night(make_log):
     assert (row.peak_rooms, row.first_night, row.peak_nights) == (4, dt.date(2020, 5, 1), 5)
     (quiet,) = peak_rooms_in_use(log.filter(F.col("srch_co") == last)).collect()
     assert (quiet.peak_rooms, quiet.first_night, quiet.peak_nights) == (2, first, (last - first).days)
+
+
+def test_alike_destinations_equal_comparing_all_pairs(spark):
+    """Groups of near-equal destinations, one searched by everybody, some by one user only, and rows without a user."""
+    random.seed(4)
+    searchers = {}
+    for group in range(12):
+        core = random.sample(range(400), 20)
+        for i in range(5):
+            searchers[group * 10 + i] = {*core[: 20 - i], *random.sample(range(400), 2 * i)}
+    searchers |= {500: set(range(400)), 501: set(range(390)), 600: {1}, 601: {1}}
+    rows = [(d, u) for d, users in searchers.items() for u in users] + [(600, 1), (600, None), (None, 1)]
+    log = spark.createDataFrame(rows, "srch_destination_id int, user_id int").repartition(3)
+    wanted = {}
+    for a, b in combinations(sorted(d for d, users in searchers.items() if len(users) > 1), 2):
+        similarity = len(searchers[a] & searchers[b]) / len(searchers[a] | searchers[b])
+        if similarity >= 0.5:
+            wanted[a, b] = similarity
+    found = {(r.destination_a, r.destination_b): r.similarity for r in destinations_with_alike_searchers(log).collect()}
+    assert len(found) >= 0.9 * len(wanted) > 50 and found.items() <= wanted.items()
+    assert destinations_with_alike_searchers(log.limit(0)).count() == 0
+
+
+def test_network_rank_equals_the_solved_walk(visits):
+    random.seed(5)
+    pairs = {(user, random.choice([0, 0, 1, 2, 3, 4, 5])) for user in range(30)} | {(99, m) for m in range(6)} | {(100, 8)}
+    log = visits([(user, market, 0, 0) for user, market in [*pairs, (99, 3), (99, 3)]])
+    markets, users = sorted({m for _, m in pairs}), sorted({u for u, _ in pairs})
+    met = np.array([[(u, m) in pairs for m in markets] for u in users], float)
+    step = (met / met.sum(0)).T @ (met / met.sum(1, keepdims=True))
+    n = len(markets)
+    solved = np.linalg.solve(np.eye(n) - 0.85 * step.T, np.full(n, 0.15 / n))
+    found = {r.hotel_market: r.score for r in hotel_network_rank(log).collect()}
+    assert [found[m] for m in markets] == pytest.approx(solved, rel=1e-7) and sum(found.values()) == pytest.approx(1)
+    assert hotel_network_rank(log.limit(0)).count() == 0

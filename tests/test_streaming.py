@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from staylens.operators import segments as seg
 from staylens.operators.records import accepted_rows
 from staylens.schema import HOTEL_KEY, LOG_COLUMNS, TEXT_LOG_SCHEMA
-from staylens.streaming import counts, ingest, matches, sources
+from staylens.streaming import abandoned, counts, ingest, matches, sources
 
 
 def rows_of(df):
@@ -171,3 +171,32 @@ def test_bookings_meet_their_searches_across_a_restart(spark, make_log, tmp_path
     found = spark.read.schema(matches.MATCH_SCHEMA).parquet(out).collect()
     assert sorted((r.booking_time - r.search_time).days for r in found) == [14, 14, 30]
     assert {r.hotel_market for r in found} == {204}
+
+
+def test_abandoned_spells_are_reported_once_when_due(spark, make_log, tmp_path):
+    """Searches exactly seven days apart are one spell, a second more splits them; late rows and a restart change nothing."""
+    start = dt.datetime(2014, 3, 1, 8)
+
+    def event(user, days, hotel=204, is_booking=0, seconds=0):
+        time = start + dt.timedelta(days=days, seconds=seconds)
+        return make_log([(is_booking, 2, 0, 30, 5, 12, hotel)], user_id=user, date_time=time)
+
+    arrivals = [
+        event(1, 0).union(event(2, 0)).union(event(3, 0)),
+        event(1, 14, hotel=9).union(event(1, 14, hotel=7)).union(event(2, 7, seconds=1)),
+        event(1, 7).union(event(3, 3, is_booking=1)),  # late: joins the first user's two searches, and ends in a booking
+        event(4, 45),
+        event(4, 51),
+        event(4, 51, seconds=1),
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    reported = []
+    for first, last in ((0, 4), (4, 5), (5, 6)):
+        for i in range(first, last):
+            land(arrivals[i], landing, f"chunk-{i}")
+        events = sources.arriving_log(spark, f"{landing}/*", max_files_per_trigger=1)
+        abandoned.report_abandoned_searches(events, out, str(tmp_path / "ck")).awaitTermination()
+        rows = spark.read.schema(abandoned.ABANDONED_SCHEMA).parquet(out).collect()
+        reported.append(sorted((r.user_id, (r.first_search - start).days, (r.last_search - start).days, r.searches, r.hotel_market) for r in rows))
+    early = [(2, 0, 0, 1, 204), (2, 7, 7, 1, 204)]
+    assert reported == [early, early, [(1, 0, 14, 4, 7), *early]]
