@@ -146,7 +146,7 @@ def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence names and notices in each document, and where names stand."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    found = licenses.find_notices(docs, {"named": licenses.PHRASES, "noticed": licenses.NOTICES})
+    found = licenses.find_notices(docs, {"named": licenses.PHRASES, "noticed": [*licenses.NOTICES, *licenses.TAGS]})
     both = F.concat("named", "noticed")
     return found.select(
         "doc_id",

@@ -124,6 +124,40 @@ def test_licence_places(texts):
     assert [[(p.label, p.first_word) for p in r.named] for r in found] == [[("mit", 0), ("mit", 4)], [], [("gpl", 1)], []]
 
 
+def notices_in_plain_python(text, templates):
+    """Label and first word wherever all key phrases of a template stand in their places."""
+    own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    found = []
+    for template in templates:
+        places = template.key_places()
+        for begin in range(-min(first for first, _ in places), len(own)):
+            if all(begin + first >= 0 and own[begin + first :][: len(key)] == key for first, key in places):
+                found.append((template.label, begin))
+    return found
+
+
+def test_licence_notices_equal_trying_every_template_everywhere(spark, texts):
+    rng = random.Random(8)
+    templates = [*licenses.PHRASES, *licenses.NOTICES, *licenses.TAGS]
+    parts = [t.wording for t in templates] + ["license", "public mit", "the", "free of charge", "SPDX-License-Identifier: GPL-3.0-or-later"]
+    values = [None, "", "(" * 50]
+    for _ in range(120):
+        own = " ".join(rng.choices(parts, k=rng.randint(1, 8))).split(" ")
+        values.append(rng.choice([" ", "\n// "]).join(word.upper() if rng.random() < 0.2 else word for word in own if rng.random() < 0.98))
+    found = licenses.find_notices(texts(values), {"named": templates[:3], "noticed": templates[3:]}).collect()
+    assert {r.doc_id: [(p.label, p.first_word) for p in [*r.named, *r.noticed]] for r in found} == {
+        i: notices_in_plain_python(value, templates) for i, value in enumerate(values)
+    }
+
+
+def test_licence_templates_are_read_from_a_table(spark, texts):
+    table = spark.createDataFrame([("own", "Free for (all) Uses.", ["for-all"]), ("none", "No\nuse!", None)], "label string, wording string, keys array<string>")
+    templates = licenses.templates_in(table)
+    assert templates == [licenses.Template("own", "free for all uses", ("for all",)), licenses.Template("none", "no use")]
+    (row,) = licenses.find_notices(texts(["It is free for all. No use"]), {"mine": templates}).collect()
+    assert [(p.label, p.first_word, p.share) for p in row.mine] == [("own", 2, 0.75), ("none", 5, 1.0)]
+
+
 def test_languages_and_texts_without_letters(spark, odd_texts):
     rows = [(i, "the cat and the dog" if i % 2 else "der hund und die katze", "en" if i % 2 else "de") for i in range(40)]
     model = language.fit(spark.createDataFrame(rows, "doc_id int, text string, lang string"))
