@@ -8,8 +8,8 @@ exactly-once.
 
 Daily popularity keeps a running count per (day of event time, hotel) and
 records each micro-batch's changes in a changelog; every row counts, however
-late it arrives, and days more than 30 days behind the latest day seen are
-reported as closed.
+late it arrives.  Beside it, each day's counts are reported once, as soon as no
+row of the allowed lateness can change them.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.functions import predicates as P
 from staylens.operators.ranking import top_k
 from staylens.schema import HOTEL_KEY
+from staylens.streaming.sources import as_instant
 
 DAILY_HOTEL_POPULARITY_SQL = f"""
 SELECT CAST(date_time AS DATE) AS day, {", ".join(HOTEL_KEY)}, COUNT(*) AS popularity
@@ -124,25 +125,36 @@ DAILY_POPULARITY_SCHEMA = T.StructType(
     [T.StructField("day", T.DateType(), True)]
     + [T.StructField(c, T.IntegerType(), True) for c in HOTEL_KEY]
     + [T.StructField("popularity", T.LongType(), True)]
-    + [T.StructField("batch_id", T.LongType(), True)]
 )
 
 
 def current_daily_hotel_popularity(spark: SparkSession, changelog: str) -> DataFrame:
     """Every (day, hotel) counted so far, with its latest count from the changelog."""
-    updates = spark.read.schema(DAILY_POPULARITY_SCHEMA).parquet(changelog)
+    updates = spark.read.schema(f"{DAILY_POPULARITY_SCHEMA.toDDL()}, batch_id BIGINT").parquet(changelog)
     return updates.groupBy("day", *HOTEL_KEY).agg(F.max_by("popularity", "batch_id").alias("popularity"))
 
 
-def closed_daily_hotel_popularity(spark: SparkSession, changelog: str, late_days: int = 30) -> DataFrame:
-    """Days more than ``late_days`` behind the latest day seen: their counts are final.
+FINAL_DAILY_HOTEL_POPULARITY_SQL = f"""
+SELECT CAST(date_time AS DATE) AS day, {", ".join(HOTEL_KEY)}, COUNT(*) AS popularity
+FROM search_log
+WHERE CAST(date_time AS DATE) + INTERVAL 31 DAY <= (SELECT MAX(date_time) FROM search_log)
+GROUP BY ALL
+"""
+
+
+def final_daily_hotel_popularity(events: DataFrame, late_days: int = 30) -> DataFrame:
+    """Events per (day of ``date_time``, hotel), given out when the day ended ``late_days`` before the latest time seen.
 
-    Each closed (day, hotel) appears once.  Rows are accepted up to
-    ``late_days`` late by this rule; a row arriving even later still counts in
-    :func:`current_daily_hotel_popularity`.
+    Spark then drops the day from its state, which so holds the open days only.
+    A row that comes later than allowed is left out here; the running counts have it.
     """
-    current = current_daily_hotel_popularity(spark, changelog)
-    latest = current.agg(F.max("day").alias("latest")).first()["latest"]
-    if latest is None:
-        return current.limit(0)
-    return current.filter(F.col("day") < F.date_sub(F.lit(latest), late_days))
+    timed = events.withColumn("instant", as_instant("date_time")).withWatermark("instant", f"{late_days} days")
+    daily = timed.groupBy(F.window("instant", "1 day"), F.to_date("date_time").alias("day"), *HOTEL_KEY)
+    return daily.agg(F.count(F.lit(1)).alias("popularity")).drop("window")
+
+
+def report_final_days(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each final day's counts to the Parquet table at ``output``, once, also across restarts."""
+    writer = final_daily_hotel_popularity(events).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start(output)

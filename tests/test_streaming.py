@@ -84,11 +84,30 @@ def test_daily_popularity_stream_counts_late_rows(spark, make_log, tmp_path):
     whole = whole.unionByName(late)
     expected = whole.groupBy(F.to_date("date_time").alias("day"), *HOTEL_KEY).count()
     assert rows_of(counts.current_daily_hotel_popularity(spark, out)) == rows_of(expected)
-    closed = counts.closed_daily_hotel_popularity(spark, out)
-    latest = whole.agg(F.max(F.to_date("date_time"))).first()[0]
-    assert closed.count() > 0
-    assert closed.filter(F.col("day") >= F.date_sub(F.lit(latest), 30)).count() == 0
-    assert closed.groupBy("day", *HOTEL_KEY).count().filter("count > 1").count() == 0
+
+
+def test_final_days_are_reported_once_and_whole(spark, make_log, tmp_path):
+    """Days end 30 days before the latest time; rows late by less still count, and later ones don't reopen a day."""
+
+    def event(*time, hotel=204):
+        return make_log([(0, 2, 0, 30, 5, 12, hotel)], date_time=dt.datetime(2014, *time))
+
+    runs = [
+        [event(3, 1, 0).union(event(3, 1, 23, 59, 59)), event(3, 30, 9)],
+        [event(3, 1, 12).union(event(3, 2, 7)), event(3, 31, 23, 59, 59)],
+        [event(4, 1, 0)],
+        [event(3, 1, 5).union(event(3, 2, 8)), event(5, 20, 1)],
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    reported = []
+    for i, parts in enumerate(runs):
+        for j, part in enumerate(parts):
+            land(part, landing, f"chunk-{i}-{j}")
+        events = sources.arriving_log(spark, f"{landing}/*", max_files_per_trigger=1)
+        counts.report_final_days(events, out, str(tmp_path / "ck")).awaitTermination()
+        rows = spark.read.schema(counts.DAILY_POPULARITY_SCHEMA).parquet(out).collect()
+        reported.append(sorted((r.day.month, r.day.day, r.popularity) for r in rows))
+    assert reported == [[], [], [(3, 1, 3)], [(3, 1, 3), (3, 2, 2), (3, 30, 1), (3, 31, 1), (4, 1, 1)]]
 
 
 def write_text_csv(path, rows):
