@@ -45,11 +45,32 @@ def site_rule(site: str, verdict: str) -> Rule:
     return Rule(site, verdict, rf"^(?:[^/]*\.)?{re.escape(site)}", tuple(w for w in closed if w), rank=1)
 
 
+UNWANTED_WORDS = {
+    "advertising": ("ad", "ads", "adserver", "adservice", "adtech", "advert", "adverts", "banner", "banners", "popunder"),
+    "tracking": ("analytics", "beacon", "clicktrack", "doubleclick", "pixel", "telemetry", "tracker", "tracking"),
+    "gambling": ("bet", "betting", "bingo", "casino", "casinos", "jackpot", "lottery", "poker", "roulette", "slots"),
+    "adult": ("adult", "camgirls", "escort", "escorts", "hentai", "nsfw", "porn", "porno", "sex", "xxx"),
+    "fraud": ("malware", "phishing", "spam", "warez"),
+}
+"""Words that hosts of unwanted kinds are named for."""
+
 UNWANTED = tuple(
-    Rule(f"{word} host", BLOCK, rf"^[^/]*(?<![0-9a-z]){word}(?![0-9a-z])", (word,))
-    for word in ("ad", "ads", "adserver", "adult", "casino", "doubleclick", "porn", "tracker", "xxx")
+    Rule(f"{word} host", BLOCK, rf"^[^/]*(?<![0-9a-z]){word}(?![0-9a-z])", (word,)) for words in UNWANTED_WORDS.values() for word in words
 )
-"""Hosts named for advertising, tracking, gambling or adult content."""
+"""Hosts with one of those words between dots or hyphens."""
+
+
+def site_rules_in(table: DataFrame) -> list[Rule]:
+    """Site rules from rows of ``site`` and ``verdict``, such as a block list read from CSV.
+
+    Repeated rows count once, and rows without a site or with another verdict are refused.
+    The list is sent to every task, so it is for rules, not for a table of pages.
+    """
+    rows = table.select("site", "verdict").distinct().collect()
+    wrong = [row for row in rows if not row.site or row.verdict not in (ALLOW, BLOCK)]
+    if wrong:
+        raise ValueError(f"{len(wrong)} rules lack a site or a verdict of {ALLOW} or {BLOCK}, the first is {wrong[0]}")
+    return [site_rule(row.site, row.verdict) for row in sorted(rows)]
 
 
 def host(url: Column) -> Column:

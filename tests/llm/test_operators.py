@@ -179,6 +179,28 @@ def test_urls_follow_the_longest_rule(spark):
     assert [r.judged.verdict for r in rows] == ["allow", "allow", "block", "block", "allow", "allow"]
 
 
+def test_indexed_url_rules_equal_trying_every_rule(spark):
+    rng = random.Random(3)
+    names, paths = ["a", "ads", "example", "poker-room", "net", "org", "x9"], ["", "/", "/en", "/en/", "/en/b-c", "/fr/ads"]
+    hosts = [".".join(rng.choices(names, k=rng.randint(1, 4))) for _ in range(60)]
+    listed = [(host + rng.choice(["/", "/en/", "/en"]), rng.choice([url_rules.ALLOW, url_rules.BLOCK])) for host in hosts[:25]]
+    table = spark.createDataFrame([*{site: (site, verdict) for site, verdict in listed}.values()] * 2, "site string, verdict string")
+    rules = [*url_rules.site_rules_in(table), *url_rules.UNWANTED, url_rules.Rule("digits", url_rules.BLOCK, r"\d\.x")]
+    urls = [f"https://{rng.choice(['', 'www.'])}{rng.choice(hosts)}{rng.choice(paths)}{rng.choice(['', '?q=/en/', '#ads'])}" for _ in range(300)]
+    urls += [None, "", "example.net/en/", "://", "http://ADS.net"]
+    judged = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string").repartition(3), rules).collect()
+    assert len(judged) == len(urls) and len({r.judged.rule for r in judged}) > 10
+    for row in judged:
+        fitting = [r for r in rules if re.search(r.pattern, row.host + row.path)]
+        best = min(fitting, key=lambda r: (-r.rank, -len(r.name), r.name), default=None)
+        assert (row.judged.rule, row.judged.verdict) == ((best.name, best.verdict) if best else (None, url_rules.ALLOW)), row.url
+
+
+def test_site_rules_without_a_verdict_are_refused(spark):
+    with pytest.raises(ValueError, match="1 rules lack"):
+        url_rules.site_rules_in(spark.createDataFrame([("a.org/", "block"), ("b.org/", None)], "site string, verdict string"))
+
+
 def test_captures_survive_record_headers_in_payloads(spark, tmp_path):
     tricky = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc"
     pages = spark.createDataFrame([(1, "http://a/\n", tricky), (2, None, tricky), (3, "u", None)], "page_id int, url string, html string")
