@@ -51,6 +51,11 @@ def _added_up() -> list[Column]:
     return [F.sum("events").alias("events"), F.sum("bookings").alias("bookings"), hotels]
 
 
+def _tasks(log: DataFrame) -> int:
+    """Enough tasks for each to sort a small part of the log, however large the log is."""
+    return 8 * log.rdd.getNumPartitions()
+
+
 def _look_back(moments: DataFrame, keys: list[str]) -> DataFrame:
     """Adds ``last`` and ``before``: all that is needed to name the last hotel other than any given one.
 
@@ -88,22 +93,29 @@ def last_other_hotel_before_booking(log: DataFrame) -> DataFrame:
 
     Of several hotels searched at that time the smallest counts.
     """
-    by_time = log.groupBy("user_id", F.col("date_time").alias("at")).agg(F.array_sort(F.collect_set(F.struct(*HOTEL_KEY))).alias("hotels"))
-    moment = F.struct(F.col("at").alias("time"), F.get("hotels", F.lit(0)).alias("one"), F.get("hotels", F.lit(1)).alias("two"))
-    day = F.to_date("at").alias("day")
-    within = _look_back(by_time.select("user_id", day, "at", moment.alias("moment")), ["user_id", "day"])
+    tasks = _tasks(log)
+    searches = log.select("user_id", F.to_date("date_time").alias("day"), F.col("date_time").alias("at"), *HOTEL_KEY, booked().alias("booking"))
+    by_hotel = searches.repartition(tasks, "user_id", "day").groupBy("user_id", "day", "at", *HOTEL_KEY).agg(F.count_if("booking").alias("bookings"))
+    hotels = F.array_sort(F.collect_list(F.struct(F.struct(*HOTEL_KEY).alias("hotel"), "bookings"))).alias("hotels")
+    by_time = by_hotel.groupBy("user_id", "day", "at").agg(hotels)
+    moment = F.struct(F.col("at").alias("time"), F.get("hotels", F.lit(0))["hotel"].alias("one"), F.get("hotels", F.lit(1))["hotel"].alias("two"))
+    chosen = F.filter("hotels", lambda h: h["bookings"] > 0)
+    chosen = F.when(F.size(chosen) > 0, chosen).alias("chosen")
+    within = _look_back(by_time.select("user_id", "day", "at", moment.alias("moment"), chosen), ["user_id", "day"])
 
     # What a day leaves for later ones: its last moment, and the last one with another hotel.
-    left = within.groupBy("user_id", "day").agg(F.max_by(F.array("moment", "upto"), "at").alias("left"))
+    left = within.groupBy("user_id", "day").agg(F.max_by(F.array("moment", "upto"), "at").alias("left"), F.count("chosen").alias("chosen"))
     kept = left.select("user_id", F.explode("left").alias("moment")).filter("moment IS NOT NULL")
-    asking = left.select("user_id", F.col("day").cast("timestamp_ntz").alias("at"), F.lit(None).cast(kept.schema["moment"].dataType).alias("moment"))
-    over_days = _look_back(kept.select("user_id", F.col("moment.time").alias("at"), "moment").union(asking), ["user_id"])
+    asking = left.filter("chosen > 0").select(
+        "user_id", F.col("day").cast("timestamp_ntz").alias("at"), F.lit(None).cast(kept.schema["moment"].dataType).alias("moment")
+    )
+    days = kept.select("user_id", F.col("moment.time").alias("at"), "moment").union(asking)
+    over_days = _look_back(days.repartition(tasks, "user_id"), ["user_id"])
     at_dawn = over_days.filter("moment IS NULL").select("user_id", F.to_date("at").alias("day"), F.col("last").alias("dawn_last"), F.col("before").alias("dawn_before"))
 
-    bookings = log.filter(booked()).groupBy("user_id", *HOTEL_KEY, F.col("date_time").alias("at")).agg(F.count(F.lit(1)).alias("bookings"))
-    known = bookings.withColumn("day", F.to_date("at")).join(within.select("user_id", "at", "last", "before"), ["user_id", "at"])
-    known = known.join(at_dawn, ["user_id", "day"])
-    hotel = F.struct(*HOTEL_KEY)
+    known = within.filter("chosen IS NOT NULL").join(at_dawn, ["user_id", "day"])
+    known = known.select("*", F.inline("chosen")).select("*", "hotel.*")
+    hotel = F.col("hotel")
     same_day = _other_than(hotel, F.col("last"), F.col("before"))
     other = F.coalesce(same_day, _other_than(hotel, F.col("dawn_last"), F.col("dawn_before"))).alias("other")
     return known.select("*", other).select(

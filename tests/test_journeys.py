@@ -119,3 +119,8 @@ def test_network_rank_equals_the_solved_walk(visits):
     found = {r.hotel_market: r.score for r in hotel_network_rank(log).collect()}
     assert [found[m] for m in markets] == pytest.approx(solved, rel=1e-7) and sum(found.values()) == pytest.approx(1)
     assert hotel_network_rank(log.limit(0)).count() == 0
+
+
+def test_last_other_hotels_are_found_in_tasks_that_follow_the_size_of_the_log(spark, make_log):
+    log = make_log([(1, 2, 0, 50, 2, 50, 600 + i) for i in range(40)])
+    assert journeys.last_other_hotel_before_booking(log).rdd.getNumPartitions() == 8 * log.rdd.getNumPartitions() > 8
