@@ -134,7 +134,8 @@ def bookings_after_return(log: DataFrame) -> DataFrame:
     That is so exactly if the user first looked at the hotel before the last other hotel.
     """
     keys = ["user_id", *HOTEL_KEY]
-    firsts = log.groupBy(*keys).agg(F.min("date_time").alias("first_look"), F.count_if(booked()).alias("n")).filter("n > 0").drop("n")
+    looks = log.select(*keys, "date_time", "is_booking").repartition(_tasks(log), *keys)
+    firsts = looks.groupBy(*keys).agg(F.min("date_time").alias("first_look"), F.count_if(booked()).alias("n")).filter("n > 0").drop("n")
     told = last_other_hotel_before_booking(log).join(firsts, keys)
     returned = F.coalesce(F.sum(F.when(F.col("first_look") < F.col("other_time"), F.col("bookings"))), F.lit(0).cast("bigint"))
     counted = told.groupBy(*HOTEL_KEY).agg(F.sum("bookings").alias("bookings"), returned.alias("after_return"))

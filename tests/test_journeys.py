@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from itertools import combinations
 
 import numpy as np
@@ -124,3 +125,10 @@ def test_network_rank_equals_the_solved_walk(visits):
 def test_last_other_hotels_are_found_in_tasks_that_follow_the_size_of_the_log(spark, make_log):
     log = make_log([(1, 2, 0, 50, 2, 50, 600 + i) for i in range(40)])
     assert journeys.last_other_hotel_before_booking(log).rdd.getNumPartitions() == 8 * log.rdd.getNumPartitions() > 8
+
+
+def test_first_looks_are_found_in_tasks_that_follow_the_size_of_the_log(spark, make_log, capsys):
+    log = make_log([(1, 2, 0, 50, 2, 50, 600 + i) for i in range(40)])
+    journeys.bookings_after_return(log).explain()
+    plan = re.sub(r"#\d+", "", capsys.readouterr().out)
+    assert f"hashpartitioning(user_id, hotel_continent, hotel_country, hotel_market, {8 * log.rdd.getNumPartitions()})" in plan
