@@ -1,18 +1,14 @@
 """Bookings joined with the searches that led to them, while both stream in.
 
-Spark keeps the rows of both streams until no partner can come any more.  That
-is known from the latest time seen: rows arrive at most ``late_days`` after it,
-and a search counts for ``reach_days``.  So the state holds a window of the
-log, however long the stream runs.  Rows that come later than allowed may be
-left out.  A restart from the checkpoint neither loses nor repeats a pair,
-because the file sink lists each batch's files once.
+Rows are kept from batch to batch until no partner can come any more.  That is
+known from the latest time seen: rows arrive at most ``late_days`` after it,
+and a search counts for ``reach_days``.  So a window of the log is kept,
+however long the stream runs.  Rows that come later than allowed may miss
+partners.  A restart from the checkpoint neither loses nor repeats a pair.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.predicates import booked
 from staylens.schema import HOTEL_KEY
-from staylens.streaming.sources import as_instant
+from staylens.streaming.kept import keep_rows, kept_rows, latest_time, report, start_batches
 
 MATCH_SCHEMA = T.StructType(
     [T.StructField(name, T.IntegerType()) for name in ("user_id", *HOTEL_KEY)]
@@ -36,28 +32,43 @@ WHERE b.is_booking = 1 AND s.is_booking <> 1
 """
 
 
-def booking_search_matches(events: DataFrame, reach_days: int = 30, late_days: int = 30) -> DataFrame:
-    """Each booking with each search by the same user for the same hotel up to ``reach_days`` before it."""
-    keys = ["user_id", *HOTEL_KEY]
-    late = f"{late_days} days"
-    timed = events.withColumn("instant", as_instant("date_time"))
-    bookings = timed.filter(booked()).select(*keys, F.col("date_time").alias("booking_time"), F.col("instant").alias("booked_at"))
-    searches = timed.filter(~booked()).select(
-        *[F.col(key).alias(f"searched_{key}") for key in keys],
-        F.col("date_time").alias("search_time"),
-        F.col("channel").alias("search_channel"),
-        F.col("instant").alias("searched_at"),
-    )
+KEYS = ["user_id", *HOTEL_KEY]
+
+KEPT_SCHEMA = T.StructType(
+    [T.StructField(name, T.IntegerType()) for name in KEYS]
+    + [T.StructField("date_time", T.TimestampNTZType()), T.StructField("channel", T.IntegerType()), T.StructField("booked", T.BooleanType())]
+)
+
+
+def booking_search_matches(bookings: DataFrame, searches: DataFrame, reach_days: int = 30) -> DataFrame:
+    """Each booking with each search by the same user for the same hotel up to ``reach_days`` before it.
+
+    Both also meet by period, a booking in its own and the one before, so that
+    a user with a long history at one hotel isn't compared with all of it.
+    """
+    period = F.floor(F.unix_date(F.to_date("date_time")) / reach_days)
+    booked_rows = bookings.select(*KEYS, F.col("date_time").alias("booking_time"), F.explode(F.array(period, period - 1)).alias("period"))
+    searched_rows = searches.select(*KEYS, F.col("date_time").alias("search_time"), F.col("channel").alias("search_channel"), period.alias("period"))
     within = F.expr(f"search_time <= booking_time AND search_time >= booking_time - INTERVAL {24 * reach_days} HOURS")
-    # Spark forgets rows by the instants alone; a day more leaves room for sessions in zones that change their clocks.
-    kept = F.expr(f"searched_at <= booked_at AND searched_at >= booked_at - INTERVAL {reach_days + 1} DAYS")
-    same = [F.col(key) == F.col(f"searched_{key}") for key in keys]
-    matched = bookings.withWatermark("booked_at", late).join(searches.withWatermark("searched_at", late), reduce(and_, [within, kept, *same]))
-    return matched.select(*MATCH_SCHEMA.names)
+    return booked_rows.join(searched_rows, [*KEYS, "period"]).filter(within).select(*MATCH_SCHEMA.names)
 
 
-def maintain_booking_search_matches(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def maintain_booking_search_matches(
+    events: DataFrame, output: str, checkpoint: str, available_now: bool = True, reach_days: int = 30, late_days: int = 30
+) -> StreamingQuery:
     """Append the matches to the Parquet table at ``output`` as soon as both rows are there."""
-    writer = booking_search_matches(events).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output)
+    rows = events.select(*KEYS, "date_time", "channel", booked().alias("booked")).dropna(subset=[*KEYS, "date_time", "booked"])
+
+    def write_batch(new: DataFrame, batch_id: int) -> None:
+        old = kept_rows(new.sparkSession, checkpoint, batch_id - 1, KEPT_SCHEMA)
+        seen = old.unionByName(new)
+        found = booking_search_matches(new.filter("booked"), seen.filter("NOT booked"), reach_days)
+        found_late = booking_search_matches(old.filter("booked"), new.filter("NOT booked"), reach_days)
+        report(found.unionByName(found_late), output, batch_id)
+        # The earliest row still to come is late_days old: a booking waits for it, a search for a booking after it.
+        earliest = latest_time(seen) - F.expr(f"INTERVAL {24 * late_days} HOURS")
+        oldest_search = earliest - F.expr(f"INTERVAL {24 * reach_days} HOURS")
+        useful = F.col("date_time") >= F.when(F.col("booked"), earliest).otherwise(oldest_search)
+        keep_rows(seen.filter(useful), checkpoint, batch_id)
+
+    return start_batches(rows, write_batch, checkpoint, available_now)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators import segments as seg
@@ -219,3 +220,15 @@ def test_abandoned_spells_are_reported_once_when_due(spark, make_log, tmp_path):
         reported.append(sorted((r.user_id, (r.first_search - start).days, (r.last_search - start).days, r.searches, r.hotel_market) for r in rows))
     early = [(2, 0, 0, 1, 204), (2, 7, 7, 1, 204)]
     assert reported == [early, early, [(1, 0, 14, 4, 7), *early]]
+
+
+@pytest.mark.parametrize("start", [matches.maintain_booking_search_matches])
+def test_progress_takes_few_files_however_many_shuffle_partitions(spark, make_log, tmp_path, start):
+    land(make_log([(0, 2, 0, 30, 5, 12, 204), (1, 2, 0, 30, 5, 12, 204)]), str(tmp_path / "landing"), "chunk")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        start(sources.arriving_log(spark, str(tmp_path / "landing" / "*")), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert sum(path.is_file() for path in (tmp_path / "ck").rglob("*")) < 40
