@@ -1,22 +1,22 @@
 """Searches that led to no booking, reported once their user has stayed away, while the log streams in.
 
-Spark keeps one row of state per user and open spell of searches.  A spell
-closes when the latest time seen, less the days that rows may be late, has
-passed its last search by the quiet days.  No later row can belong to it then,
-so it is reported whole and once.  The file sink lists each batch's files
-once, so a restart from the checkpoint neither loses nor repeats a report.
+One row is kept per user and open spell of searches.  A spell closes when the
+latest time seen, less the days that rows may be late, has passed its last
+search by the quiet days.  No later row can belong to it then, so it is
+reported whole and once, and forgotten with the next batch.  A restart from the
+checkpoint neither loses nor repeats a report.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.predicates import booked
 from staylens.schema import HOTEL_KEY
-from staylens.streaming.sources import as_instant
+from staylens.streaming.kept import keep_rows, kept_rows, latest_time, report, start_batches
 
 ABANDONED_SCHEMA = T.StructType(
     [
@@ -45,29 +45,56 @@ WHERE place = 1 AND last_search < (SELECT MAX(date_time) FROM search_log) - INTE
 """
 
 
-def abandoned_searches(events: DataFrame, quiet_days: int = 7, late_days: int = 30) -> DataFrame:
-    """Spells without a booking; a pause of more than ``quiet_days`` ends a spell.
+SPELL_SCHEMA = T.StructType([*ABANDONED_SCHEMA, T.StructField("booked", T.BooleanType())])
 
-    The hotel is the one searched last; of several at that time, the smallest by
-    key.  A row more than ``late_days`` behind the latest time seen may be left out.
-    """
-    timed = events.withColumn("instant", as_instant("date_time")).withWatermark("instant", f"{late_days} days")
-    # Two searches exactly the quiet days apart still belong together, so the gap is a little longer.
-    spell = F.session_window("instant", f"{24 * quiet_days} hours 1 microsecond")
-    last = F.max(F.struct("date_time", *[(-F.col(c)).alias(c) for c in HOTEL_KEY])).alias("last")
-    spells = timed.groupBy("user_id", spell).agg(
-        F.min("date_time").alias("first_search"),
-        last,
-        F.count(F.lit(1)).alias("searches"),
-        F.max(F.coalesce(booked(), F.lit(False))).alias("booked"),
-    )
-    return spells.filter("NOT booked").select(
-        "user_id", "first_search", F.col("last.date_time").alias("last_search"), "searches", *[(-F.col("last")[c]).alias(c) for c in HOTEL_KEY]
+
+def _spells(parts: DataFrame, *keys: str) -> DataFrame:
+    """One spell per key from its parts, with the hotel searched last; of several at that time, the smallest by key."""
+    last = F.max(F.struct("last_search", *[(-F.col(c)).alias(c) for c in HOTEL_KEY])).alias("last")
+    spells = parts.groupBy(*keys).agg(F.min("first_search").alias("first_search"), last, F.sum("searches").alias("searches"), F.max("booked").alias("booked"))
+    hotel = [(-F.col("last")[c]).alias(c) for c in HOTEL_KEY]
+    return spells.select("user_id", "first_search", F.col("last.last_search").alias("last_search"), "searches", *hotel, "booked")
+
+
+def search_spells(events: DataFrame, earlier: DataFrame, quiet_days: int = 7) -> DataFrame:
+    """The spells of ``events``, joined with the ``earlier`` ones they continue; a pause of more than ``quiet_days`` ends a spell."""
+    single = events.select(
+        "user_id",
+        F.col("date_time").alias("first_search"),
+        F.col("date_time").alias("last_search"),
+        F.lit(1).cast("long").alias("searches"),
+        *HOTEL_KEY,
+        F.coalesce(booked(), F.lit(False)).alias("booked"),
     )
+    # Searches of one day belong together, which leaves few rows to put in order even for the busiest user.
+    days = _spells(single.withColumn("day", F.to_date("first_search")), "user_id", "day")
+    in_order = Window.partitionBy("user_id").orderBy("first_search")
+    so_far = F.max("last_search").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = F.col("first_search") <= so_far + F.expr(f"INTERVAL {24 * quiet_days} HOURS")
+    marked = days.unionByName(earlier).withColumn("fresh", F.when(goes_on, 0).otherwise(1))
+    numbered = marked.withColumn("spell", F.sum("fresh").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return _spells(numbered, "user_id", "spell")
+
+
+def report_abandoned_searches(
+    events: DataFrame, output: str, checkpoint: str, available_now: bool = True, quiet_days: int = 7, late_days: int = 30
+) -> StreamingQuery:
+    """Append each abandoned spell to the Parquet table at ``output`` as soon as it is due.
+
+    A row whose spell would have been due before it came is left out.
+    """
+    rows = events.select("user_id", "date_time", *HOTEL_KEY, "is_booking").dropna(subset=["date_time"])
+
+    def due_before(spells: DataFrame) -> Column:
+        return latest_time(spells, "last_search") - F.expr(f"INTERVAL {24 * (quiet_days + late_days)} HOURS")
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        before = kept_rows(batch.sparkSession, checkpoint, batch_id - 1, SPELL_SCHEMA)
+        reported = due_before(before)
+        on_time = batch.filter(reported.isNull() | (F.col("date_time") >= reported))
+        keep_rows(search_spells(on_time, before.filter(F.col("last_search") >= reported), quiet_days), checkpoint, batch_id)
+        spells = kept_rows(batch.sparkSession, checkpoint, batch_id, SPELL_SCHEMA)
+        due = spells.filter((F.col("last_search") < due_before(spells)) & ~F.col("booked"))
+        report(due.select(*ABANDONED_SCHEMA.names), output, batch_id)
 
-def report_abandoned_searches(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each abandoned spell to the Parquet table at ``output`` as soon as it is due."""
-    writer = abandoned_searches(events).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output)
+    return start_batches(rows, write_batch, checkpoint, available_now)
