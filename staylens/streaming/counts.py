@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.functions import predicates as P
 from staylens.operators.ranking import top_k
 from staylens.schema import HOTEL_KEY
-from staylens.streaming.sources import as_instant
+from staylens.streaming.kept import keep_rows, kept_rows, latest_time, report, start_batches
 
 DAILY_HOTEL_POPULARITY_SQL = f"""
 SELECT CAST(date_time AS DATE) AS day, {", ".join(HOTEL_KEY)}, COUNT(*) AS popularity
@@ -142,19 +142,28 @@ GROUP BY ALL
 """
 
 
-def final_daily_hotel_popularity(events: DataFrame, late_days: int = 30) -> DataFrame:
-    """Events per (day of ``date_time``, hotel), given out when the day ended ``late_days`` before the latest time seen.
+OPEN_DAYS_SCHEMA = T.StructType([*DAILY_POPULARITY_SCHEMA, T.StructField("latest", T.TimestampNTZType())])
 
-    Spark then drops the day from its state, which so holds the open days only.
-    A row that comes later than allowed is left out here; the running counts have it.
+
+def report_final_days(events: DataFrame, output: str, checkpoint: str, available_now: bool = True, late_days: int = 30) -> StreamingQuery:
+    """Append each day's events per hotel to the Parquet table at ``output``, once, also across restarts.
+
+    A day is final when it ended ``late_days`` before the latest time seen.  It
+    is forgotten then, so only the open days' counts are kept.  A row that comes
+    later than allowed is left out here; the running counts have it.
     """
-    timed = events.withColumn("instant", as_instant("date_time")).withWatermark("instant", f"{late_days} days")
-    daily = timed.groupBy(F.window("instant", "1 day"), F.to_date("date_time").alias("day"), *HOTEL_KEY)
-    return daily.agg(F.count(F.lit(1)).alias("popularity")).drop("window")
+    rows = events.select(F.to_date("date_time").alias("day"), *HOTEL_KEY, F.lit(1).cast("long").alias("popularity"), F.col("date_time").alias("latest"))
 
+    def last_final_day(counts: DataFrame) -> Column:
+        return F.date_sub(F.to_date(latest_time(counts, "latest")), late_days + 1)
 
-def report_final_days(events: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each final day's counts to the Parquet table at ``output``, once, also across restarts."""
-    writer = final_daily_hotel_popularity(events).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(output)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        before = kept_rows(batch.sparkSession, checkpoint, batch_id - 1, OPEN_DAYS_SCHEMA)
+        reported = last_final_day(before)
+        seen = before.unionByName(batch).filter(reported.isNull() | (F.col("day") > reported))
+        counts = seen.groupBy("day", *HOTEL_KEY).agg(F.sum("popularity").alias("popularity"), F.max("latest").alias("latest"))
+        keep_rows(counts, checkpoint, batch_id)
+        counted = kept_rows(batch.sparkSession, checkpoint, batch_id, OPEN_DAYS_SCHEMA)
+        report(counted.filter(F.col("day") <= last_final_day(counted)).drop("latest"), output, batch_id)
+
+    return start_batches(rows.dropna(subset=["day"]), write_batch, checkpoint, available_now)
