@@ -6,9 +6,9 @@ current result to ``foreachBatch``, which overwrites the output table.
 Replaying a batch after a restart rewrites the same content, so the table is
 exactly-once.
 
-Daily popularity keeps a running count per (day of event time, hotel) and
-records each micro-batch's changes in a changelog; every row counts, however
-late it arrives.  Beside it, each day's counts are reported once, as soon as no
+Daily popularity records each micro-batch's counts per (day of event time,
+hotel) in a changelog and adds them up when read; every row counts, however late
+it arrives.  Beside it, each day's counts are reported once, as soon as no
 row of the allowed lateness can change them.
 """
 
@@ -101,24 +101,18 @@ def maintain_daily_hotel_popularity(
 ) -> StreamingQuery:
     """Events per (day of ``date_time``, hotel) as the log streams in, whatever the arrival order.
 
-    Spark keeps the running count of every (day, hotel) in the query's state.
-    No watermark drops anything, so a row counts toward its own day however
-    late it arrives, and the result equals the batch count of everything read.
-    The state holds one count per day and hotel, which grows with the calendar,
-    not with the rows.  Each micro-batch writes the counts it changed to the
-    changelog at ``changelog``, under a partition named after the batch id and
-    with overwrite, so a batch replayed after a restart replaces its own output.
+    Each batch adds its own counts to the changelog at ``changelog``, so a row
+    counts toward its own day however late it arrives, and the sum equals the
+    batch count of everything read.  The counts lie under a partition named
+    after the batch id, written with overwrite, so a batch replayed after a
+    restart replaces its own output.
     """
-    daily = (
-        events.withColumn("day", F.to_date("date_time"))
-        .groupBy("day", *HOTEL_KEY)
-        .agg(F.count(F.lit(1)).alias("popularity"))
-    )
+    days = events.select(F.to_date("date_time").alias("day"), *HOTEL_KEY)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+        report(running_counts(batch, ["day", *HOTEL_KEY]), changelog, batch_id)
 
-    return _start(daily, write_batch, checkpoint, "update", available_now)
+    return start_batches(days, write_batch, checkpoint, available_now)
 
 
 DAILY_POPULARITY_SCHEMA = T.StructType(
@@ -129,9 +123,9 @@ DAILY_POPULARITY_SCHEMA = T.StructType(
 
 
 def current_daily_hotel_popularity(spark: SparkSession, changelog: str) -> DataFrame:
-    """Every (day, hotel) counted so far, with its latest count from the changelog."""
-    updates = spark.read.schema(f"{DAILY_POPULARITY_SCHEMA.toDDL()}, batch_id BIGINT").parquet(changelog)
-    return updates.groupBy("day", *HOTEL_KEY).agg(F.max_by("popularity", "batch_id").alias("popularity"))
+    """Every (day, hotel) counted so far, with its counts in the changelog added up."""
+    added = spark.read.schema(DAILY_POPULARITY_SCHEMA).parquet(changelog)
+    return added.groupBy("day", *HOTEL_KEY).agg(F.sum("popularity").alias("popularity"))
 
 
 FINAL_DAILY_HOTEL_POPULARITY_SQL = f"""

@@ -222,7 +222,7 @@ def test_abandoned_spells_are_reported_once_when_due(spark, make_log, tmp_path):
     assert reported == [early, early, [(1, 0, 14, 4, 7), *early]]
 
 
-@pytest.mark.parametrize("start", [matches.maintain_booking_search_matches, abandoned.report_abandoned_searches, counts.report_final_days])
+@pytest.mark.parametrize("start", [matches.maintain_booking_search_matches, abandoned.report_abandoned_searches, counts.report_final_days, counts.maintain_daily_hotel_popularity])
 def test_progress_takes_few_files_however_many_shuffle_partitions(spark, make_log, tmp_path, start):
     land(make_log([(0, 2, 0, 30, 5, 12, 204), (1, 2, 0, 30, 5, 12, 204)]), str(tmp_path / "landing"), "chunk")
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
