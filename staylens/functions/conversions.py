@@ -20,6 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Strict integer text: optional sign, ASCII digits.
+STRICT_INT_REGEX = r"^[+-]?[0-9]+\z"
 # Lenient integer text: optional sign, digits, optional point with digits; or a bare fraction.
 LENIENT_INT_REGEX = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"
 # A finite decimal number with an optional exponent.
@@ -33,22 +35,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _plain_edges(c: Column) -> Column:
-    # Casting trims blanks and control characters, DEL included, at both ends; the strict rule does not.
-    first, last = F.substring(c, 1, 1), F.substring(c, -1, 1)
-    return (first.between("0", "9") | first.isin("+", "-")) & last.between("0", "9")
-
-
 def strict_int(c: Column | str) -> Column:
     """Text to int by the strict rule; null for null, empty, invalid or out-of-range text.
 
-    An ANSI cast of text to int accepts exactly an optional sign and ASCII
-    digits in 32-bit range, after trimming blanks at both ends; refusing
-    values with anything else at either end leaves the strict rule, without a
-    regular expression per value.
+    One short check per value: a row has some twenty of them, and the JVM only
+    compiles the code of a whole row while that stays small.
     """
     c = _col(c)
-    return F.when(_plain_edges(c), c.try_cast(T.IntegerType()))
+    return F.when(c.rlike(STRICT_INT_REGEX), c.try_cast(T.IntegerType()))
 
 
 def lenient_int_from_text(c: Column | str) -> Column:
@@ -93,16 +87,13 @@ def lenient_int(c: Column | str, source_type: T.DataType) -> Column:
 def strict_date(c: Column | str) -> Column:
     """``YYYY-MM-DD`` naming a real calendar date, else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_REGEX), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(DATE_REGEX), c.try_cast(T.DateType()))
 
 
 def strict_timestamp_ntz(c: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` naming a real local instant, else null (no time zone)."""
     c = _col(c)
-    fields = F.split(c, "[-: ]")
-    parts = [F.try_element_at(fields, F.lit(i)).cast(T.IntegerType()) for i in range(1, 7)]
-    valid = c.rlike(TIMESTAMP_REGEX) & (parts[5] < 60)
-    return F.when(valid, F.try_make_timestamp_ntz(*parts[:5], parts[5].cast(T.DecimalType(8, 6))))
+    return F.when(c.rlike(TIMESTAMP_REGEX), c.try_cast(T.TimestampNTZType()))
 
 
 def finite_double(c: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from staylens.functions.conversions import (
     strict_int,
     strict_timestamp_ntz,
 )
+from staylens.operators.records import accepted_rows
+from staylens.schema import TEXT_LOG_SCHEMA
 
 # Made-up text values for the test, including deliberately malformed numbers.
 STRICT_CASES = [
@@ -143,3 +146,11 @@ def test_integers_refuse_delete_characters_and_trailing_points(spark):
     df = spark.createDataFrame([("5\x7f",), ("\x7f5",), ("7.",), ("+7",)], "v string").coalesce(1)
     rows = df.select(strict_int("v"), lenient_int_from_text("v")).collect()
     assert [tuple(r) for r in rows] == [(None, None), (None, None), (None, None), (7, 7)]
+
+
+def test_the_jvm_compiles_the_typing_of_a_whole_row(spark, tmp_path, capsys):
+    """It leaves methods of 8,000 bytes or more to its interpreter, which is several times slower."""
+    spark.createDataFrame([], TEXT_LOG_SCHEMA).write.parquet(str(tmp_path / "log"))
+    accepted_rows(spark.read.schema(TEXT_LOG_SCHEMA).parquet(str(tmp_path / "log"))).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
