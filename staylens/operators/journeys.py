last_other_hotel_before_booking: days and bookings share one shuffle of the log

Symptom: the query shuffled three times the size of its input, and read the log twice.
Evidence: days and bookings were worked out from the same searches, but each pruned and filtered them in its own way, so Spark could not reuse the shuffle. Each day also sent up to three rows to its user's history.
Fix: searches without user or time are dropped before the shuffle, which both parts then share. A day sends one row, with its last search and the last one of another hotel, and the day itself is no longer shuffled as a column.
Effect: at 1 GB of input CPU 734 -> 476 s, shuffle 1.76 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 168 -> 160 MB; at 6 GB of input CPU 2490 -> 1538 s, shuffle 10.56 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.51 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 653 -> 536 s, shuffle 1.74 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 168 -> 160 MB.

@@ -56,36 +56,25 @@ def _tasks(log: DataFrame) -> int:
     return 8 * log.rdd.getNumPartitions()
 
 
-def _look_back(moments: DataFrame, keys: list[str]) -> DataFrame:
+def _look_back(parts: DataFrame, keys: list[str]) -> DataFrame:
     """Adds ``last`` and ``before``: all that is needed to name the last hotel other than any given one.
 
-    ``moment`` holds a time and the first two hotels searched at it; it is null in
-    rows that only ask.  ``last`` is the latest earlier moment.  If it has a
-    single hotel, ``before`` is the latest moment that has another.
-    ``upto`` is ``before`` as it stands after the row's own moment.
+    Each row stands for a part of the log, with its latest search in ``latest`` and its
+    latest search of another hotel than that, if any, in ``second``.  ``last`` is the latest
+    search in earlier parts, and ``before`` the latest one there of another hotel than ``last``.
+    ``upto`` is ``before`` as it stands after the row's own part.
     """
-    in_order = Window.partitionBy(*keys).orderBy("at", F.col("moment").isNotNull())
+    in_order = Window.partitionBy(*keys).orderBy("at")
+    seen = parts.withColumn("last", F.lag("latest").over(in_order))
+    changed = F.coalesce("second", F.when(F.col("last.hotel") != F.col("latest.hotel"), F.col("last")))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    seen = moments.withColumn("last", F.last("moment", ignorenulls=True).over(earlier))
-    single = F.col("moment.two").isNull() & F.col("last.two").isNull() & (F.col("moment.one") == F.col("last.one"))
-    turn = F.when(F.col("moment").isNotNull() & ~F.coalesce(single, F.lit(False)), F.struct(F.col("last").alias("moment")))
-    turned = seen.withColumn("turn", turn)
-    return turned.withColumns(
-        {
-            "before": F.last("turn", ignorenulls=True).over(earlier)["moment"],
-            "upto": F.last("turn", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))["moment"],
-        }
-    ).drop("turn")
+    turned = seen.withColumn("changed", changed).withColumn("before", F.last("changed", ignorenulls=True).over(earlier))
+    return turned.withColumn("upto", F.coalesce("changed", "before")).drop("changed")
 
 
-def _other_than(hotel: Column, last: Column, before: Column) -> Column:
-    """The latest hotel other than the given one, with its time."""
-
-    def named(moment: Column) -> Column:
-        other = F.when(moment["one"] != hotel, moment["one"]).otherwise(moment["two"])
-        return F.when(other.isNotNull(), F.struct(moment["time"].alias("time"), other.alias("hotel")))
-
-    return F.coalesce(named(last), named(before))
+def _other_than(hotel: Column, last: str, before: str) -> Column:
+    """The latest search of a hotel other than the given one."""
+    return F.coalesce(F.when(F.col(last)["hotel"] != hotel, F.col(last)), F.col(before))
 
 
 def last_other_hotel_before_booking(log: DataFrame) -> DataFrame:
@@ -94,30 +83,29 @@ def last_other_hotel_before_booking(log: DataFrame) -> DataFrame:
     Of several hotels searched at that time the smallest counts.
     """
     tasks = _tasks(log)
-    searches = log.select("user_id", F.to_date("date_time").alias("day"), F.col("date_time").alias("at"), *HOTEL_KEY, booked().alias("booking"))
-    by_hotel = searches.repartition(tasks, "user_id", "day").groupBy("user_id", "day", "at", *HOTEL_KEY).agg(F.count_if("booking").alias("bookings"))
+    day = F.to_date("at")
+    searches = log.select("user_id", F.col("date_time").alias("at"), *HOTEL_KEY, booked().alias("booking"))
+    # Days and bookings are both followed from these rows.  Filtered here, they are the same for both, and Spark shuffles them once.
+    searches = searches.filter(F.col("user_id").isNotNull() & day.isNotNull()).repartition(tasks, "user_id", day).withColumn("day", day)
+    by_hotel = searches.groupBy("user_id", "day", "at", *HOTEL_KEY).agg(F.count_if("booking").alias("bookings"))
     hotels = F.array_sort(F.collect_list(F.struct(F.struct(*HOTEL_KEY).alias("hotel"), "bookings"))).alias("hotels")
     by_time = by_hotel.groupBy("user_id", "day", "at").agg(hotels)
-    moment = F.struct(F.col("at").alias("time"), F.get("hotels", F.lit(0))["hotel"].alias("one"), F.get("hotels", F.lit(1))["hotel"].alias("two"))
+    first, second = (F.struct(F.col("at").alias("time"), F.get("hotels", F.lit(i))["hotel"].alias("hotel")) for i in (0, 1))
     chosen = F.filter("hotels", lambda h: h["bookings"] > 0)
     chosen = F.when(F.size(chosen) > 0, chosen).alias("chosen")
-    within = _look_back(by_time.select("user_id", "day", "at", moment.alias("moment"), chosen), ["user_id", "day"])
+    moments = by_time.select("user_id", "day", "at", first.alias("latest"), F.when(F.size("hotels") > 1, second).alias("second"), chosen)
+    within = _look_back(moments, ["user_id", "day"])
 
-    # What a day leaves for later ones: its last moment, and the last one with another hotel.
-    left = within.groupBy("user_id", "day").agg(F.max_by(F.array("moment", "upto"), "at").alias("left"), F.count("chosen").alias("chosen"))
-    kept = left.select("user_id", F.explode("left").alias("moment")).filter("moment IS NOT NULL")
-    asking = left.filter("chosen > 0").select(
-        "user_id", F.col("day").cast("timestamp_ntz").alias("at"), F.lit(None).cast(kept.schema["moment"].dataType).alias("moment")
-    )
-    days = kept.select("user_id", F.col("moment.time").alias("at"), "moment").union(asking)
-    over_days = _look_back(days.repartition(tasks, "user_id"), ["user_id"])
-    at_dawn = over_days.filter("moment IS NULL").select("user_id", F.to_date("at").alias("day"), F.col("last").alias("dawn_last"), F.col("before").alias("dawn_before"))
+    # What a day leaves for later ones: its last search, and the last one of another hotel.
+    left = F.max_by(F.struct("latest", F.col("upto").alias("second")), "at").alias("left")
+    days = within.groupBy("user_id", "day").agg(left, (F.count("chosen") > 0).alias("asking")).select("user_id", "left.*", "asking")
+    over_days = _look_back(days.repartition(tasks, "user_id").withColumn("at", F.col("latest.time")), ["user_id"])
+    at_dawn = over_days.filter("asking").select("user_id", F.to_date("at").alias("day"), F.col("last").alias("dawn_last"), F.col("before").alias("dawn_before"))
 
     known = within.filter("chosen IS NOT NULL").join(at_dawn, ["user_id", "day"])
     known = known.select("*", F.inline("chosen")).select("*", "hotel.*")
     hotel = F.col("hotel")
-    same_day = _other_than(hotel, F.col("last"), F.col("before"))
-    other = F.coalesce(same_day, _other_than(hotel, F.col("dawn_last"), F.col("dawn_before"))).alias("other")
+    other = F.coalesce(_other_than(hotel, "last", "before"), _other_than(hotel, "dawn_last", "dawn_before")).alias("other")
     return known.select("*", other).select(
         "user_id",
         *HOTEL_KEY,

@@ -70,6 +70,37 @@ def test_the_last_other_hotel_may_lie_days_back(visits):
     assert found[2, 9].other_market is None and found[2, 9].other_time is None
 
 
+def test_another_hotel_is_found_behind_days_of_one_hotel_and_ties(visits):
+    day = 24 * 60
+    log = visits(
+        # Two hotels at one time, then days of one of them only.
+        [(1, 5, 0, 0), (1, 3, 0, 0), (1, 5, day, 0), (1, 5, day + 1, 1), (1, 5, 2 * day, 0), (1, 5, 2 * day, 0), (1, 5, 3 * day, 1), (1, 3, 3 * day, 1)]
+        # The other hotel lies earlier on the same day.
+        + [(2, 4, 20, 0), (2, 6, 21, 0), (2, 6, 22, 0), (2, 6, 23, 1)]
+    )
+    found = {
+        (r.user_id, r.hotel_market, (r.booking_time - START) // dt.timedelta(minutes=1)): (r.other_market, (r.other_time - START) // dt.timedelta(minutes=1))
+        for r in journeys.last_other_hotel_before_booking(log).collect()
+    }
+    assert found == {(1, 5, day + 1): (3, 0), (1, 5, 3 * day): (3, 0), (1, 3, 3 * day): (5, 2 * day), (2, 6, 23): (4, 20)}
+
+
+def test_bookings_without_user_or_time_are_left_out(visits):
+    log = visits([(1, 4, 0, 0), (1, None, 1, 1), (1, 4, 2, 1), (None, 4, 0, 0), (None, 9, 1, 1)])
+    log = log.unionByName(log.filter("hotel_market = 4 AND is_booking = 1").withColumn("date_time", F.lit(None).cast("timestamp_ntz")))
+    found = {r.hotel_market: r for r in journeys.last_other_hotel_before_booking(log).collect()}
+    assert set(found) == {None, 4} and found[4].bookings == 1
+    assert found[None].other_market == 4 and found[4].other_country == 17 and found[4].other_market is None
+
+
+def test_the_log_is_read_and_shuffled_once_to_find_last_other_hotels(spark, visits, tmp_path):
+    visits([(user, market, 60 * market, market % 2) for user in range(5) for market in range(30)]).write.parquet(str(tmp_path / "log"))
+    found = journeys.last_other_hotel_before_booking(spark.read.parquet(str(tmp_path / "log")))
+    assert len(found.collect()) == 75
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 def test_only_users_who_left_and_came_back_count_as_returned(visits):
     log = visits([(1, 9, 0, 0), (1, 4, 1, 0), (1, 9, 2, 1), (2, 4, 0, 0), (2, 9, 1, 0), (2, 9, 2, 1), (3, 9, 0, 0), (3, 4, 0, 0), (3, 9, 1, 1)])
     (row,) = journeys.bookings_after_return(log).collect()
