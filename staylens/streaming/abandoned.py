@@ -9,14 +9,14 @@ checkpoint neither loses nor repeats a report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.predicates import booked
 from staylens.schema import HOTEL_KEY
-from staylens.streaming.kept import keep_rows, kept_rows, latest_time, report, start_batches
+from staylens.streaming.kept import keep_rows_and_latest, kept_latest, kept_rows, report, start_batches
 
 ABANDONED_SCHEMA = T.StructType(
     [
@@ -85,16 +85,16 @@ def report_abandoned_searches(
     """
     rows = events.select("user_id", "date_time", *HOTEL_KEY, "is_booking").dropna(subset=["date_time"])
 
-    def due_before(spells: DataFrame) -> Column:
-        return latest_time(spells, "last_search") - F.expr(f"INTERVAL {24 * (quiet_days + late_days)} HOURS")
+    wait = F.expr(f"INTERVAL {24 * (quiet_days + late_days)} HOURS")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         before = kept_rows(batch.sparkSession, checkpoint, batch_id - 1, SPELL_SCHEMA)
-        reported = due_before(before)
+        reported = kept_latest(before, "last_search", checkpoint, batch_id - 1) - wait
         on_time = batch.filter(reported.isNull() | (F.col("date_time") >= reported))
-        keep_rows(search_spells(on_time, before.filter(F.col("last_search") >= reported), quiet_days), checkpoint, batch_id)
-        spells = kept_rows(batch.sparkSession, checkpoint, batch_id, SPELL_SCHEMA)
-        due = spells.filter((F.col("last_search") < due_before(spells)) & ~F.col("booked"))
+        spells = search_spells(on_time, before.filter(F.col("last_search") >= reported), quiet_days)
+        due_before = keep_rows_and_latest(spells, "last_search", checkpoint, batch_id) - wait
+        kept = kept_rows(batch.sparkSession, checkpoint, batch_id, SPELL_SCHEMA)
+        due = kept.filter((F.col("last_search") < due_before) & ~F.col("booked"))
         report(due.select(*ABANDONED_SCHEMA.names), output, batch_id)
 
     return start_batches(rows, write_batch, checkpoint, available_now)

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from staylens.session import path_exists
+
 
 def start_batches(events: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
     """Hand each batch of ``events`` to ``write_batch``, with its number."""
@@ -55,3 +57,22 @@ def read_reports(spark: SparkSession, output: str, schema: T.StructType) -> Data
 def latest_time(rows: DataFrame, column: str = "date_time") -> Column:
     """The latest time in a column, as a constant; null if there is none."""
     return F.lit(rows.agg(F.max(column).cast("string")).first()[0]).cast("timestamp_ntz")
+
+
+def keep_rows_and_latest(rows: DataFrame, column: str, checkpoint: str, batch_id: int) -> Column:
+    """Keep ``rows`` for the batch after ``batch_id`` and note the latest time in ``column``, found while they are written."""
+    seen = Observation()
+    keep_rows(rows.observe(seen, F.max(column).cast("string").alias("latest")), checkpoint, batch_id)
+    latest = F.lit(seen.get["latest"]).cast("timestamp_ntz")
+    noted = rows.sparkSession.range(1).coalesce(1).select(latest.alias("latest"))
+    noted.write.mode("overwrite").parquet(f"{checkpoint}/latest/{batch_id % 2}")
+    return latest
+
+
+def kept_latest(rows: DataFrame, column: str, checkpoint: str, batch_id: int) -> Column:
+    """The latest time in ``column`` of the ``rows`` that batch ``batch_id`` kept, as a constant; null if there is none."""
+    noted = f"{checkpoint}/latest/{batch_id % 2}"
+    if path_exists(rows.sparkSession, noted):
+        return latest_time(rows.sparkSession.read.schema("latest timestamp_ntz").parquet(noted), "latest")
+    # Before the first batch, and after one by a version that noted no time.
+    return latest_time(rows, column)

@@ -11,6 +11,7 @@ from staylens.operators import segments as seg
 from staylens.operators.records import accepted_rows
 from staylens.schema import HOTEL_KEY, LOG_COLUMNS, TEXT_LOG_SCHEMA
 from staylens.streaming import abandoned, counts, ingest, matches, sources
+from staylens.streaming.kept import keep_rows, keep_rows_and_latest, kept_latest, kept_rows, read_reports
 
 
 def rows_of(df):
@@ -222,6 +223,33 @@ def test_abandoned_spells_are_reported_once_when_due(spark, make_log, tmp_path):
     assert reported == [early, early, [(1, 0, 14, 4, 7), *early]]
 
 
+def test_rows_without_time_may_come_first_and_open_no_spell(spark, make_log, tmp_path):
+    row = make_log([(0, 2, 0, 30, 5, 12, 204)])
+    untimed = row.withColumn("date_time", F.lit(None).cast("timestamp_ntz"))
+    later = row.withColumn("date_time", F.col("date_time") + F.expr("INTERVAL 60 DAYS"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for i, arrival in enumerate([untimed, untimed.union(row).union(row), later]):
+        land(arrival, landing, f"chunk-{i}")
+        abandoned.report_abandoned_searches(sources.arriving_log(spark, f"{landing}/*"), out, str(tmp_path / "ck")).awaitTermination()
+    assert [r.searches for r in read_reports(spark, out, abandoned.ABANDONED_SCHEMA).collect()] == [2]
+
+
+def test_the_latest_time_is_noted_so_that_kept_rows_are_not_read_for_it(spark, make_log, tmp_path):
+    checkpoint = str(tmp_path / "ck")
+    rows = make_log([(0, 2, 0, 30, 5, 12, 204)]).select("date_time")
+    later = rows.withColumn("date_time", F.col("date_time") + F.expr("INTERVAL 1 DAY"))
+
+    def time(column):
+        return spark.range(1).select(column).first()[0]
+
+    # A table kept without a note is read; once there is a note, it counts whatever rows are given.
+    keep_rows(rows, checkpoint, 0)
+    assert time(kept_latest(rows, "date_time", checkpoint, 0)) == rows.first()[0]
+    assert time(keep_rows_and_latest(later.union(rows), "date_time", checkpoint, 0)) == later.first()[0]
+    assert time(kept_latest(rows, "date_time", checkpoint, 0)) == later.first()[0]
+    assert kept_rows(spark, checkpoint, 0, rows.schema).count() == 2
+
+
 @pytest.mark.parametrize("start", [matches.maintain_booking_search_matches, abandoned.report_abandoned_searches, counts.report_final_days, counts.maintain_daily_hotel_popularity])
 def test_progress_takes_few_files_however_many_shuffle_partitions(spark, make_log, tmp_path, start):
     land(make_log([(0, 2, 0, 30, 5, 12, 204), (1, 2, 0, 30, 5, 12, 204)]), str(tmp_path / "landing"), "chunk")
